@@ -34,23 +34,31 @@ def _bucket_and_sign(token: Column) -> Column:
     return F.struct(bucket.cast("int").alias("b"), sign.alias("s"))
 
 
+def _token_pairs(text: Column) -> Column:
+    return F.transform(tokens(F.coalesce(text, F.lit(""))), _bucket_and_sign)
+
+
+def _add_token(acc: Column, p: Column) -> Column:
+    return F.transform(acc, lambda x, i: x + F.when(i == p["b"], p["s"]).otherwise(F.lit(0)))
+
+
 def hashed_counts(text: Column) -> Column:
     """The 64 signed bucket sums of a text, as array<int>.
 
     One fold over the tokens adds each token's sign to its bucket, so every
     token is hashed exactly once.
     """
-    pairs = F.transform(tokens(F.coalesce(text, F.lit(""))), _bucket_and_sign)
-    zero = F.array_repeat(F.lit(0), DIMENSIONS)
-    return F.aggregate(
-        pairs,
-        zero,
-        lambda acc, p: F.transform(acc, lambda x, i: x + F.when(i == p["b"], p["s"]).otherwise(F.lit(0))),
-    )
+    return F.aggregate(_token_pairs(text), F.array_repeat(F.lit(0), DIMENSIONS), _add_token)
+
+
+def _normalise(acc: Column) -> Column:
+    # The norm is computed once per row (array_repeat evaluates it once),
+    # not once per element as a reference inside the lambda would be.
+    norm = F.sqrt(F.aggregate(acc, F.lit(0).cast("bigint"), lambda a, x: a + x * x).cast("double"))
+    return F.zip_with(acc, F.array_repeat(norm, DIMENSIONS),
+                      lambda x, n: F.when(n > 0, x.cast("double") / n).otherwise(F.lit(0.0)))
 
 
 def hashed_embedding(text: Column) -> Column:
     """Unit-length array<double> of 64 values; the zero vector when no token."""
-    counts = hashed_counts(text)
-    norm = F.sqrt(F.aggregate(counts, F.lit(0).cast("bigint"), lambda acc, x: acc + x * x).cast("double"))
-    return F.transform(counts, lambda x: F.when(norm > 0, x.cast("double") / norm).otherwise(F.lit(0.0)))
+    return F.aggregate(_token_pairs(text), F.array_repeat(F.lit(0), DIMENSIONS), _add_token, _normalise)

@@ -134,17 +134,17 @@ def infer_feed_schema(changes: DataFrame) -> DataFrame:
 
     Types widen as a loader's would: integers and fractions give double,
     values of different kinds give string, and an always-null field stays
-    'null'. Aggregation is by field name with map-side partial aggregation.
+    'null'. Each line is parsed twice, once to raw text per key (which also
+    tells objects from other lines) and once to variants (which tell the
+    kinds apart); both maps list keys in document order, so they are zipped
+    by position. Aggregation is by field name, partially map-side.
     """
-    objects = parse_changes(changes).where(F.col("is_object")).select("line")
-    entries = objects.select(
-        F.from_json("line", "map<string,string>").alias("raw"),
-        F.explode(F.from_json("line", "map<string,variant>")).alias("field", "value"),
-    )
-    kinds = entries.select(
-        "field",
-        _kind(F.schema_of_variant("value"), F.col("raw")[F.col("field")]).alias("kind"),
-    )
+    raw = F.from_json("line", "map<string,string>")
+    typed = F.from_json("line", "map<string,variant>")
+    entries = changes.select(raw.alias("raw"), typed.alias("typed")).where(F.col("raw").isNotNull()).select(
+        F.inline(F.arrays_zip(F.map_keys("typed").alias("field"), F.map_values("typed").alias("value"),
+                              F.map_values("raw").alias("text"))))
+    kinds = entries.select("field", _kind(F.schema_of_variant("value"), F.col("text")).alias("kind"))
     stats = kinds.groupBy("field").agg(
         F.count(F.lit(1)).alias("present_lines"),
         F.count_if(F.col("kind") != "null").alias("non_null_lines"),

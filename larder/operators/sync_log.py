@@ -35,11 +35,12 @@ def next_run_id(log: DataFrame) -> Column:
     return log.agg(F.coalesce(F.max("sync_id"), F.lit(0)) + 1).scalar()
 
 
-def success_row(counts: DataFrame, run_id: Column, now: datetime, sync_type: str) -> DataFrame:
+def success_row(counts: DataFrame, run_id: Column, now: datetime | Column, sync_type: str) -> DataFrame:
     """The log row of a successful run, from a one-row frame of counters."""
+    clock = now if isinstance(now, Column) else F.lit(now)
     return counts.select(
         run_id.cast("bigint").alias("sync_id"),
-        F.lit(now).cast("timestamp").alias("last_sync"),
+        clock.cast("timestamp").alias("last_sync"),
         F.col("records_processed").cast("bigint").alias("records_processed"),
         F.col("records_inserted").cast("bigint").alias("records_inserted"),
         F.col("records_updated").cast("bigint").alias("records_updated"),

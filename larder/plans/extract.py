@@ -27,9 +27,13 @@ def pages_clock(pages: DataFrame) -> datetime:
     return value or datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def page_winners(pages: DataFrame, limit: int, now: datetime) -> DataFrame:
+def _page_docs(pages: DataFrame, limit: int) -> DataFrame:
+    return api_pages.page_documents(api_pages.scan_api_pages(pages, limit)).where(F.col("code").isNotNull())
+
+
+def page_winners(pages: DataFrame, limit: int, now: datetime, docs: DataFrame | None = None) -> DataFrame:
     """Kept products with a code, last per code in (run, page, position) order."""
-    docs = api_pages.page_documents(api_pages.scan_api_pages(pages, limit)).where(F.col("code").isNotNull())
+    docs = docs if docs is not None else _page_docs(pages, limit)
     winners = merge.latest_per_key(docs, "code", api_pages.PRODUCT_ORDER)
     return winners.select(
         "code", "product_name", "brands", "ingredients_text", "countries_tags", "stores_tags",
@@ -39,8 +43,7 @@ def page_winners(pages: DataFrame, limit: int, now: datetime) -> DataFrame:
 
 def saved_count(pages: DataFrame, limit: int) -> int:
     """Kept products with a code, repeats included."""
-    docs = api_pages.page_documents(api_pages.scan_api_pages(pages, limit))
-    return docs.where(F.col("code").isNotNull()).count()
+    return _page_docs(pages, limit).count()
 
 
 @dataclass
@@ -51,9 +54,14 @@ class ExtractResult:
 
 def run_extract(bronze: DataFrame, pages: DataFrame, now: datetime, limit: int = 1000) -> ExtractResult:
     """Upsert each run's first ``limit`` products into bronze (new version)."""
-    merged = merge.upsert_replace(bronze, page_winners(pages, limit, now), "code")
-    path = write_version(merged, "bronze")
-    return ExtractResult(path, saved_count(pages, limit))
+    docs = _page_docs(pages, limit).persist()
+    try:
+        merged = merge.upsert_replace(bronze, page_winners(pages, limit, now, docs), "code")
+        path = write_version(merged, "bronze")
+        saved = docs.count()
+    finally:
+        docs.unpersist()
+    return ExtractResult(path, saved)
 
 
 def extract_pages_to_bronze(spark: SparkSession, folder: str, limit: int = 1000) -> DataFrame:
@@ -74,10 +82,13 @@ def run_full_refresh(pages: DataFrame, log: DataFrame, now: datetime, limit: int
     row with processed = inserted = kept products and updated NULL.
     """
     spark = pages.sparkSession
-    saved = saved_count(pages, limit)
+    docs = _page_docs(pages, limit).persist()
+    saved = docs.count()
     if saved == 0 and not allow_empty:
+        docs.unpersist()
         raise EmptyRefreshError("full refresh found no product; the current bronze stays in place")
-    path = write_version(page_winners(pages, limit, now), "bronze")
+    path = write_version(page_winners(pages, limit, now, docs), "bronze")
+    docs.unpersist()
     log_path = log_path or new_location(spark, "sync_log")
     rid = int(log.agg(F.coalesce(F.max("sync_id"), F.lit(0))).first()[0]) + 1
     row = spark.createDataFrame([(rid, now, saved, saved, None, "success", None, "full_refresh")],

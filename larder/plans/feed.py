@@ -39,10 +39,16 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sync_runs")
 
 
-def feed_clock(changes: DataFrame) -> datetime:
-    """The run time of a job over a landed feed: when its last line landed."""
-    value = changes.agg(F.max("landed_at")).first()[0]
-    return value or datetime(1970, 1, 1, tzinfo=timezone.utc)
+def feed_clock(changes: DataFrame) -> Column:
+    """The run time of a job over a landed feed: when its last line landed.
+
+    A scalar subquery, evaluated inside the job that uses it.
+    """
+    return changes.agg(F.max("landed_at")).scalar()
+
+
+def _clock(now: datetime | Column) -> Column:
+    return (now if isinstance(now, Column) else F.lit(now)).cast("timestamp")
 
 
 # ---------------------------------------------------------------- validation
@@ -81,7 +87,7 @@ def sync_history(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------- incremental sync
 
 
-def _sync_winners(per_key: DataFrame, now: datetime) -> DataFrame:
+def _sync_winners(per_key: DataFrame, now: datetime | Column) -> DataFrame:
     """Bronze columns a sync replaces, from each key's winning document."""
     empty = F.array().cast("array<string>")
     return per_key.where(merge.valid_key("code", skip_empty=True)).select(
@@ -90,7 +96,7 @@ def _sync_winners(per_key: DataFrame, now: datetime) -> DataFrame:
         .alias("countries_tags"),
         F.when(has_key(F.col("line"), "stores_tags"), F.col("stores_tags")).otherwise(empty).alias("stores_tags"),
         F.col("line").alias("data"),
-        F.lit(now).cast("timestamp").alias("imported_at"),
+        _clock(now).alias("imported_at"),
     )
 
 
@@ -113,32 +119,39 @@ class SyncResult:
     log_row: DataFrame
 
 
-def run_incremental_sync(bronze: DataFrame, docs: DataFrame, log: DataFrame, now: datetime,
-                         cursor: Column | None = None, run_id: int | None = None,
+def run_incremental_sync(bronze: DataFrame, docs: DataFrame, log: DataFrame, now: datetime | Column,
+                         cursor: Column | None = None, run_id: int | Column | None = None,
                          log_path: str | None = None) -> SyncResult:
     """Merge feed documents modified since ``cursor`` into ``bronze``.
 
     Writes the merged bronze as a new version and appends the run's log row
-    (a failed row with the error text when the merge fails).
+    (a failed row with the error text when the merge fails). ``now`` and
+    ``run_id`` may be scalar columns, evaluated inside the jobs.
     """
     spark = bronze.sparkSession
     log_path = log_path or new_location(spark, "sync_log")
     if cursor is None:
         cursor = log_ops.last_success(log)
-    rid = run_id if run_id is not None else int(log.agg(F.coalesce(F.max("sync_id"), F.lit(0))).first()[0]) + 1
+    rid = run_id if run_id is not None else log_ops.next_run_id(log)
+    rid_col = rid if isinstance(rid, Column) else F.lit(rid)
+    per_key = None
     try:
         selected = feed_ops.changed_since(docs, cursor)
-        per_key = sync_per_key(selected).checkpoint(eager=True)
+        # Used by the merge and by the counters; kept for both jobs.
+        per_key = sync_per_key(selected).persist()
         merged = merge.upsert_update(bronze, _sync_winners(per_key, now), "code", SYNC_REPLACED)
         path = write_version(merged, "bronze")
         counts = merge.sync_counts(per_key, bronze, "code", skip_empty=True)
-        row = log_ops.success_row(counts, F.lit(rid), now, "incremental")
-        log_ops.append_runs(row, log_path)
+        log_ops.append_runs(log_ops.success_row(counts, rid_col, now, "incremental"), log_path)
     except Exception as exc:
-        log_ops.append_runs(log_ops.failure_row(spark, rid, now, str(exc)[:1000], "incremental"), log_path)
+        failed_id = rid if isinstance(rid, int) else int(log.agg(F.coalesce(F.max("sync_id"), F.lit(0))).first()[0]) + 1
+        failed_at = now if isinstance(now, datetime) else spark.range(1).select(_clock(now)).first()[0]
+        log_ops.append_runs(log_ops.failure_row(spark, failed_id, failed_at, str(exc)[:1000], "incremental"), log_path)
         raise
-    return SyncResult(spark.read.parquet(path), path, log_path,
-                      spark.read.parquet(log_path).where(F.col("sync_id") == rid))
+    finally:
+        if per_key is not None:
+            per_key.unpersist()
+    return SyncResult(spark.read.parquet(path), path, log_path, spark.read.parquet(log_path))
 
 
 def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +191,8 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str = "2026-
     bronze = read_table(spark, folder, "catalog_products")
     docs = feed_ops.feed_documents(_changes(spark, folder)).where(F.col("landed_at") < F.lit(end))
     landed = F.floor(F.unix_seconds(F.col("landed_at")) / 86400).cast("int")
-    docs = docs.withColumn("day_no", F.greatest(landed, F.lit(start_day)))
+    # Parsed once, read by the three aggregations below.
+    docs = docs.withColumn("day_no", F.greatest(landed, F.lit(start_day))).persist()
 
     valid = merge.valid_key("code", skip_empty=True)
     known = bronze.select("code").withColumn("_known", F.lit(True))
@@ -219,7 +233,13 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str = "2026-
     )
     log_path = new_location(spark, "sync_log")
     log_ops.append_runs(log.select(*log_ops.LOG_COLUMNS).unionByName(runs), log_path)
-    return report.drop("day_no").orderBy("sync_day")
+    docs.unpersist()
+    written = spark.read.parquet(log_path).where(F.col("sync_id") > base_id)
+    return written.select(
+        F.date_format(F.date_from_unix_date((F.unix_seconds("last_sync") / 86400).cast("int") - 1), "yyyy-MM-dd")
+        .alias("sync_day"),
+        "last_sync", "records_processed", "records_inserted", "records_updated",
+    ).orderBy("sync_day")
 
 
 # ---------------------------------------------------------------- delta load

@@ -54,10 +54,12 @@ def _merge_batch(spark: SparkSession, layout: StreamLayout, initial: DataFrame):
             products = spark.read.parquet(layout.products(batch_id - 1))
             packagings = spark.read.parquet(layout.packagings(batch_id - 1))
         batch = batch.persist()
+        per_key = None
         try:
             docs = feed_ops.feed_documents(batch)
-            per_key = merge.latest_per_key(docs, "code", feed_ops.ARRIVAL_ORDER,
-                                           keep=_KEEP, count_lines=True).checkpoint(eager=True)
+            # Read by the products, packagings and counter jobs of this batch.
+            per_key = merge.latest_per_key(docs, "code", feed_ops.ARRIVAL_ORDER, keep=_KEEP,
+                                           count_lines=True).persist()
             winners = per_key.where(F.col("code").isNotNull())
             new_products, new_packagings = merge_delta(products, packagings, winners, f"batch-{batch_id}")
             new_products.write.mode("overwrite").parquet(layout.products(batch_id))
@@ -68,6 +70,8 @@ def _merge_batch(spark: SparkSession, layout: StreamLayout, initial: DataFrame):
             row = log_ops.success_row(counts, F.lit(batch_id), _batch_time(batch), "incremental")
             row.write.mode("overwrite").parquet(layout.log(batch_id))
         finally:
+            if per_key is not None:
+                per_key.unpersist()
             batch.unpersist()
     return merge_one
 

@@ -31,6 +31,114 @@ FEED_NUTRIENT_KEYS = ("energy-kcal_100g", "energy_100g", "fat_100g", "saturated-
                       "sugars_100g", "proteins_100g", "salt_100g", "sodium_100g", "fiber_100g")
 
 
+# Reference SQL (DuckDB) for the feed jobs. Feed lines that are JSON objects:
+_FEED_OBJECTS_SQL = """
+SELECT change_id, file_name, line_no, landed_at, line, line->>'code' AS doc_code
+FROM product_changes WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+"""
+
+_CURSOR_SQL = "SELECT max(last_sync) AS cursor FROM sync_runs WHERE status = 'success'"
+
+_SINCE_CURSOR_SQL = f"""
+SELECT f.* FROM ({_FEED_OBJECTS_SQL}) f, ({_CURSOR_SQL}) c
+WHERE c.cursor IS NULL OR to_timestamp(TRY_CAST(f.line->>'last_modified_t' AS BIGINT)) >= c.cursor
+"""
+
+VALIDATE_CHANGE_LINES_SQL = """
+SELECT change_id, file_name, line_no, reason FROM (
+  SELECT change_id, file_name, line_no,
+         CASE WHEN NOT coalesce(try(json_valid(line) AND json_type(line) = 'OBJECT'), false) THEN 'invalid_json'
+              WHEN try(line->>'code') IS NULL THEN 'missing_code'
+              WHEN try(line->>'code') = '' THEN 'empty_code' END AS reason
+  FROM product_changes)
+WHERE reason IS NOT NULL
+"""
+
+SELECT_CANADIAN_FEED_SQL = f"""
+SELECT change_id, doc_code AS code, line->>'product_name' AS product_name, line->>'brands' AS brands,
+       from_json(line->'countries_tags', '["VARCHAR"]') AS countries_tags,
+       line->>'ingredients_text' AS ingredients_text, from_json(line->'stores_tags', '["VARCHAR"]') AS stores_tags
+FROM ({_FEED_OBJECTS_SQL})
+WHERE coalesce(list_contains(from_json(line->'countries_tags', '["VARCHAR"]'), 'en:canada'), false)
+"""
+
+CHANGED_SINCE_SQL = f"""
+SELECT change_id, doc_code AS code, TRY_CAST(line->>'last_modified_t' AS BIGINT) AS last_modified_t
+FROM ({_SINCE_CURSOR_SQL})
+"""
+
+LAST_SUCCESS_TIME_SQL = "SELECT max(last_sync) AS last_success FROM sync_runs WHERE status = 'success'"
+
+SYNC_HISTORY_SQL = """
+SELECT sync_id, last_sync, records_processed, records_inserted, records_updated, status, error_message, sync_type
+FROM sync_runs ORDER BY last_sync DESC, sync_id DESC LIMIT 10
+"""
+
+SYNC_COUNTS_SQL = f"""
+WITH sel AS ({_SINCE_CURSOR_SQL}),
+valid AS (SELECT * FROM sel WHERE doc_code IS NOT NULL AND doc_code <> ''),
+ins AS (SELECT count(DISTINCT doc_code) AS n FROM valid
+        WHERE doc_code NOT IN (SELECT code FROM catalog_products WHERE code IS NOT NULL))
+SELECT (SELECT coalesce(max(sync_id), 0) + 1 FROM sync_runs) AS sync_id,
+       (SELECT max(landed_at) FROM product_changes) AS last_sync,
+       (SELECT count(*) FROM sel) AS records_processed,
+       (SELECT n FROM ins) AS records_inserted,
+       (SELECT count(*) FROM valid) - (SELECT n FROM ins) AS records_updated,
+       'success' AS status, CAST(NULL AS VARCHAR) AS error_message, 'incremental' AS sync_type
+"""
+
+INCREMENTAL_SYNC_SQL = f"""
+WITH valid AS (SELECT * FROM ({_SINCE_CURSOR_SQL}) WHERE doc_code IS NOT NULL AND doc_code <> ''),
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_code ORDER BY landed_at DESC,
+                                                       change_id DESC) AS rn FROM valid) WHERE rn = 1),
+n AS (SELECT doc_code AS code, line->>'product_name' AS product_name, line->>'brands' AS brands,
+             CASE WHEN json_exists(line, '$.countries_tags') THEN from_json(line->'countries_tags', '["VARCHAR"]')
+                  ELSE CAST([] AS VARCHAR[]) END AS countries_tags,
+             CASE WHEN json_exists(line, '$.stores_tags') THEN from_json(line->'stores_tags', '["VARCHAR"]')
+                  ELSE CAST([] AS VARCHAR[]) END AS stores_tags,
+             line->>'ingredients_text' AS ingredients_text, line AS data,
+             (SELECT max(landed_at) FROM product_changes) AS imported_at
+      FROM latest)
+SELECT coalesce(n.code, t.code) AS code,
+       CASE WHEN n.code IS NULL THEN t.product_name ELSE n.product_name END AS product_name,
+       CASE WHEN n.code IS NULL THEN t.brands ELSE n.brands END AS brands,
+       CASE WHEN n.code IS NULL THEN t.countries_tags ELSE n.countries_tags END AS countries_tags,
+       CASE WHEN n.code IS NULL THEN t.stores_tags ELSE n.stores_tags END AS stores_tags,
+       CASE WHEN n.code IS NULL THEN t.ingredients_text ELSE n.ingredients_text END AS ingredients_text,
+       t.categories, t.nutriscore_grade,
+       CASE WHEN n.code IS NULL THEN t.data ELSE n.data END AS data,
+       CASE WHEN n.code IS NULL THEN t.imported_at ELSE n.imported_at END AS imported_at
+FROM catalog_products t FULL OUTER JOIN n ON t.code = n.code
+"""
+
+_DELTA_LATEST_SQL = f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_code ORDER BY landed_at DESC, change_id DESC) AS rn
+               FROM ({_FEED_OBJECTS_SQL}) WHERE doc_code IS NOT NULL) WHERE rn = 1
+"""
+
+LOAD_DELTA_PRODUCTS_SQL = f"""
+WITH latest AS ({_DELTA_LATEST_SQL})
+SELECT code, product_name, brands, categories, ingredients_text, nutriscore_grade, countries_tags, stores_tags,
+       CAST(nova_group AS VARCHAR) AS nova_group, last_modified_t, CAST(NULL AS BIGINT) AS change_id
+FROM catalog_products WHERE code NOT IN (SELECT doc_code FROM latest) OR code IS NULL
+UNION ALL
+SELECT doc_code, line->>'product_name', line->>'brands', line->>'categories', line->>'ingredients_text',
+       line->>'nutriscore_grade', from_json(line->'countries_tags', '["VARCHAR"]'),
+       from_json(line->'stores_tags', '["VARCHAR"]'), line->>'nova_group',
+       TRY_CAST(line->>'last_modified_t' AS BIGINT), change_id
+FROM latest
+"""
+
+LOAD_DELTA_PACKAGINGS_SQL = f"""
+WITH latest AS ({_DELTA_LATEST_SQL}),
+lists AS (SELECT doc_code AS code, from_json(line->'packagings', '["JSON"]') AS items FROM latest),
+items AS (SELECT code, CAST(i AS BIGINT) AS position, items[i + 1] AS e FROM lists, unnest(range(len(items))) AS r(i))
+SELECT code, position, e->>'material' AS material, e->>'shape' AS shape,
+       TRY_CAST(e->>'number_of_units' AS BIGINT) AS number_of_units
+FROM items WHERE e IS NOT NULL AND json_type(e) <> 'NULL'
+"""
+
+
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "product_changes")
 

@@ -24,6 +24,8 @@ def _norm(value):
         return None
     if isinstance(value, float):
         return None if math.isnan(value) else value
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(recursive=False))
     if hasattr(value, "tolist"):
         return _norm(value.tolist())
     if isinstance(value, (list, tuple)):

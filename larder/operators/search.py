@@ -119,3 +119,57 @@ def search_similar(index: DataFrame, requests: DataFrame) -> DataFrame:
     ranked = candidates.join(F.broadcast(depth) if count <= MAX_BROADCAST_REQUESTS else depth, "request_id").withColumn(
         "rank", F.row_number().over(Window.partitionBy("request_id").orderBy("distance", "code")))
     return ranked.where(F.col("rank") <= F.col("n_results")).select(*RESULT_COLUMNS)
+
+
+# --------------------------------------------------------------- approximate
+
+
+def postings(index: DataFrame) -> DataFrame:
+    """The inverted form of an index: one row per entry and non-zero dimension.
+
+    Rows are (bucket, code, value) plus the entry's columns. Written
+    partitioned by ``bucket``, a search reads only the buckets its requests
+    use (Spark prunes the other partitions at run time from the broadcast
+    request side of the join).
+    """
+    vectors = index.select("code", "document", "brand", "has_ingredients",
+                           _vector(F.col("document")).alias("vector"))
+    return vectors.select(
+        "code", "document", "brand", "has_ingredients",
+        F.posexplode("vector").alias("bucket", "value"),
+    ).where(F.col("value") != 0).select(F.col("bucket").cast("int").alias("bucket"), "value", "code", "document",
+                                         "brand", "has_ingredients")
+
+
+def _query_terms(requests: DataFrame) -> DataFrame:
+    vectors = requests.select("request_id", "n_results", _vector(F.col("query_text")).alias("qvec"))
+    return vectors.select(
+        "request_id", "n_results", F.posexplode("qvec").alias("bucket", "qvalue"),
+    ).where(F.col("qvalue") != 0).select("request_id", "n_results", F.col("bucket").cast("int").alias("bucket"),
+                                         "qvalue")
+
+
+def approx_search_similar(index_postings: DataFrame, requests: DataFrame, min_shared: int = 1) -> DataFrame:
+    """Nearest entries per request from an inverted index of vector dimensions.
+
+    Candidates are the entries sharing at least ``min_shared`` non-zero
+    dimensions with the request, one of which adds positively to the inner
+    product; for unit vectors the squared distance is 2 - 2 * inner product,
+    so every entry closer than an unrelated one (distance 2) is a candidate.
+    Entries at distance 2 or more are not searched, and requests without a
+    token return nothing. Raising ``min_shared`` trades recall for speed.
+    """
+    terms = _query_terms(requests)
+    if requests.count() <= MAX_BROADCAST_REQUESTS:
+        terms = F.broadcast(terms)
+    hits = index_postings.join(terms, "bucket").groupBy(
+        "request_id", "code", "document", "brand", "has_ingredients", "n_results").agg(
+        F.sum(F.col("value") * F.col("qvalue")).alias("dot"),
+        F.max(F.col("value") * F.col("qvalue")).alias("best"),
+        F.count(F.lit(1)).alias("shared"),
+    ).where((F.col("best") > 0) & (F.col("shared") >= min_shared))
+    # Both vectors have unit length, so the squared distance is 2 - 2 * dot.
+    scored = hits.withColumn("distance", F.greatest(F.lit(0.0), F.lit(2.0) - F.lit(2.0) * F.col("dot")))
+    ranked = scored.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("request_id").orderBy("distance", "code")))
+    return ranked.where(F.col("rank") <= F.col("n_results")).select(*RESULT_COLUMNS)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import search
+from larder.session import new_location
 from larder.sources.files import read_table, write_version
 
 INDEX_COLUMNS = ("code", "document", "brand", "has_ingredients")
@@ -49,3 +50,16 @@ def search_similar_products(spark: SparkSession, folder: str) -> DataFrame:
     return search.search_similar(current_index(spark, folder), requests)
 
 
+
+
+def build_postings(spark: SparkSession, folder: str) -> str:
+    """Write the index's inverted form, partitioned by dimension; return its path."""
+    path = new_location(spark, "index_postings")
+    search.postings(current_index(spark, folder)).repartition("bucket").write.partitionBy("bucket").parquet(path)
+    return path
+
+
+def approx_search_similar(spark: SparkSession, folder: str) -> DataFrame:
+    """Search the written inverted index (only the requests' dimensions are read)."""
+    requests = read_table(spark, folder, "search_requests")
+    return search.approx_search_similar(spark.read.parquet(build_postings(spark, folder)), requests)

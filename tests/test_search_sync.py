@@ -80,3 +80,20 @@ def test_daily_replay_matches_sequential_syncs(spark, sf_small):
     assert len(got) == 181
     for day, stats in got.items():
         assert stats == per_day.get(day, [0, 0, 0]), day
+
+
+def test_approximate_search_recall_and_distances(spark, sf_small):
+    requests = {r.request_id: r.query_text for r in spark.read.parquet(f"{sf_small}/search_requests.parquet").collect()}
+    exact = {(r.request_id, r.code): r.distance for r in search.search_similar_products(spark, sf_small).collect()
+             if any(ch.isalnum() for ch in requests[r.request_id])}
+    approx = search.approx_search_similar(spark, sf_small).collect()
+    seen = set()
+    for r in approx:
+        assert (r.request_id, r.code) not in seen
+        seen.add((r.request_id, r.code))
+        d = _vector(requests[r.request_id])
+        e = _vector(r.document)
+        want = sum((a - b) * (a - b) for a, b in zip(d, e))
+        assert abs(r.distance - want) <= 1e-6 * max(1.0, want)
+    found = sum(1 for key in exact if key in seen)
+    assert found >= 0.9 * len(exact)

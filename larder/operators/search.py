@@ -56,6 +56,30 @@ def _vector(text: Column) -> Column:
     return hashed_embedding(text)
 
 
+def embed_with(df: DataFrame, encoder, text: str = "document", name: str = "vector",
+               dimensions: int | None = None) -> DataFrame:
+    """Add vectors from a user-supplied encoder, run on Arrow batches.
+
+    ``encoder`` maps a list of texts to a 2-D array of floats (one row per
+    text), for instance a sentence-embedding model loaded inside the task.
+    It runs in ``mapInPandas``, so each task encodes whole batches and the
+    model is loaded once per Python worker, not per row.
+    """
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    schema = f"{fields}, `{name}` array<double>"
+
+    def encode(batches):
+        import numpy
+        for pdf in batches:
+            texts = pdf[text].fillna("").astype(str).tolist()
+            out = numpy.asarray(encoder(texts), dtype=numpy.float64) if texts else numpy.zeros((0, dimensions or 0))
+            norms = numpy.linalg.norm(out, axis=1, keepdims=True)
+            unit = numpy.divide(out, norms, out=numpy.zeros_like(out), where=norms > 0)
+            yield pdf.assign(**{name: list(unit)})
+
+    return df.mapInPandas(encode, schema)
+
+
 def _search_batch(entries: DataFrame, requests: list) -> DataFrame:
     """Top candidates of every index partition for one broadcast batch of requests.
 
@@ -64,10 +88,10 @@ def _search_batch(entries: DataFrame, requests: list) -> DataFrame:
     """
     spark = entries.sparkSession
     ids = np.array([r["request_id"] for r in requests], dtype=np.int64)
-    queries = np.array([r["vector"] for r in requests], dtype=np.float64).reshape(len(requests), DIMENSIONS)
+    queries = np.array([r["vector"] for r in requests], dtype=np.float64)
     depth = np.array([r["n_results"] for r in requests], dtype=np.int64)
     shared = spark.sparkContext.broadcast((ids, queries, depth))
-    dims = DIMENSIONS
+    dims = queries.shape[1]
 
     def top_candidates(batches):
         import numpy
@@ -94,15 +118,22 @@ def _search_batch(entries: DataFrame, requests: list) -> DataFrame:
     return entries.mapInPandas(top_candidates, RESULT_SCHEMA)
 
 
-def search_similar(index: DataFrame, requests: DataFrame) -> DataFrame:
+def search_similar(index: DataFrame, requests: DataFrame, encoder=None) -> DataFrame:
     """For each request, its ``n_results`` nearest entries by squared L2 distance.
 
     ``index`` has code, document, brand, has_ingredients; ``requests`` has
     request_id, query_text, n_results. Ties are broken by code; ranks start
-    at 1.
+    at 1. Vectors come from the lexical hashing encoder, or from ``encoder``
+    (see :func:`embed_with`), for instance a pretrained sentence model.
     """
-    entries = index.select("code", "document", "brand", "has_ingredients", _vector(F.col("document")).alias("vector"))
-    vectors = requests.select("request_id", "n_results", _vector(F.col("query_text")).alias("vector"))
+    base = index.select("code", "document", "brand", "has_ingredients")
+    asked = requests.select("request_id", "n_results", "query_text")
+    if encoder is None:
+        entries = base.withColumn("vector", _vector(F.col("document")))
+        vectors = asked.select("request_id", "n_results", _vector(F.col("query_text")).alias("vector"))
+    else:
+        entries = embed_with(base, encoder, "document", "vector")
+        vectors = embed_with(asked, encoder, "query_text", "vector").select("request_id", "n_results", "vector")
     count = vectors.count()
     parts = []
     for start in range(0, count, MAX_BROADCAST_REQUESTS):

@@ -125,8 +125,9 @@ def quality_failures(bronze: DataFrame, country: str = "canada") -> DataFrame:
     """
     code = F.col("code")
     keys = _key_stats(bronze, country)
-    null_rows = keys.where(code.isNull() & (F.col("n_raw") > 0)).select(
-        F.explode(F.sequence(F.lit(1), F.col("n_raw"))).alias("_i")).select(
+    # One row per offending row, straight from a filtered scan, so the rows
+    # stay spread over the scan's tasks however many there are.
+    null_rows = bronze.where(code.isNull()).select(
         F.lit("raw_code_not_null").alias("check_name"), F.lit(None).cast("string").alias("value"),
         F.lit(1).cast("bigint").alias("n"))
     key_rows = keys.where(code.isNotNull()).select(F.inline(F.array(

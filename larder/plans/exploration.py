@@ -167,6 +167,62 @@ FROM {_DISTINCT_ROWS}
 """
 
 
+EXPORT_NUMERIC_COLUMNS = ("nutriscore_score", "nova_group", "additives_n", "ingredients_n",
+                          "ingredients_from_palm_oil_n", "created_t", "last_modified_t", "popularity_key", "scans_n",
+                          "unique_scans_n")
+
+
+def _quartile_sql(column: str, p: str) -> str:
+    values = f"list_sort(list(CAST({column} AS DOUBLE)) FILTER (WHERE {column} IS NOT NULL))"
+    return f"{values}[CAST(ceil({p} * count({column})) AS BIGINT)]"
+
+
+DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, count(*) - count({c}) AS null_count, "
+    f"avg(CAST({c} AS DOUBLE)) AS mean, stddev_samp(CAST({c} AS DOUBLE)) AS std, min(CAST({c} AS DOUBLE)) AS min, "
+    f"{_quartile_sql(c, '0.25')} AS q25, {_quartile_sql(c, '0.5')} AS q50, {_quartile_sql(c, '0.75')} AS q75, "
+    f"max(CAST({c} AS DOUBLE)) AS max FROM product_dump"
+    for c in EXPORT_NUMERIC_COLUMNS
+)
+
+PARSE_ECOSCORE_DATA_SQL = """
+SELECT code,
+       CASE WHEN json_type(d, '$.status') = 'VARCHAR' THEN d->>'$.status' END AS ecoscore_status,
+       CASE WHEN json_type(d, '$.score') IN ('BIGINT', 'UBIGINT') THEN CAST(d->>'$.score' AS BIGINT) END
+           AS ecoscore_score,
+       CASE WHEN json_type(d, '$.agribalyse.co2_total') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(d->>'$.agribalyse.co2_total' AS DOUBLE) END AS co2_total,
+       CASE WHEN json_type(d, '$.adjustments.origins_of_ingredients.epi_score') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(d->>'$.adjustments.origins_of_ingredients.epi_score' AS BIGINT) END AS epi_score
+FROM (SELECT code, CASE WHEN coalesce(try(json_valid(ecoscore_data) AND json_type(ecoscore_data) = 'OBJECT'), false)
+                        THEN ecoscore_data END AS d FROM product_dump)
+"""
+
+SELECT_BY_TYPE_SQL = """
+SELECT product_name, categories_tags, countries_tags, food_groups_tags, nutrient_levels_tags, allergens_tags,
+       traces_tags, additives_tags, ingredients_analysis_tags, ingredients_tags, packaging_tags, origins_tags,
+       packagings, nutriments
+FROM product_dump
+"""
+
+def _in_list(names: tuple[str, ...]) -> str:
+    return ", ".join(f"'{n}'" for n in names)
+
+
+PRUNE_COLUMNS_SQL = f"""
+SELECT column_name, reason IS NULL AS kept, reason FROM (
+  SELECT column_name, position,
+         CASE WHEN column_name IN ({_in_list(profiling.ADMINISTRATIVE)})
+                   OR (starts_with(column_name, 'data_quality_') AND ends_with(column_name, '_tags'))
+              THEN 'administrative'
+              WHEN column_name IN ({_in_list(profiling.DUPLICATE)}) THEN 'duplicate'
+              WHEN column_name IN ({_in_list(profiling.LOW_VALUE)}) THEN 'low_value'
+              WHEN null_pct > 80 THEN 'high_null' END AS reason
+  FROM ({NULL_PROFILE_SQL}))
+ORDER BY position
+"""
+
+
 def _dump(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "product_dump")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.json_values import has_key
 from larder.operators import merge, nested
+from larder.plans.reference_sql import json_number_sql
 from larder.operators import sync_log as log_ops
 from larder.session import new_location
 from larder.sources import change_feed as feed_ops
@@ -129,6 +130,15 @@ SELECT doc_code, line->>'product_name', line->>'brands', line->>'categories', li
 FROM latest
 """
 
+FEED_NUTRIMENTS_WIDE_SQL = (
+    f"WITH latest AS ({_DELTA_LATEST_SQL}) SELECT doc_code AS code, "
+    + ", ".join(
+        json_number_sql("line", f'$.nutriments."{k}"') + f" AS nutriments__{k.replace('-', '_')}"
+        for k in ("energy-kcal_100g", "energy_100g", "fat_100g", "saturated-fat_100g", "carbohydrates_100g",
+                  "sugars_100g", "proteins_100g", "salt_100g", "sodium_100g", "fiber_100g"))
+    + " FROM latest"
+)
+
 LOAD_DELTA_PACKAGINGS_SQL = f"""
 WITH latest AS ({_DELTA_LATEST_SQL}),
 lists AS (SELECT doc_code AS code, from_json(line->'packagings', '["JSON"]') AS items FROM latest),

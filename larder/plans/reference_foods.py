@@ -21,6 +21,24 @@ FROM s LEFT JOIN lookup l ON s.code = l.gtin_upc
 """
 
 
+SEARCH_REFERENCE_FOODS_SQL = r"""
+WITH t AS (
+  SELECT fdc_id, description, data_type, brand_owner,
+         list_filter(regexp_split_to_array(lower(description), '[^\pL\pN]+'), lambda x: x <> '') AS words
+  FROM reference_foods WHERE data_type IN ('Foundation', 'SR Legacy', 'Branded')),
+m AS (SELECT *, CAST(len(list_filter(['milk'], lambda q: list_contains(words, q))) AS INTEGER) AS matched FROM t)
+SELECT CAST(row_number() OVER (ORDER BY matched DESC, fdc_id) AS INTEGER) AS rank, fdc_id, description, data_type,
+       brand_owner, matched
+FROM m WHERE matched >= 1 ORDER BY matched DESC, fdc_id LIMIT 25
+"""
+
+LOOKUP_FOOD_DETAILS_SQL = f"""
+SELECT s.fdc_id, f.data_type, f.description, f.brand_owner, f.gtin_upc, f.ingredients, f.published_date,
+       f.food_nutrients, CAST(len(f.food_nutrients) AS INTEGER) AS nutrient_count
+FROM ({SEARCH_REFERENCE_FOODS_SQL}) s LEFT JOIN reference_foods f ON s.fdc_id = f.fdc_id
+"""
+
+
 def _foods(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "reference_foods")
 

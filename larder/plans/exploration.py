@@ -205,6 +205,33 @@ SELECT product_name, categories_tags, countries_tags, food_groups_tags, nutrient
 FROM product_dump
 """
 
+# Spark type names of the export's columns, in table order.
+EXPORT_TYPES = {
+    "categories_properties": "struct<agribalyse_food_code:string,ciqual_food_code:string,group_code:string>",
+    "product_name": "array<struct<lang:string,text:string>>",
+    "packagings": "array<struct<material:string,shape:string,number_of_units:bigint,recycling:string>>",
+    "nutriments": "array<struct<name:string,value:double,100g:double,serving:double,unit:string,"
+                  "prepared_value:double,prepared_100g:double,prepared_serving:double,prepared_unit:string>>",
+    "obsolete": "boolean",
+}
+
+
+def _export_type(column: str) -> str:
+    if column in EXPORT_TYPES:
+        return EXPORT_TYPES[column]
+    if column.endswith("_tags"):
+        return "array<string>"
+    return "bigint" if column in EXPORT_NUMERIC_COLUMNS else "string"
+
+
+DESCRIBE_TABLE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, '{_export_type(c)}' AS data_type, "
+    f"count(*) AS row_count, CAST({len(EXPORT_COLUMNS)} AS INTEGER) AS column_count, "
+    f"count(*) - count({c}) AS null_count, count({c}) AS non_null_count FROM product_dump"
+    for i, c in enumerate(EXPORT_COLUMNS)
+)
+
+
 def _in_list(names: tuple[str, ...]) -> str:
     return ", ".join(f"'{n}'" for n in names)
 

@@ -21,6 +21,58 @@ REFRESH_COLUMNS = ("code", "product_name", "brands", "countries_tags", "stores_t
                    "data", "imported_at")
 
 
+# Reference SQL (DuckDB): products of each run's good leading pages, limited per run.
+def _kept_products_sql(limit: int) -> str:
+    return f"""
+WITH p AS (
+  SELECT run_id, page_no, http_status,
+         CASE WHEN coalesce(try(json_valid(body) AND json_type(body) = 'OBJECT'), false)
+              THEN try(from_json(body->'products', '["JSON"]')) END AS products
+  FROM api_pages WHERE page_no BETWEEN 1 AND {limit // 100 + 1}),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY page_no) AS page_rank FROM p),
+g AS (SELECT *, CASE WHEN http_status = 200 AND products IS NOT NULL AND len(products) > 0 AND page_no = page_rank
+                     THEN 0 ELSE 1 END AS bad FROM r),
+s AS (SELECT *, max(bad) OVER (PARTITION BY run_id ORDER BY page_no ROWS UNBOUNDED PRECEDING) AS stopped,
+             coalesce(sum(len(products)) OVER (PARTITION BY run_id ORDER BY page_no
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+      FROM g),
+k AS (SELECT run_id, page_no, i AS position, products[i + 1] AS product
+      FROM s, unnest(range(len(products))) AS u(i) WHERE stopped = 0 AND before + i < {limit})
+SELECT run_id, page_no, position, product, product->>'code' AS code FROM k
+"""
+
+
+def _winners_sql(limit: int) -> str:
+    return f"""
+SELECT code, product->>'product_name' AS product_name, product->>'brands' AS brands,
+       product->>'ingredients_text' AS ingredients_text,
+       CASE WHEN json_exists(product, '$.countries_tags') THEN from_json(product->'countries_tags', '["VARCHAR"]')
+            ELSE CAST([] AS VARCHAR[]) END AS countries_tags,
+       CASE WHEN json_exists(product, '$.stores_tags') THEN from_json(product->'stores_tags', '["VARCHAR"]')
+            ELSE CAST([] AS VARCHAR[]) END AS stores_tags,
+       CAST(product AS VARCHAR) AS data, (SELECT max(fetched_at) FROM api_pages) AS imported_at
+FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY run_id DESC, page_no DESC, position DESC) AS rn
+      FROM ({_kept_products_sql(limit)}) WHERE code IS NOT NULL)
+WHERE rn = 1
+"""
+
+
+EXTRACT_PAGES_TO_BRONZE_SQL = f"""
+WITH w AS ({_winners_sql(1000)})
+SELECT code, product_name, brands, countries_tags, stores_tags, ingredients_text, categories, data, imported_at
+FROM catalog_products WHERE code NOT IN (SELECT code FROM w) OR code IS NULL
+UNION ALL
+SELECT code, product_name, brands, countries_tags, stores_tags, ingredients_text, CAST(NULL AS VARCHAR), data,
+       imported_at
+FROM w
+"""
+
+FULL_REFRESH_SQL = f"""
+SELECT code, product_name, brands, countries_tags, stores_tags, ingredients_text, data, imported_at
+FROM ({_winners_sql(10000)})
+"""
+
+
 def pages_clock(pages: DataFrame) -> datetime:
     """The run time of an extract: when its last page was fetched."""
     value = pages.agg(F.max("fetched_at")).first()[0]

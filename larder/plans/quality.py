@@ -34,6 +34,22 @@ FROM checks ORDER BY o
 """
 
 
+QUALITY_FAILURES_SQL = f"""
+WITH s AS ({SILVER_PRODUCTS_SQL}), n AS ({SILVER_NUTRIMENTS_SQL})
+SELECT 'raw_code_not_null' AS check_name, CAST(NULL AS VARCHAR) AS value, CAST(1 AS BIGINT) AS n
+FROM catalog_products WHERE code IS NULL
+UNION ALL SELECT 'raw_code_unique', code, count(*) FROM catalog_products WHERE code IS NOT NULL
+    GROUP BY code HAVING count(*) > 1
+UNION ALL SELECT 'silver_code_unique', code, count(*) FROM s WHERE code IS NOT NULL GROUP BY code HAVING count(*) > 1
+UNION ALL SELECT 'silver_nutriscore_grade_accepted', nutriscore_grade, count(*) FROM s
+    WHERE nutriscore_grade IS NOT NULL AND nutriscore_grade NOT IN ('a', 'b', 'c', 'd', 'e') GROUP BY nutriscore_grade
+UNION ALL SELECT 'silver_nova_group_accepted', CAST(nova_group AS VARCHAR), count(*) FROM s
+    WHERE nova_group IS NOT NULL AND nova_group NOT IN (1, 2, 3, 4) GROUP BY nova_group
+UNION ALL SELECT 'nutriments_code_relationship', code, count(*) FROM n
+    WHERE code IS NOT NULL AND code NOT IN (SELECT code FROM s WHERE code IS NOT NULL) GROUP BY code
+"""
+
+
 def silver_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(bronze(spark, folder))
 

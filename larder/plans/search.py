@@ -12,6 +12,54 @@ from larder.sources.files import read_table, write_version
 
 INDEX_COLUMNS = ("code", "document", "brand", "has_ingredients")
 
+# Reference SQL (DuckDB) for the index update, including the hashed embedding.
+_TOKENS = r"list_filter(regexp_split_to_array(lower(coalesce(document, '')), '[^\pL\pN]+'), lambda t: t <> '')"
+_PAIRS = (f"list_transform({_TOKENS}, lambda t: {{'b': CAST(CAST('0x' || substr(md5(t), 1, 8) AS UBIGINT) % 64 AS INTEGER), "
+          "'s': CASE WHEN CAST('0x' || substr(md5(t), 9, 2) AS INTEGER) % 2 = 0 THEN 1 ELSE -1 END})")
+_COUNTS = "list_transform(range(64), lambda i: coalesce(list_sum(list_transform(list_filter(pairs, lambda p: p.b = i), " \
+          "lambda p: p.s)), 0))"
+
+INDEX_NEW_PRODUCTS_SQL = f"""
+WITH docs AS (
+  SELECT code,
+         product_name || '. Ingredients: ' || CASE WHEN ingredients_text IS NULL OR ingredients_text = '' THEN 'N/A'
+                                                  ELSE ingredients_text END AS document,
+         CASE WHEN brands IS NULL OR brands = '' THEN 'Unknown' ELSE brands END AS brand,
+         ingredients_text IS NOT NULL AS has_ingredients
+  FROM catalog_products
+  WHERE product_name IS NOT NULL AND code NOT IN (SELECT code FROM indexed_products)),
+p AS (SELECT *, {_PAIRS} AS pairs FROM docs),
+c AS (SELECT *, {_COUNTS} AS counts FROM p),
+n AS (SELECT *, sqrt(list_sum(list_transform(counts, lambda x: x * x))) AS norm FROM c)
+SELECT code, document, brand, has_ingredients,
+       list_transform(counts, lambda x: CAST(CASE WHEN norm > 0 THEN x / norm ELSE 0.0 END AS FLOAT)) AS embedding
+FROM n
+"""
+
+
+def _embedding_sql(text: str) -> str:
+    pairs = _PAIRS.replace("coalesce(document, '')", f"coalesce({text}, '')")
+    counts = _COUNTS.replace("pairs", f"({pairs})")
+    return (f"(SELECT list_transform(c, lambda x: CASE WHEN nrm > 0 THEN x / nrm ELSE 0.0 END) "
+            f"FROM (SELECT c, sqrt(list_sum(list_transform(c, lambda x: x * x))) AS nrm "
+            f"FROM (SELECT {counts} AS c)))")
+
+
+SEARCH_SIMILAR_PRODUCTS_SQL = f"""
+WITH idx AS (
+  SELECT code, document, brand, has_ingredients FROM indexed_products
+  UNION ALL SELECT code, document, brand, has_ingredients FROM ({INDEX_NEW_PRODUCTS_SQL})),
+e AS (SELECT *, {_embedding_sql('document')} AS v FROM idx),
+q AS (SELECT request_id, n_results, {_embedding_sql('query_text')} AS v FROM search_requests),
+d AS (SELECT q.request_id, q.n_results, e.code, e.document, e.brand, e.has_ingredients,
+             list_reduce(list_transform(range(64), lambda i: (q.v[i + 1] - e.v[i + 1]) * (q.v[i + 1] - e.v[i + 1])),
+                         lambda a, b: a + b) AS distance
+      FROM q CROSS JOIN e),
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance, code) AS rank FROM d)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, code, document, brand, has_ingredients, distance
+FROM r WHERE rank <= n_results
+"""
+
 
 @dataclass
 class IndexUpdate:

@@ -97,3 +97,15 @@ def test_approximate_search_recall_and_distances(spark, sf_small):
         assert abs(r.distance - want) <= 1e-6 * max(1.0, want)
     found = sum(1 for key in exact if key in seen)
     assert found >= 0.9 * len(exact)
+
+
+def test_index_update_matches_reference_sql(spark, sf_small):
+    from tests.oracle import assert_same, duck
+
+    assert_same(search.index_new_products(spark, sf_small), duck(sf_small, search.INDEX_NEW_PRODUCTS_SQL), rel=1e-6)
+
+
+def test_search_matches_reference_sql(spark, sf_small):
+    from tests.oracle import assert_same, duck
+
+    assert_same(search.search_similar_products(spark, sf_small), duck(sf_small, search.SEARCH_SIMILAR_PRODUCTS_SQL))

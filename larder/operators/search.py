@@ -147,29 +147,24 @@ def search_similar(index: DataFrame, requests: DataFrame, encoder=None) -> DataF
     for p in parts[1:]:
         candidates = candidates.unionByName(p)
     depth = vectors.select("request_id", "n_results")
-    ranked = candidates.join(F.broadcast(depth) if count <= MAX_BROADCAST_REQUESTS else depth, "request_id").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("request_id").orderBy("distance", "code")))
-    return ranked.where(F.col("rank") <= F.col("n_results")).select(*RESULT_COLUMNS)
+    joined = candidates.join(F.broadcast(depth) if count <= MAX_BROADCAST_REQUESTS else depth, "request_id")
+    deepest = depth.agg(F.max("n_results")).first()[0] or 0
+    return top_per_request(joined, int(deepest))
 
 
 # --------------------------------------------------------------- approximate
 
 
 def postings(index: DataFrame) -> DataFrame:
-    """The inverted form of an index: one row per entry and non-zero dimension.
+    """The inverted form of an index: (bucket, value, code) per non-zero dimension.
 
-    Rows are (bucket, code, value) plus the entry's columns. Written
-    partitioned by ``bucket``, a search reads only the buckets its requests
-    use (Spark prunes the other partitions at run time from the broadcast
-    request side of the join).
+    Written partitioned by ``bucket``, a search reads only the dimensions
+    its requests use (Spark prunes the other partitions at run time from the
+    broadcast request side of the join). Entry text is not repeated here.
     """
-    vectors = index.select("code", "document", "brand", "has_ingredients",
-                           _vector(F.col("document")).alias("vector"))
-    return vectors.select(
-        "code", "document", "brand", "has_ingredients",
-        F.posexplode("vector").alias("bucket", "value"),
-    ).where(F.col("value") != 0).select(F.col("bucket").cast("int").alias("bucket"), "value", "code", "document",
-                                         "brand", "has_ingredients")
+    vectors = index.select("code", _vector(F.col("document")).alias("vector"))
+    return vectors.select("code", F.posexplode("vector").alias("bucket", "value")).where(
+        F.col("value") != 0).select(F.col("bucket").cast("int").alias("bucket"), "value", "code")
 
 
 def _query_terms(requests: DataFrame) -> DataFrame:
@@ -180,7 +175,8 @@ def _query_terms(requests: DataFrame) -> DataFrame:
                                          "qvalue")
 
 
-def approx_search_similar(index_postings: DataFrame, requests: DataFrame, min_shared: int = 1) -> DataFrame:
+def approx_search_similar(index_postings: DataFrame, index: DataFrame, requests: DataFrame,
+                          min_shared: int = 1) -> DataFrame:
     """Nearest entries per request from an inverted index of vector dimensions.
 
     Candidates are the entries sharing at least ``min_shared`` non-zero
@@ -189,18 +185,37 @@ def approx_search_similar(index_postings: DataFrame, requests: DataFrame, min_sh
     so every entry closer than an unrelated one (distance 2) is a candidate.
     Entries at distance 2 or more are not searched, and requests without a
     token return nothing. Raising ``min_shared`` trades recall for speed.
+    Only the final top rows are joined back to ``index`` for their text.
     """
     terms = _query_terms(requests)
-    if requests.count() <= MAX_BROADCAST_REQUESTS:
+    small = requests.count() <= MAX_BROADCAST_REQUESTS
+    if small:
         terms = F.broadcast(terms)
-    hits = index_postings.join(terms, "bucket").groupBy(
-        "request_id", "code", "document", "brand", "has_ingredients", "n_results").agg(
+    hits = index_postings.join(terms, "bucket").groupBy("request_id", "code", "n_results").agg(
         F.sum(F.col("value") * F.col("qvalue")).alias("dot"),
         F.max(F.col("value") * F.col("qvalue")).alias("best"),
         F.count(F.lit(1)).alias("shared"),
     ).where((F.col("best") > 0) & (F.col("shared") >= min_shared))
     # Both vectors have unit length, so the squared distance is 2 - 2 * dot.
     scored = hits.withColumn("distance", F.greatest(F.lit(0.0), F.lit(2.0) - F.lit(2.0) * F.col("dot")))
+    deepest = requests.agg(F.max("n_results")).first()[0] or 0
+    top = scored.withColumn("rank", F.row_number().over(
+        Window.partitionBy("request_id").orderBy("distance", "code"))).where(
+        F.col("rank") <= F.lit(int(deepest))).where(F.col("rank") <= F.col("n_results"))
+    # At most n_results rows per request: bounded by the request batch.
+    top = F.broadcast(top) if small else top
+    text = index.select("code", "document", "brand", "has_ingredients")
+    return text.join(top, "code").select(*RESULT_COLUMNS)
+
+
+def top_per_request(scored: DataFrame, deepest: int) -> DataFrame:
+    """Rank rows per request by (distance, code) and keep each request's ``n_results``.
+
+    The constant bound ``deepest`` (the largest ``n_results``) lets Spark
+    cut every request's rows to that many inside each task before the
+    shuffle, so no task sorts all candidates of a request.
+    """
     ranked = scored.withColumn(
         "rank", F.row_number().over(Window.partitionBy("request_id").orderBy("distance", "code")))
-    return ranked.where(F.col("rank") <= F.col("n_results")).select(*RESULT_COLUMNS)
+    return ranked.where(F.col("rank") <= F.lit(deepest)).where(F.col("rank") <= F.col("n_results")).select(
+        *RESULT_COLUMNS)

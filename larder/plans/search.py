@@ -110,4 +110,5 @@ def build_postings(spark: SparkSession, folder: str) -> str:
 def approx_search_similar(spark: SparkSession, folder: str) -> DataFrame:
     """Search the written inverted index (only the requests' dimensions are read)."""
     requests = read_table(spark, folder, "search_requests")
-    return search.approx_search_similar(spark.read.parquet(build_postings(spark, folder)), requests)
+    postings = spark.read.parquet(build_postings(spark, folder))
+    return search.approx_search_similar(postings, current_index(spark, folder), requests)

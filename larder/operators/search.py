@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.text import DIMENSIONS, hashed_embedding
+from larder.functions.text import hashed_embedding
 
 RESULT_SCHEMA = ("request_id long, code string, document string, brand string, has_ingredients boolean, "
                  "distance double")

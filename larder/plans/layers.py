@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import gold, silver
+# The silver statements are defined once beside the shared SQL pieces and
+# re-exported here, next to the jobs they describe.
 from larder.plans.reference_sql import PRODUCTS_WIDE_SQL, SILVER_NUTRIMENTS_SQL, SILVER_PRODUCTS_SQL
 from larder.sources.files import read_table
 from larder.sources.sinks import materialize_table
@@ -27,9 +29,6 @@ FROM ({SILVER_PRODUCTS_SQL}) WHERE nutriscore_grade IS NOT NULL
 GROUP BY ALL ORDER BY nutriscore_grade, nova_group NULLS LAST
 """
 
-__all__ = ["PRODUCTS_WIDE_SQL", "SILVER_NUTRIMENTS_SQL", "SILVER_PRODUCTS_SQL"]
-
-
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "catalog_products")
 

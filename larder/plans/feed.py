@@ -33,7 +33,7 @@ FEED_NUTRIENT_KEYS = ("energy-kcal_100g", "energy_100g", "fat_100g", "saturated-
 
 
 # Reference SQL (DuckDB) for the feed jobs. Feed lines that are JSON objects:
-_FEED_OBJECTS_SQL = """
+FEED_OBJECTS_SQL = """
 SELECT change_id, file_name, line_no, landed_at, line, line->>'code' AS doc_code
 FROM product_changes WHERE json_valid(line) AND json_type(line) = 'OBJECT'
 """
@@ -41,7 +41,7 @@ FROM product_changes WHERE json_valid(line) AND json_type(line) = 'OBJECT'
 _CURSOR_SQL = "SELECT max(last_sync) AS cursor FROM sync_runs WHERE status = 'success'"
 
 _SINCE_CURSOR_SQL = f"""
-SELECT f.* FROM ({_FEED_OBJECTS_SQL}) f, ({_CURSOR_SQL}) c
+SELECT f.* FROM ({FEED_OBJECTS_SQL}) f, ({_CURSOR_SQL}) c
 WHERE c.cursor IS NULL OR to_timestamp(TRY_CAST(f.line->>'last_modified_t' AS BIGINT)) >= c.cursor
 """
 
@@ -59,7 +59,7 @@ SELECT_CANADIAN_FEED_SQL = f"""
 SELECT change_id, doc_code AS code, line->>'product_name' AS product_name, line->>'brands' AS brands,
        from_json(line->'countries_tags', '["VARCHAR"]') AS countries_tags,
        line->>'ingredients_text' AS ingredients_text, from_json(line->'stores_tags', '["VARCHAR"]') AS stores_tags
-FROM ({_FEED_OBJECTS_SQL})
+FROM ({FEED_OBJECTS_SQL})
 WHERE coalesce(list_contains(from_json(line->'countries_tags', '["VARCHAR"]'), 'en:canada'), false)
 """
 
@@ -114,7 +114,7 @@ FROM catalog_products t FULL OUTER JOIN n ON t.code = n.code
 
 _DELTA_LATEST_SQL = f"""
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_code ORDER BY landed_at DESC, change_id DESC) AS rn
-               FROM ({_FEED_OBJECTS_SQL}) WHERE doc_code IS NOT NULL) WHERE rn = 1
+               FROM ({FEED_OBJECTS_SQL}) WHERE doc_code IS NOT NULL) WHERE rn = 1
 """
 
 LOAD_DELTA_PRODUCTS_SQL = f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -34,6 +35,8 @@ def _norm(value):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
     if isinstance(value, pd.Timestamp):
         return value.tz_localize(None) if value.tzinfo else value
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        return pd.Timestamp(value)
     try:
         if pd.isna(value):
             return None

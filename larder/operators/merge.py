@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 WINNER = "_winner"
 LINES = "_lines"
 
+# Largest batch (rows of winners) shipped whole to every task; beyond it the
+# merge shuffles both sides on the key instead.
+MAX_BROADCAST_ROWS = 200000
+
 
 def latest_per_key(batch: DataFrame, key: str, order: Sequence[str], keep: Iterable[str] | None = None,
                    count_lines: bool = False) -> DataFrame:
@@ -37,43 +41,78 @@ def valid_key(key: str, skip_empty: bool) -> Column:
     return c.isNotNull() & (c != F.lit("")) if skip_empty else c.isNotNull()
 
 
-def upsert_replace(target: DataFrame, winners: DataFrame, key: str) -> DataFrame:
-    """Insert or wholly replace rows by key; columns a winner lacks become NULL."""
-    kept = target.join(winners.select(key), key, "left_anti")
+def _fits(df: DataFrame, limit: int | None) -> bool:
+    bound = MAX_BROADCAST_ROWS if limit is None else limit
+    return bound > 0 and df.limit(bound + 1).count() <= bound
+
+
+def upsert_replace(target: DataFrame, winners: DataFrame, key: str, broadcast_rows: int | None = None) -> DataFrame:
+    """Insert or wholly replace rows by key; columns a winner lacks become NULL.
+
+    A bounded batch is broadcast, so the target is filtered in place and
+    never shuffled; a larger batch is anti-joined with a shuffle.
+    """
+    keys = winners.select(key)
+    if _fits(keys, broadcast_rows):
+        keys = F.broadcast(keys)
+    kept = target.join(keys, key, "left_anti")
     return kept.unionByName(winners.select(*[c for c in winners.columns if c in target.columns]),
                             allowMissingColumns=True).select(*target.columns)
 
 
-def upsert_update(target: DataFrame, winners: DataFrame, key: str, replaced: Iterable[str]) -> DataFrame:
+def upsert_update(target: DataFrame, winners: DataFrame, key: str, replaced: Iterable[str],
+                  broadcast_rows: int | None = None) -> DataFrame:
     """Update the ``replaced`` columns of existing rows, insert new keys.
 
     Updated rows keep their other columns; inserted rows have them NULL.
-    One full outer join on the key; both sides hold one row per key.
+    With a bounded batch the winners are broadcast: a left outer join
+    updates the target in place, a semi join finds the matched keys, and an
+    anti join against those keys gives the inserts, so the target is read
+    twice but never shuffled. A larger batch uses one full outer join.
     """
     replaced = set(replaced)
     w = winners.select(key, *[F.col(c).alias(f"_new_{c}") for c in replaced], F.lit(True).alias("_hit"))
-    joined = target.join(w, key, "full_outer")
-    cols = []
-    for c in target.columns:
-        if c == key:
-            cols.append(F.col(key))
-        elif c in replaced:
-            cols.append(F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return joined.select(*cols)
-
-
-def sync_counts(per_key: DataFrame, target: DataFrame, key: str, skip_empty: bool = True) -> DataFrame:
+
+    def pick(joined_cols: DataFrame) -> list:
+        out = []
+        for c in target.columns:
+            if c == key:
+                out.append(F.col(key))
+            elif c in replaced:
+                out.append(F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
+            else:
+                out.append(F.col(c))
+        return out
+
+    if not _fits(w, broadcast_rows):
+        return target.join(w, key, "full_outer").select(*pick(target))
+    small = F.broadcast(w)
+    updated = target.join(small, key, "left").select(*pick(target))
+    matched = target.select(key).join(F.broadcast(w.select(key)), key, "left_semi")
+    inserted = w.join(F.broadcast(matched), key, "left_anti")
+    missing = [F.lit(None).cast(t).alias(c) for c, t in target.dtypes if c != key and c not in replaced]
+    inserted_rows = inserted.select(key, *[F.col(f"_new_{c}").alias(c) for c in replaced], *missing)
+    return updated.unionByName(inserted_rows).select(*target.columns)
+
+
+def sync_counts(per_key: DataFrame, target: DataFrame, key: str, skip_empty: bool = True,
+                broadcast_rows: int | None = None) -> DataFrame:
     """processed, inserted and updated of a merge, from per-key line counts.
 
     ``per_key`` has one row per key value of the selected lines (invalid
     keys included) with ``_lines``. processed counts every line; inserted
     counts valid keys absent from ``target``; updated is the valid lines
-    minus inserted, so repeats and unchanged rows count as updates.
+    minus inserted, so repeats and unchanged rows count as updates. With a
+    bounded batch the target's keys are semi-joined against the broadcast
+    batch keys, so the target is not shuffled.
     """
-    existing = target.select(key).distinct().withColumn("_known", F.lit(True))
-    marked = per_key.select(key, LINES).join(existing, key, "left")
+    batch_keys = per_key.select(key)
+    if _fits(batch_keys, broadcast_rows):
+        existing = target.select(key).join(F.broadcast(batch_keys), key, "left_semi")
+    else:
+        existing = target.select(key)
+    known = existing.distinct().withColumn("_known", F.lit(True))
+    marked = per_key.select(key, LINES).join(known, key, "left")
     ok = valid_key(key, skip_empty)
     stats = marked.agg(
         F.coalesce(F.sum(LINES), F.lit(0)).cast("bigint").alias("records_processed"),

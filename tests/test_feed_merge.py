@@ -1,5 +1,6 @@
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.operators import merge
@@ -89,3 +90,20 @@ def test_changed_since_cursor(spark):
     assert change_feed.changed_since(docs, F.lit(None).cast("timestamp")).count() == 3
     newest = change_feed.changed_since(docs, None, batch_size=1).collect()
     assert [r.code for r in newest] == ["2"]
+
+
+@pytest.mark.parametrize("limit", [0, 10])
+def test_upserts_agree_with_and_without_broadcast(spark, limit):
+    target = spark.createDataFrame([("A", "old", "keep"), ("B", "b", "b2"), (None, "n", "n2")],
+                                   "code string, name string, other string")
+    winners = spark.createDataFrame([("A", "new"), ("", "empty"), ("C", "c")], "code string, name string")
+    rows = sorted(("~" if r.code is None else r.code, r.name, r.other) for r in
+                  merge.upsert_update(target, winners, "code", ["name"], broadcast_rows=limit).collect())
+    assert rows == [("", "empty", None), ("A", "new", "keep"), ("B", "b", "b2"), ("C", "c", None), ("~", "n", "n2")]
+    replaced = sorted(("~" if r.code is None else r.code, r.name, r.other) for r in
+                      merge.upsert_replace(target, winners, "code", broadcast_rows=limit).collect())
+    assert replaced == [("", "empty", None), ("A", "new", None), ("B", "b", "b2"), ("C", "c", None), ("~", "n", "n2")]
+    batch = spark.createDataFrame([("A", 1), ("C", 2), ("C", 3), (None, 4), ("", 5)], "code string, seq int")
+    per_key = merge.latest_per_key(batch, "code", ["seq"], count_lines=True)
+    row = merge.sync_counts(per_key, target, "code", broadcast_rows=limit).first()
+    assert (row.records_processed, row.records_inserted, row.records_updated) == (5, 1, 2)

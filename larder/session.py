@@ -3,8 +3,9 @@
 Jobs write only below one shared root. On a cluster that root is the folder
 named by ``spark.checkpoint.dir`` (it must be visible to every executor, so
 checkpoints and written tables survive the loss of an executor). When the
-setting is absent, as in local runs and tests, a fresh private folder is
-created once per session and registered as the checkpoint directory.
+setting is absent and Spark runs in local mode, as in tests, a fresh private
+folder is created once per session and registered as the checkpoint
+directory; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from pyspark.sql import SparkSession
 _CONF_KEY = "spark.checkpoint.dir"
 
 
+class MissingCheckpointDir(RuntimeError):
+    """A cluster session without ``spark.checkpoint.dir``."""
+
+
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and written tables."""
     sc = spark.sparkContext
@@ -25,6 +30,9 @@ def work_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise MissingCheckpointDir(
+                "set spark.checkpoint.dir to a folder on storage every executor can reach")
         configured = tempfile.mkdtemp(prefix="larder-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -45,6 +45,23 @@ SELECT f.* FROM ({FEED_OBJECTS_SQL}) f, ({_CURSOR_SQL}) c
 WHERE c.cursor IS NULL OR to_timestamp(TRY_CAST(f.line->>'last_modified_t' AS BIGINT)) >= c.cursor
 """
 
+INFER_FEED_SCHEMA_SQL = f"""
+WITH f AS (SELECT CAST(line AS JSON) AS j FROM ({FEED_OBJECTS_SQL})),
+kv AS (SELECT k AS field,
+              CASE json_type(j->k) WHEN 'NULL' THEN 'null' WHEN 'UBIGINT' THEN 'integer' WHEN 'BIGINT' THEN 'integer'
+                   WHEN 'HUGEINT' THEN 'integer' WHEN 'DOUBLE' THEN 'fraction' WHEN 'BOOLEAN' THEN 'boolean'
+                   WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'string' END AS kind
+       FROM f, unnest(json_keys(j)) AS u(k))
+SELECT field,
+       CASE WHEN count(*) FILTER (WHERE kind <> 'null') = 0 THEN 'null'
+            WHEN bool_and(kind = 'integer') FILTER (WHERE kind <> 'null') THEN 'bigint'
+            WHEN bool_and(kind IN ('integer', 'fraction')) FILTER (WHERE kind <> 'null') THEN 'double'
+            WHEN count(DISTINCT kind) FILTER (WHERE kind <> 'null') = 1 THEN min(kind) FILTER (WHERE kind <> 'null')
+            ELSE 'string' END AS json_type,
+       count(*) AS present_lines, count(*) FILTER (WHERE kind <> 'null') AS non_null_lines
+FROM kv GROUP BY field
+"""
+
 VALIDATE_CHANGE_LINES_SQL = """
 SELECT change_id, file_name, line_no, reason FROM (
   SELECT change_id, file_name, line_no,

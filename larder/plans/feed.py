@@ -129,6 +129,25 @@ SELECT coalesce(n.code, t.code) AS code,
 FROM catalog_products t FULL OUTER JOIN n ON t.code = n.code
 """
 
+REPLAY_DAILY_SYNCS_SQL = f"""
+WITH f AS (
+  SELECT doc_code, greatest(CAST(timezone('UTC', landed_at) AS DATE), DATE '2026-01-01') AS day
+  FROM ({FEED_OBJECTS_SQL}) WHERE landed_at < TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+valid AS (SELECT * FROM f WHERE doc_code IS NOT NULL AND doc_code <> ''),
+firsts AS (SELECT doc_code, min(day) AS day FROM valid
+           WHERE doc_code NOT IN (SELECT code FROM catalog_products WHERE code IS NOT NULL) GROUP BY doc_code),
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2026-01-01', DATE '2026-07-01', INTERVAL 1 DAY) AS t(d)),
+counts AS (
+  SELECT d.day,
+         (SELECT count(*) FROM f WHERE f.day = d.day) AS processed,
+         (SELECT count(*) FROM valid v WHERE v.day = d.day) AS valid_lines,
+         (SELECT count(*) FROM firsts x WHERE x.day = d.day) AS inserted
+  FROM days d)
+SELECT strftime(day, '%Y-%m-%d') AS sync_day, timezone('UTC', CAST(day + 1 AS TIMESTAMP)) AS last_sync,
+       processed AS records_processed, inserted AS records_inserted, valid_lines - inserted AS records_updated
+FROM counts ORDER BY sync_day
+"""
+
 _DELTA_LATEST_SQL = f"""
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_code ORDER BY landed_at DESC, change_id DESC) AS rn
                FROM ({FEED_OBJECTS_SQL}) WHERE doc_code IS NOT NULL) WHERE rn = 1

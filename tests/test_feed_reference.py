@@ -14,6 +14,7 @@ CASES = [
     ("load_delta_products", feed.load_delta_products, feed.LOAD_DELTA_PRODUCTS_SQL, False),
     ("load_delta_packagings", feed.load_delta_packagings, feed.LOAD_DELTA_PACKAGINGS_SQL, False),
     ("infer_feed_schema", feed.infer_feed_schema, feed.INFER_FEED_SCHEMA_SQL, False),
+    ("replay_daily_syncs", feed.replay_daily_syncs, feed.REPLAY_DAILY_SYNCS_SQL, True),
 ]
 
 

@@ -198,12 +198,15 @@ def approx_search_similar(index_postings: DataFrame, index: DataFrame, requests:
     ).where((F.col("best") > 0) & (F.col("shared") >= min_shared))
     # Both vectors have unit length, so the squared distance is 2 - 2 * dot.
     scored = hits.withColumn("distance", F.greatest(F.lit(0.0), F.lit(2.0) - F.lit(2.0) * F.col("dot")))
-    deepest = requests.agg(F.max("n_results")).first()[0] or 0
+    stats = requests.agg(F.max("n_results").alias("deepest"),
+                         F.sum(F.greatest(F.col("n_results"), F.lit(0))).alias("rows")).first()
+    deepest = int(stats["deepest"] or 0)
     top = scored.withColumn("rank", F.row_number().over(
         Window.partitionBy("request_id").orderBy("distance", "code"))).where(
-        F.col("rank") <= F.lit(int(deepest))).where(F.col("rank") <= F.col("n_results"))
-    # At most n_results rows per request: bounded by the request batch.
-    top = F.broadcast(top) if small else top
+        F.col("rank") <= F.lit(deepest)).where(F.col("rank") <= F.col("n_results"))
+    # At most n_results rows per request: the sum of the depths bounds it.
+    if small and (stats["rows"] or 0) <= MAX_BROADCAST_REQUESTS * 10:
+        top = F.broadcast(top)
     text = index.select("code", "document", "brand", "has_ingredients")
     return text.join(top, "code").select(*RESULT_COLUMNS)
 

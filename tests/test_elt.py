@@ -29,3 +29,16 @@ def test_nightly_run_counts_match_each_step(spark, sf_tiny):
     assert list(dict(elt.run_elt(spark, pages, snapshot, pages_clock(pages)))) == list(want)
     assert spark.sql("SELECT count(*) FROM top_brands").first()[0] == want["top_brands"]
     assert spark.table("gold.fact_products").count() == want["fact_products"]
+
+
+def test_bucketed_silver_tables_join_without_shuffle(spark, sf_tiny):
+    pages = read_table(spark, sf_tiny, "api_pages")
+    elt.run_elt(spark, pages, read_table(spark, sf_tiny, "catalog_products"), pages_clock(pages))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = silver.join_wide(spark.table("silver.silver_products"), spark.table("silver.silver_nutriments"))
+        plan = joined._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan

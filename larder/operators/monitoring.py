@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import percent
+from larder.sources.change_feed import file_day as covered_day
 
 # Physical upper limits per 100 g: no gram nutrient exceeds the 100 g it is
 # measured in, and no food exceeds pure fat's 900 kcal.
@@ -55,7 +56,7 @@ def feed_arrival_lag(docs: DataFrame) -> DataFrame:
 
     A file's day is the eight-digit date in its name.
     """
-    file_day = F.to_date(F.regexp_extract("file_name", r"_(\d{8})_", 1), "yyyyMMdd")
+    file_day = covered_day(F.col("file_name"))
     landed_day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
     edit_day = F.date_from_unix_date(F.floor(F.col("last_modified_t") / 86400).cast("int"))
     rows = docs.select("file_name", file_day.alias("file_day"), landed_day.alias("landed_day"),

@@ -328,16 +328,22 @@ def sync_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- daily replay
 
 
-def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str = "2026-01-01",
-                       last_day: str = "2026-06-30") -> DataFrame:
-    """One incremental sync per landing day, each on the previous day's bronze.
-
-    Computed set-wise instead of looping over days: a line belongs to the
-    run of its landing day (UTC; earlier lines to the first run); a code is
-    inserted by the run of the first day it appears in unless the starting
-    bronze has it; the final bronze is one merge of all lines in arrival
-    order, each winner stamped with the time of the run that applied it.
+def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str | None = None,
+                       last_day: str | None = None) -> DataFrame:
+    """One incremental sync per feed day, each on the previous day's bronze.
+
+    The days default to those the landed change files cover. Computed
+    set-wise instead of looping over days: a line belongs to the run of its
+    landing day (UTC; earlier lines to the first run, lines landing after
+    the last day to none); a code is inserted by the run of the first day it
+    appears in unless the starting bronze has it; the final bronze is one
+    merge of all lines in arrival order, each winner stamped with the time
+    of the run that applied it.
     """
+    if first_day is None or last_day is None:
+        covered = feed_ops.feed_days(_changes(spark, folder))
+        first_day = first_day or covered[0].isoformat()
+        last_day = last_day or covered[1].isoformat()
     start = datetime.fromisoformat(first_day).replace(tzinfo=timezone.utc)
     end = datetime.fromisoformat(last_day).replace(tzinfo=timezone.utc) + timedelta(days=1)
     start_day = int(start.timestamp()) // 86400

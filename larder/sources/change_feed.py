@@ -38,6 +38,21 @@ LINE_SCHEMA = T.StructType([
 
 ARRIVAL_ORDER = ("landed_at", "change_id")
 
+# Daily change files carry the day they cover as eight digits in their name.
+FILE_DAY_PATTERN = r"_(\d{8})_"
+
+
+def file_day(file_name: Column) -> Column:
+    """The day a change file covers, from its name; NULL when the name has none."""
+    digits = F.nullif(F.regexp_extract(file_name, FILE_DAY_PATTERN, 1), F.lit(""))
+    return F.to_date(F.try_to_timestamp(digits, F.lit("yyyyMMdd")))
+
+
+def feed_days(changes: DataFrame):
+    """First and last day covered by the landed change files (one small aggregate)."""
+    row = changes.agg(F.min(file_day(F.col("file_name"))), F.max(file_day(F.col("file_name")))).first()
+    return row[0], row[1]
+
 FEED_COLUMNS = (
     "change_id", "file_name", "line_no", "landed_at", "line", "code", "product_name", "brands", "categories",
     "ingredients_text", "nutriscore_grade", "countries_tags", "stores_tags", "nova_group", "last_modified_t",

@@ -96,3 +96,14 @@ def test_long_tables_keep_one_set_per_repeated_row(spark, odd_dir):
     assert exploration.nutriments_long(spark, odd_dir).count() == want
     want_pack = sum(1 for r in distinct for e in (r["packagings"] or []) if e is not None)
     assert exploration.packaging_dimension(spark, odd_dir).count() == want_pack
+
+
+@pytest.mark.parametrize("n", [5, 50000])
+def test_head_scan_returns_input_rows(spark, odd_dir, n):
+    from collections import Counter
+
+    rows = _dump(odd_dir)
+    source = Counter((r["code"], r["brands"], r["nutriscore_grade"], r["created_t"]) for r in rows)
+    got = Counter(tuple(r) for r in exploration.scan_parquet_head(spark, odd_dir, n=n).collect())
+    assert sum(got.values()) == min(n, len(rows))
+    assert all(source[key] >= count for key, count in got.items())

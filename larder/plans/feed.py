@@ -378,10 +378,13 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str | None =
     )
 
     stamped = docs.where(valid).withColumn("_run_time", F.timestamp_seconds((F.col("day_no") + 1) * 86400))
-    winners = merge.latest_per_key(stamped, "code", feed_ops.ARRIVAL_ORDER, keep=_SYNC_KEEP + ("_run_time",))
+    # Read by the merge's size check and by the merge itself.
+    winners = merge.latest_per_key(stamped, "code", feed_ops.ARRIVAL_ORDER,
+                                   keep=_SYNC_KEEP + ("_run_time",)).persist()
     replaced = _sync_winners(winners, start).drop("imported_at").join(
         winners.select("code", F.col("_run_time").alias("imported_at")), "code")
     write_version(merge.upsert_update(bronze, replaced, "code", SYNC_REPLACED), "bronze")
+    winners.unpersist()
 
     log = _log(spark, folder)
     base_id = log.agg(F.coalesce(F.max("sync_id"), F.lit(0))).scalar()

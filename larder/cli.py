@@ -1,6 +1,8 @@
 """Command line: run one job over a folder of input tables.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m larder <job> <folder> [--output <path>] [--show N]
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files larder.zip larder/__main__.py \
+        <job> <folder> [--output <path>] [--show N]
+    python -m larder <job> <folder>          (local mode)
 
 Without ``--output`` the first rows are printed; with it the result is
 written as Parquet to that (new) path.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from larder.session import shuffle_partitions, work_root
+from larder.session import partitions_for, work_root
 
 _PART = "_range_part"
 _ROW = "_row_in_part"
@@ -23,7 +23,7 @@ _ROW = "_row_in_part"
 def _sorted_checkpoint(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or shuffle_partitions(spark)
+    n = partitions or partitions_for(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.select(
         "*",

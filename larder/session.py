@@ -43,6 +43,13 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def partitions_for(df) -> int:
+    """A partition count that grows with the input: its scan's partition count
+    (files are split at ``spark.sql.files.maxPartitionBytes``), and never
+    fewer than the session's shuffle width. Planning only; nothing runs."""
+    return max(shuffle_partitions(df.sparkSession), df.rdd.getNumPartitions())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, used to size explicit range partitioning."""
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")

@@ -467,10 +467,14 @@ def run_delta_load(bronze: DataFrame, changes: DataFrame, packagings: DataFrame
     spark = bronze.sparkSession
     load_id = load_id or uuid.uuid4().hex
     quarantine = write_version(feed_ops.validate_change_lines(changes, with_line=True), "quarantine")
-    winners = delta_winners(feed_ops.feed_documents(changes)).checkpoint(eager=True)
-    products, children = merge_delta(delta_target(bronze), packagings if packagings is not None
-                                     else empty_packagings(spark), winners, load_id)
-    return DeltaLoad(write_version(products, "products"), write_version(children, "packagings"), quarantine)
+    # Read by the products and packagings writes; lost blocks are recomputed deterministically.
+    winners = delta_winners(feed_ops.feed_documents(changes)).persist()
+    try:
+        products, children = merge_delta(delta_target(bronze), packagings if packagings is not None
+                                         else empty_packagings(spark), winners, load_id)
+        return DeltaLoad(write_version(products, "products"), write_version(children, "packagings"), quarantine)
+    finally:
+        winners.unpersist()
 
 
 def _delta_load(spark: SparkSession, folder: str) -> DeltaLoad:

@@ -68,3 +68,37 @@ def test_search_with_user_encoder(spark):
 
     got = [(r.rank, r.code) for r in search_similar(index, requests, encoder).orderBy("rank").collect()]
     assert got == [(1, "a"), (2, "c")]
+
+
+def test_flatten_struct_names_and_collisions(spark):
+    import pytest
+
+    from larder.operators.nested import flatten_json_numbers, flatten_struct
+
+    df = spark.createDataFrame([("1", (1.5, ("x",)))], "code string, nutriments struct<`energy-kcal`: double, "
+                                                       "inner: struct<unit: string>>")
+    flat = flatten_struct(df)
+    assert flat.columns == ["code", "nutriments__energy_kcal", "nutriments__inner__unit"]
+    assert tuple(flat.first()) == ("1", 1.5, "x")
+    clash = spark.createDataFrame([((1.0, 2.0),)], "n struct<`energy-kcal`: double, energy_kcal: double>")
+    with pytest.raises(ValueError):
+        flatten_struct(clash)
+    with pytest.raises(ValueError):
+        flatten_json_numbers(F.lit("{}"), "n", ["energy-kcal", "energy_kcal"])
+
+
+def test_strict_read_fails_on_a_malformed_line(spark):
+    import pytest
+
+    from larder.sources.documents import read_change_files_strict
+
+    folder = tempfile.mkdtemp(prefix="strict-")
+    # Made-up landed file whose second line is cut short on purpose.
+    with open(os.path.join(folder, "a.json"), "w") as handle:
+        handle.write('{"code":"1"}\n{"code":\n')
+    with pytest.raises(Exception):
+        read_change_files_strict(spark, folder, "code string").collect()
+    with open(os.path.join(tempfile.mkdtemp(prefix="strict-"), "b.json"), "w") as handle:
+        handle.write('{"code":"1"}\n')
+        good = handle.name
+    assert [r.code for r in read_change_files_strict(spark, good, "code string").collect()] == ["1"]

@@ -46,14 +46,28 @@ def _fits(df: DataFrame, limit: int | None) -> bool:
     return bound > 0 and df.limit(bound + 1).count() <= bound
 
 
-def upsert_replace(target: DataFrame, winners: DataFrame, key: str, broadcast_rows: int | None = None) -> DataFrame:
+def _large(target: DataFrame) -> bool:
+    """The target spans more scan partitions than one shuffle has (planning only)."""
+    spark = target.sparkSession
+    return target.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def _broadcast_batch(target: DataFrame, batch: DataFrame, limit: int | None, prefer: bool | None) -> bool:
+    """Broadcast the batch when it is bounded and the target is worth not shuffling."""
+    wanted = _large(target) if prefer is None else prefer
+    return wanted and _fits(batch, limit)
+
+
+def upsert_replace(target: DataFrame, winners: DataFrame, key: str, broadcast_rows: int | None = None,
+                   prefer_broadcast: bool | None = None) -> DataFrame:
     """Insert or wholly replace rows by key; columns a winner lacks become NULL.
 
-    A bounded batch is broadcast, so the target is filtered in place and
-    never shuffled; a larger batch is anti-joined with a shuffle.
+    A bounded batch against a large target is broadcast, so the target is
+    filtered in place and never shuffled; otherwise the anti join shuffles.
+    ``prefer_broadcast`` overrides the size test of the target.
     """
     keys = winners.select(key)
-    if _fits(keys, broadcast_rows):
+    if _broadcast_batch(target, keys, broadcast_rows, prefer_broadcast):
         keys = F.broadcast(keys)
     kept = target.join(keys, key, "left_anti")
     return kept.unionByName(winners.select(*[c for c in winners.columns if c in target.columns]),
@@ -61,14 +75,16 @@ def upsert_replace(target: DataFrame, winners: DataFrame, key: str, broadcast_ro
 
 
 def upsert_update(target: DataFrame, winners: DataFrame, key: str, replaced: Iterable[str],
-                  broadcast_rows: int | None = None) -> DataFrame:
+                  broadcast_rows: int | None = None, prefer_broadcast: bool | None = None) -> DataFrame:
     """Update the ``replaced`` columns of existing rows, insert new keys.
 
     Updated rows keep their other columns; inserted rows have them NULL.
     With a bounded batch the winners are broadcast: a left outer join
     updates the target in place, a semi join finds the matched keys, and an
     anti join against those keys gives the inserts, so the target is read
-    twice but never shuffled. A larger batch uses one full outer join.
+    twice but never shuffled. A larger batch, or a target small enough that
+    shuffling it once is cheaper than reading it twice, uses one full outer
+    join. ``prefer_broadcast`` overrides the size test of the target.
     """
     replaced = set(replaced)
     w = winners.select(key, *[F.col(c).alias(f"_new_{c}") for c in replaced], F.lit(True).alias("_hit"))
@@ -84,7 +100,7 @@ def upsert_update(target: DataFrame, winners: DataFrame, key: str, replaced: Ite
                 out.append(F.col(c))
         return out
 
-    if not _fits(w, broadcast_rows):
+    if not _broadcast_batch(target, w, broadcast_rows, prefer_broadcast):
         return target.join(w, key, "full_outer").select(*pick(target))
     small = F.broadcast(w)
     updated = target.join(small, key, "left").select(*pick(target))
@@ -96,7 +112,7 @@ def upsert_update(target: DataFrame, winners: DataFrame, key: str, replaced: Ite
 
 
 def sync_counts(per_key: DataFrame, target: DataFrame, key: str, skip_empty: bool = True,
-                broadcast_rows: int | None = None) -> DataFrame:
+                broadcast_rows: int | None = None, prefer_broadcast: bool | None = None) -> DataFrame:
     """processed, inserted and updated of a merge, from per-key line counts.
 
     ``per_key`` has one row per key value of the selected lines (invalid
@@ -107,7 +123,7 @@ def sync_counts(per_key: DataFrame, target: DataFrame, key: str, skip_empty: boo
     batch keys, so the target is not shuffled.
     """
     batch_keys = per_key.select(key)
-    if _fits(batch_keys, broadcast_rows):
+    if _broadcast_batch(target, batch_keys, broadcast_rows, prefer_broadcast):
         existing = target.select(key).join(F.broadcast(batch_keys), key, "left_semi")
     else:
         existing = target.select(key)

@@ -93,7 +93,8 @@ def test_changed_since_cursor(spark):
 
 
 @pytest.mark.parametrize("limit", [0, 10])
-def test_upserts_agree_with_and_without_broadcast(spark, limit):
+def test_upserts_agree_with_and_without_broadcast(spark, limit, monkeypatch):
+    monkeypatch.setattr(merge, "_large", lambda target: True)
     target = spark.createDataFrame([("A", "old", "keep"), ("B", "b", "b2"), (None, "n", "n2")],
                                    "code string, name string, other string")
     winners = spark.createDataFrame([("A", "new"), ("", "empty"), ("C", "c")], "code string, name string")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -340,19 +340,17 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str | None =
     merge of all lines in arrival order, each winner stamped with the time
     of the run that applied it.
     """
-    if first_day is None or last_day is None:
-        covered = feed_ops.feed_days(_changes(spark, folder))
-        first_day = first_day or covered[0].isoformat()
-        last_day = last_day or covered[1].isoformat()
-    start = datetime.fromisoformat(first_day).replace(tzinfo=timezone.utc)
-    end = datetime.fromisoformat(last_day).replace(tzinfo=timezone.utc) + timedelta(days=1)
-    start_day = int(start.timestamp()) // 86400
-    n_days = (end - start).days
+    changes = _changes(spark, folder)
+    covered = feed_ops.file_day(F.col("file_name"))
+    # First and last run day as day numbers: given, or scalar subqueries over the file names.
+    first = F.lit(first_day).cast("date") if first_day else changes.agg(F.min(covered)).scalar()
+    last = F.lit(last_day).cast("date") if last_day else changes.agg(F.max(covered)).scalar()
+    first_no, last_no = F.unix_date(first), F.unix_date(last)
     bronze = read_table(spark, folder, "catalog_products")
-    docs = feed_ops.feed_documents(_changes(spark, folder)).where(F.col("landed_at") < F.lit(end))
+    docs = feed_ops.feed_documents(changes).where(F.col("landed_at") < F.timestamp_seconds((last_no + 1) * 86400))
     landed = F.floor(F.unix_seconds(F.col("landed_at")) / 86400).cast("int")
     # Parsed once, read by the three aggregations below.
-    docs = docs.withColumn("day_no", F.greatest(landed, F.lit(start_day))).persist()
+    docs = docs.withColumn("day_no", F.greatest(landed, first_no)).persist()
 
     valid = merge.valid_key("code", skip_empty=True)
     known = bronze.select("code").withColumn("_known", F.lit(True))
@@ -365,7 +363,7 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str | None =
         F.count(F.lit(1)).alias("records_processed"),
         F.count_if(valid).alias("valid_lines"),
     )
-    days = spark.range(start_day, start_day + n_days).select(F.col("id").cast("int").alias("day_no"))
+    days = spark.range(1).select(F.explode(F.sequence(first_no, last_no)).alias("day_no"))
     processed = F.coalesce("records_processed", F.lit(0)).cast("bigint")
     new_codes = F.coalesce("records_inserted", F.lit(0)).cast("bigint")
     report = days.join(lines, "day_no", "left").join(inserted, "day_no", "left").select(
@@ -381,7 +379,7 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str | None =
     # Read by the merge's size check and by the merge itself.
     winners = merge.latest_per_key(stamped, "code", feed_ops.ARRIVAL_ORDER,
                                    keep=_SYNC_KEEP + ("_run_time",)).persist()
-    replaced = _sync_winners(winners, start).drop("imported_at").join(
+    replaced = _sync_winners(winners, F.lit(None)).drop("imported_at").join(
         winners.select("code", F.col("_run_time").alias("imported_at")), "code")
     write_version(merge.upsert_update(bronze, replaced, "code", SYNC_REPLACED), "bronze")
     winners.unpersist()
@@ -389,7 +387,7 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str | None =
     log = _log(spark, folder)
     base_id = log.agg(F.coalesce(F.max("sync_id"), F.lit(0))).scalar()
     runs = report.select(
-        (base_id + F.col("day_no") - F.lit(start_day) + 1).cast("bigint").alias("sync_id"),
+        (base_id + F.col("day_no") - first_no + 1).cast("bigint").alias("sync_id"),
         "last_sync", "records_processed", "records_inserted", "records_updated",
         F.lit("success").alias("status"), F.lit(None).cast("string").alias("error_message"),
         F.lit("incremental").alias("sync_type"),

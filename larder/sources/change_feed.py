@@ -48,18 +48,6 @@ def file_day(file_name: Column) -> Column:
     return F.to_date(F.try_to_timestamp(digits, F.lit("yyyyMMdd")))
 
 
-def feed_days(changes: DataFrame):
-    """First and last day covered by the landed change files (one small aggregate)."""
-    row = changes.agg(F.min(file_day(F.col("file_name"))), F.max(file_day(F.col("file_name")))).first()
-    return row[0], row[1]
-
-FEED_COLUMNS = (
-    "change_id", "file_name", "line_no", "landed_at", "line", "code", "product_name", "brands", "categories",
-    "ingredients_text", "nutriscore_grade", "countries_tags", "stores_tags", "nova_group", "last_modified_t",
-    "packagings",
-)
-
-
 def parse_changes(changes: DataFrame) -> DataFrame:
     """Every change row with its parsed document ``doc`` and ``is_object``."""
     doc = parse_object(F.col("line"), LINE_SCHEMA)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import merge
@@ -73,23 +73,30 @@ FROM ({_winners_sql(10000)})
 """
 
 
-def pages_clock(pages: DataFrame) -> datetime:
-    """The run time of an extract: when its last page was fetched."""
-    value = pages.agg(F.max("fetched_at")).first()[0]
-    return value or datetime(1970, 1, 1, tzinfo=timezone.utc)
+def pages_clock(pages: DataFrame) -> Column:
+    """The run time of an extract: when its last page was fetched.
+
+    A scalar subquery, evaluated inside the job that uses it.
+    """
+    return pages.agg(F.max("fetched_at")).scalar()
+
+
+def _clock(now: datetime | Column) -> Column:
+    return (now if isinstance(now, Column) else F.lit(now)).cast("timestamp")
 
 
 def _page_docs(pages: DataFrame, limit: int) -> DataFrame:
     return api_pages.page_documents(api_pages.scan_api_pages(pages, limit)).where(F.col("code").isNotNull())
 
 
-def page_winners(pages: DataFrame, limit: int, now: datetime, docs: DataFrame | None = None) -> DataFrame:
+def page_winners(pages: DataFrame, limit: int, now: datetime | Column,
+                 docs: DataFrame | None = None) -> DataFrame:
     """Kept products with a code, last per code in (run, page, position) order."""
     docs = docs if docs is not None else _page_docs(pages, limit)
     winners = merge.latest_per_key(docs, "code", api_pages.PRODUCT_ORDER)
     return winners.select(
         "code", "product_name", "brands", "ingredients_text", "countries_tags", "stores_tags",
-        F.col("product").alias("data"), F.lit(now).cast("timestamp").alias("imported_at"),
+        F.col("product").alias("data"), _clock(now).alias("imported_at"),
     )
 
 
@@ -104,7 +111,7 @@ class ExtractResult:
     saved: int
 
 
-def run_extract(bronze: DataFrame, pages: DataFrame, now: datetime, limit: int = 1000) -> ExtractResult:
+def run_extract(bronze: DataFrame, pages: DataFrame, now: datetime | Column, limit: int = 1000) -> ExtractResult:
     """Upsert each run's first ``limit`` products into bronze (new version)."""
     docs = _page_docs(pages, limit).persist()
     try:
@@ -126,7 +133,7 @@ class EmptyRefreshError(RuntimeError):
     """A full refresh found no product; the current table is kept."""
 
 
-def run_full_refresh(pages: DataFrame, log: DataFrame, now: datetime, limit: int = 10000,
+def run_full_refresh(pages: DataFrame, log: DataFrame, now: datetime | Column, limit: int = 10000,
                      log_path: str | None = None, allow_empty: bool = False) -> tuple[str, str]:
     """Replace bronze with the kept products; write first, then switch.
 
@@ -143,8 +150,9 @@ def run_full_refresh(pages: DataFrame, log: DataFrame, now: datetime, limit: int
     docs.unpersist()
     log_path = log_path or new_location(spark, "sync_log")
     rid = int(log.agg(F.coalesce(F.max("sync_id"), F.lit(0))).first()[0]) + 1
-    row = spark.createDataFrame([(rid, now, saved, saved, None, "success", None, "full_refresh")],
-                                log_ops.LOG_SCHEMA)
+    counts = spark.range(1).select(F.lit(saved).alias("records_processed"), F.lit(saved).alias("records_inserted"),
+                                   F.lit(None).cast("bigint").alias("records_updated"))
+    row = log_ops.success_row(counts, F.lit(rid), _clock(now), "full_refresh")
     log_ops.append_runs(row, log_path)
     publish_path(spark, "bronze", path)
     return path, log_path

@@ -67,7 +67,7 @@ def _merge_batch(spark: SparkSession, layout: StreamLayout, initial: DataFrame):
             feed_ops.validate_change_lines(batch, with_line=True).write.mode("overwrite").parquet(
                 layout.quarantine(batch_id))
             counts = merge.sync_counts(per_key, products, "code", skip_empty=False)
-            row = log_ops.success_row(counts, F.lit(batch_id), _batch_time(batch), "incremental")
+            row = log_ops.success_row(counts, F.lit(batch_id), batch.agg(F.max("landed_at")).scalar(), "incremental")
             row.write.mode("overwrite").parquet(layout.log(batch_id))
         finally:
             if per_key is not None:
@@ -80,10 +80,6 @@ _KEEP = ("landed_at", "change_id", "line", "product_name", "brands", "categories
          "nutriscore_grade", "countries_tags", "stores_tags", "nova_group", "last_modified_t", "packagings")
 
 
-def _batch_time(batch: DataFrame):
-    return batch.agg(F.max("landed_at")).first()[0]
-
-
 def stream_change_merge(spark: SparkSession, source: str, initial: DataFrame, schema,
                         layout: StreamLayout | None = None, max_files_per_trigger: int | None = None,
                         base_path: str | None = None) -> StreamLayout:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.session import work_root
+from larder.llm.storage import stored
 
 
 def _smallest(pairs: DataFrame, node: str, other: str) -> DataFrame:
@@ -32,15 +32,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Columns (node, component) for every linked node but the smallest of each component.
 
     ``links`` has two bigint columns; ``component`` is the smallest node that can be reached. Each round shortens all
-    paths at once, so the rounds grow with the logarithm of the longest path. Every round is checkpointed. Groups are
+    paths at once, so the rounds grow with the logarithm of the longest path. Every round is stored. Groups are
     only ever reduced to a minimum, so a node with very many links is no burden to a single task.
     """
-    work_root(links.sparkSession)
     a, b = links.columns
     pairs = links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    pairs, before = pairs.distinct().checkpoint(), None
+    pairs, before = stored(pairs.distinct(), "links"), None
     while True:
         state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
         if state == before:
             return pairs.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        pairs, before = _rewired(pairs).checkpoint(), state
+        pairs, before = stored(_rewired(pairs), "links"), state

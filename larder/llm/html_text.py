@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.session import new_location
+from larder.llm.storage import stored
 from larder.sources.files import read_table
 
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -164,14 +164,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     empty page has an empty text. Blocks are joined by one space in page order, and white space in a block becomes one
     space. If a page marks an article, its text is the article's.
     """
-    spark = pages.sparkSession
     parsed = pages.select("page_id", "url", "html").mapInArrow(
         _parse, "page_id bigint, url string, blocks array<struct<path string, article boolean, text string>>, "
                 "nodes array<struct<path string, content bigint, style bigint>>")
-    path = new_location(spark, "parsed-pages")
-    parsed.withColumn("host", host_of(F.col("url"))).write.parquet(path)
-    parsed = spark.read.parquet(path)
-    templates = site_templates(parsed).checkpoint()
+    parsed = stored(parsed.withColumn("host", host_of(F.col("url"))), "parsed-pages")
+    templates = stored(site_templates(parsed), "site-templates")
     size = templates.agg(F.sum(F.length(F.concat_ws("", "template")) + F.length("host"))).first()[0] or 0
     sites = F.broadcast(templates) if size <= BROADCAST_BYTES else templates
     in_template = lambda block: F.exists(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.storage import stored
 from larder.llm.text_columns import word_count
 from larder.operators.ordering import with_positions, with_running_total
 from larder.sources.files import read_table
@@ -47,14 +48,14 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_p
     over and over. The shuffled order depends on doc_id alone, so reruns agree. Documents without words are never
     taken.
     """
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     ranked = with_positions(totals, [F.asc_nulls_last("source")], "rank")
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.pmod(F.col("rank") - 1, F.lit(len(weights))) + 1).cast("int"))
-    sources = share_out(ranked.withColumn("weight", weight).checkpoint(), most_passes)
+    sources = share_out(stored(ranked.withColumn("weight", weight), "sources"), most_passes)
     joined = sized.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-    queued = joined.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "rank", "size", "source_size", "target").checkpoint()
+    queued = stored(joined.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "rank", "size", "source_size", "target"), "queue")
     turns = (
         queued.filter("size > 0 AND target > 0")
         .withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(most_passes))))

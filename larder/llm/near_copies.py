@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
+from larder.llm.storage import stored
 from larder.llm.words import mix, seeds, shingle_hashes, split_words, text_slices
-from larder.session import work_root
 from larder.sources.files import read_table
 
 SHINGLE_WORDS = 5
@@ -190,10 +190,9 @@ def group_near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     marks that document. A null, empty or blank text has no shingles and is linked with nothing. A text of one to four
     words is one shingle. A row without doc_id is linked with nothing and kept. An empty table gives an empty result.
     """
-    work_root(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sketches = texts.mapInArrow(
-        _sketches, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, registers binary").checkpoint()
+    sketches = stored(texts.mapInArrow(
+        _sketches, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, registers binary"), "sketches")
     same = ["n_shingles", "print_a", "print_b"]
     filled = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = filled.groupBy(same).agg(F.min("doc_id").alias("class_id"))

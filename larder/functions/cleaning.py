@@ -7,6 +7,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Timestamps count microseconds in 64 bits.
+MOST_SECONDS = (2**63 - 1) // 1_000_000
+
 # Placeholders that mean "missing" in the nested export, per column.
 EXPORT_SENTINELS: dict[str, tuple[str, ...]] = {
     "brands": ("",),
@@ -38,9 +41,9 @@ def null_sentinels(df: DataFrame, rules: Mapping[str, Iterable[str]] = EXPORT_SE
 
 
 def epoch_seconds(col: Column | str) -> Column:
-    """Epoch seconds to a timestamp (an instant, independent of session zone)."""
+    """Epoch seconds to a timestamp (an instant, independent of session zone); NULL beyond what a timestamp holds."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_seconds(c)
+    return F.timestamp_seconds(F.when(c.between(-MOST_SECONDS, MOST_SECONDS), c))
 
 
 def epoch_to_timestamp(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:

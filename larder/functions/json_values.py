@@ -11,7 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
+# Plain JSON: no single quotes, no NaN or Infinity.
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A decimal number: optional sign, digits with an optional point, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -22,19 +23,37 @@ def raw_struct(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
+def parse_only(text: Column, kind: str) -> Column:
+    """A list with the one JSON object that the text is, in the given type; else an empty or NULL list.
+
+    The text is read as the only element of a list, so text after the object
+    or a second object is noticed.
+    """
+    closed = F.when(F.btrim(text, F.lit(" \t\r\n")).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
+    items = F.from_json(closed, f"array<{kind}>", STRICT)
+    return F.filter(F.slice(items, 1, F.when(F.size(items) == 1, 1).otherwise(0)), lambda item: item.isNotNull())
+
+
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text into ``schema`` plus a ``_corrupt_record`` marker field.
+    """Parse a JSON object into ``schema``; NULL when the text is not exactly one object.
 
-    The marker holds the input when it is not a JSON object (truncated text,
-    arrays, scalars), which :func:`is_object` tests.
+    Every field is read as raw text first and lists are parsed on their own,
+    so a field of another type nulls only itself.
     """
-    with_marker = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(text, with_marker, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    names = ", ".join(f"`{field.name}`: string" for field in schema.fields)
+
+    def typed(item: Column) -> Column:
+        return F.struct(*[
+            (item[f.name] if isinstance(f.dataType, T.StringType)
+             else F.from_json(item[f.name], f.dataType, STRICT)).alias(f.name)
+            for f in schema.fields])
+
+    return F.get(F.transform(parse_only(text, f"struct<{names}>"), typed), 0)
 
 
 def is_object(parsed: Column) -> Column:
     """True when :func:`parse_object` read a JSON object."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    return parsed.isNotNull()
 
 
 def strip_ws(text: Column) -> Column:

@@ -300,7 +300,7 @@ def run_incremental_sync(bronze: DataFrame, docs: DataFrame, log: DataFrame, now
     except Exception as exc:
         failed_id = rid if isinstance(rid, int) else int(log.agg(F.coalesce(F.max("sync_id"), F.lit(0))).first()[0]) + 1
         failed_at = now if isinstance(now, datetime) else spark.range(1).select(_clock(now)).first()[0]
-        log_ops.append_runs(log_ops.failure_row(spark, failed_id, failed_at, str(exc)[:1000], "incremental"), log_path)
+        log_ops.append_runs(log_ops.failure_row(spark, failed_id, failed_at, str(exc), "incremental"), log_path)
         raise
     finally:
         if per_key is not None:
@@ -328,12 +328,11 @@ def sync_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- daily replay
 
 
-def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str | None = None,
-                       last_day: str | None = None) -> DataFrame:
+def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str = "2026-01-01",
+                       last_day: str = "2026-06-30") -> DataFrame:
     """One incremental sync per feed day, each on the previous day's bronze.
 
-    The days default to those the landed change files cover. Computed
-    set-wise instead of looping over days: a line belongs to the run of its
+    Computed set-wise instead of looping over days: a line belongs to the run of its
     landing day (UTC; earlier lines to the first run, lines landing after
     the last day to none); a code is inserted by the run of the first day it
     appears in unless the starting bronze has it; the final bronze is one
@@ -341,10 +340,7 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str | None =
     of the run that applied it.
     """
     changes = _changes(spark, folder)
-    covered = feed_ops.file_day(F.col("file_name"))
-    # First and last run day as day numbers: given, or scalar subqueries over the file names.
-    first = F.lit(first_day).cast("date") if first_day else changes.agg(F.min(covered)).scalar()
-    last = F.lit(last_day).cast("date") if last_day else changes.agg(F.max(covered)).scalar()
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     first_no, last_no = F.unix_date(first), F.unix_date(last)
     bronze = read_table(spark, folder, "catalog_products")
     docs = feed_ops.feed_documents(changes).where(F.col("landed_at") < F.timestamp_seconds((last_no + 1) * 86400))

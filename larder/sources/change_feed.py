@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.json_values import integer_or_null, is_object, parse_object
+from larder.functions.json_values import integer_or_null, is_object, parse_object, parse_only
 from larder.functions.tags import has_exact_tag
 
 PACKAGING = T.StructType([
@@ -109,8 +109,9 @@ def changed_since(feed: DataFrame, cursor: Column | None = None, batch_size: int
     """
     rows = feed
     if cursor is not None:
-        modified = F.timestamp_seconds(F.col("last_modified_t"))
-        rows = rows.where(cursor.isNull() | (modified >= cursor))
+        # Compared as numbers: an absurdly large epoch has no timestamp.
+        since = F.ceil(F.unix_micros(cursor) / 1_000_000)
+        rows = rows.where(cursor.isNull() | (F.col("last_modified_t") >= since))
     if batch_size is not None:
         rows = rows.orderBy(F.col("last_modified_t").desc(), F.col("change_id").desc()).limit(batch_size)
     return rows
@@ -142,8 +143,8 @@ def infer_feed_schema(changes: DataFrame) -> DataFrame:
     kinds apart); both maps list keys in document order, so they are zipped
     by position. Aggregation is by field name, partially map-side.
     """
-    raw = F.from_json("line", "map<string,string>")
-    typed = F.from_json("line", "map<string,variant>")
+    raw = F.get(parse_only(F.col("line"), "map<string,string>"), 0)
+    typed = F.get(parse_only(F.col("line"), "map<string,variant>"), 0)
     entries = changes.select(raw.alias("raw"), typed.alias("typed")).where(F.col("raw").isNotNull()).select(
         F.inline(F.arrays_zip(F.map_keys("typed").alias("field"), F.map_values("typed").alias("value"),
                               F.map_values("raw").alias("text"))))

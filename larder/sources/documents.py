@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.json_values import has_key, integer_or_null, parse_object
+from larder.functions.json_values import has_key, integer_or_null, is_object, parse_object
 from larder.functions.tags import has_exact_tag
 
 BRONZE_COLUMNS = (
@@ -48,7 +48,7 @@ def to_bronze(docs: DataFrame, text: str = "document", imported_at: Column | Non
     doc = F.col("_doc")
     empty = F.array().cast("array<string>")
     rows = docs.select(F.col(text).alias("data"), parsed.alias("_doc")).where(
-        doc.isNotNull() & doc["_corrupt_record"].isNull())
+        is_object(doc))
     cols = {f: doc[f] for f in _TEXT_FIELDS}
     cols.update({f: integer_or_null(doc[f]) for f in _COUNT_FIELDS})
     cols.update({f: F.when(has_key(F.col("data"), f), doc[f]).otherwise(empty) for f in _TAG_FIELDS})

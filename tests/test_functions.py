@@ -3,7 +3,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from larder.functions.cleaning import strip_tag_prefix
+from larder.functions.cleaning import epoch_seconds, strip_tag_prefix
+from larder.sources.change_feed import LINE_SCHEMA, changed_since
 from larder.functions.json_values import decimal_or_null, parse_object, raw_struct, is_object
 from larder.functions.numbers import round_half_away
 from larder.functions.tags import has_exact_tag, mentions_country
@@ -39,6 +40,27 @@ def test_invalid_lines_are_marked(spark):
     assert [r[0] for r in df.select(is_object(parsed)).collect()] == [True, False, False, False, True]
 
 
+def test_only_plain_single_objects_are_accepted(spark):
+    # Made-up lines, each broken in its own way but the last three.
+    lines = ["{'code':'1'}", '{"code":NaN}', '{"code":"1"} x', '{"code":"1"}{"code":"2"}', '{"code":"1"},{"code":"2"}',
+             '{"code":"1"}]', "null", "", None, '{"code":"1"} ', '{"code":"1","countries_tags":"en:canada"}',
+             '{"code":"1","packagings":["box"]}']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    parsed = parse_object(F.col("line"), LINE_SCHEMA)
+    got = df.select(is_object(parsed), parsed["code"], parsed["countries_tags"]).collect()
+    assert [r[0] for r in got] == [False] * 9 + [True] * 3
+    assert [tuple(r)[1:] for r in got[-3:]] == [("1", None)] * 3
+
+
+def test_a_huge_epoch_spoils_only_its_own_line(spark):
+    rows = [(1, 9223372036854775807), (2, 0), (3, 1_767_225_600), (4, None)]
+    df = spark.createDataFrame(rows, "change_id bigint, last_modified_t bigint")
+    cursor = F.lit("2026-01-01 00:00:00").cast("timestamp")
+    assert sorted(r.change_id for r in changed_since(df, cursor).collect()) == [1, 3]
+    assert [r[0] is None for r in df.select(epoch_seconds("last_modified_t")).orderBy("change_id").collect()] == [
+        True, False, False, True]
+
+
 def test_round_half_away(spark):
     df = spark.createDataFrame([(x,) for x in [1.005, 2.675, -1.5, 0.125, None, 12.345]], "x double")
     got = [r[0] for r in df.select(round_half_away("x", 2)).collect()]

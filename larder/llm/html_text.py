@@ -34,10 +34,12 @@ CLOSES_P = set("address article aside blockquote details div dl fieldset figure
 CLOSES_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                "th": {"td", "th"}, "option": {"option"}}
 HOLDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}, "option": {"select"}}
-#: A node is judged once it occurs so often on a host, and removed below this importance.
+#: A node is judged once it holds text so often on a host (a repeat within a page counts once), and removed below this importance.
 LEAST_COUNT = 20
 LEAST_IMPORTANCE = 0.3
 CONTENT_WEIGHT = 0.9
+#: Elements nested deeper than this belong to the node above them.
+DEEPEST = 50
 BROADCAST_BYTES = 4 << 20
 
 
@@ -60,7 +62,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.stack: list[list] = [["", "", False, False, 0, []]]  # tag, path, clutter, in the article, first block, children
         self.blocks: list[tuple[str, bool, str]] = []
-        self.nodes: list[tuple[str, int, int]] = []
+        self.nodes: set[tuple[str, int, int]] = set()
         self.pieces: list[str] = []
         self.feed(html)
         self.close()
@@ -79,9 +81,9 @@ class Page(HTMLParser):
         if self.stack[-1][0] not in INLINE:
             self._end_block()
         tag, path, clutter, article, first, children = self.stack.pop()
-        if not (clutter or article or tag in INLINE):
+        if not (clutter or article or tag in INLINE) and first < len(self.blocks) and len(self.stack) <= DEEPEST:
             content = " ".join(text for _, _, text in self.blocks[first:])
-            self.nodes.append((path, _print(content), _print(" ".join(children))))
+            self.nodes.add((path, _print(content), _print(" ".join(children))))
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         for at in range(len(self.stack) - 1, 0, -1):
@@ -110,7 +112,7 @@ class Page(HTMLParser):
         article = above[3] or tag in ("article", "main")
         clutter = clutter or above[2] or tag == "header" and not article
         above[5].append(label)
-        self.stack.append([tag, f"{above[1]}/{label}" if tag not in INLINE else above[1], clutter, article, len(self.blocks), []])
+        self.stack.append([tag, above[1] if tag in INLINE or len(self.stack) > DEEPEST else f"{above[1]}/{label}", clutter, article, len(self.blocks), []])
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in EMPTY:

@@ -283,7 +283,10 @@ def run_incremental_sync(bronze: DataFrame, docs: DataFrame, log: DataFrame, now
     ``run_id`` may be scalar columns, evaluated inside the jobs.
     """
     spark = bronze.sparkSession
-    log_path = log_path or new_location(spark, "sync_log")
+    if log_path is None:
+        # A new version of the log: its history, then this run.
+        log_path = new_location(spark, "sync_log")
+        log_ops.append_runs(log, log_path)
     if cursor is None:
         cursor = log_ops.last_success(log)
     rid = run_id if run_id is not None else log_ops.next_run_id(log)
@@ -309,8 +312,10 @@ def run_incremental_sync(bronze: DataFrame, docs: DataFrame, log: DataFrame, now
 
 
 def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the feed changes since the last successful sync into bronze."""
+    """Merge the feed changes since the last successful sync into bronze; set aside lines that are not objects."""
     changes = _changes(spark, folder)
+    unreadable = feed_ops.validate_change_lines(changes, with_line=True).where("reason = 'invalid_json'")
+    write_version(unreadable, "quarantine")
     result = run_incremental_sync(read_table(spark, folder, "catalog_products"), feed_ops.feed_documents(changes),
                                   _log(spark, folder), feed_clock(changes))
     return result.bronze.select(*INCREMENTAL_COLUMNS)

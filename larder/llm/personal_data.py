@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.recurrent import fit, sigmoid
-from larder.llm.samples import score_documents
+from larder.llm.samples import score_documents, smallest_hashes
 from larder.sources.files import read_table
 
 Span = tuple[str, int, int]
@@ -159,7 +159,7 @@ class SpanClassifier:
 
 def _sample(documents: DataFrame, size: int) -> list[str]:
     rows = documents.filter(F.col("text").rlike("[0-9@]")).select("doc_id", "text")
-    return [row.text for row in rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).toLocalIterator()]
+    return [row.text for row in smallest_hashes(rows, size).toLocalIterator()]
 
 
 def find_personal_data(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:

@@ -16,10 +16,21 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def smallest_hashes(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows with the smallest hashes of doc_id, or all if there are fewer.
+
+    The number of rows tells which hashes can be among them, so every task hands on only its part of the sample.
+    """
+    places, hashed = 1 << 40, F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    share = (1.2 * size + 100) / max(rows.count(), 1)
+    near = rows.filter(hashed < int(share * places)) if share < 1 else rows
+    return near.orderBy(hashed, "doc_id").limit(size)
+
+
 def labelled_sample(documents: DataFrame, label: str, size: int) -> tuple[pa.Array, list]:
     """Texts and labels of at most ``size`` rows whose label is not null: those with the smallest hashes of doc_id."""
     rows = documents.filter(F.col(label).isNotNull()).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), label)
-    table = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).toArrow().combine_chunks()
+    table = smallest_hashes(rows, size).toArrow().combine_chunks()
     texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     return texts.cast(pa.large_string()), table[label].to_pylist()
 

@@ -1,7 +1,7 @@
 """Command line: run one job over a folder of input tables.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files larder.zip larder/__main__.py \
-        <job> <folder> [--output <path>] [--show N]
+        <job> <folder> [--output <path>] [--show N] [--state <folder>]
     python -m larder <job> <folder>          (local mode)
 
 Without ``--output`` the first rows are printed; with it the result is
@@ -11,6 +11,7 @@ written as Parquet to that (new) path.
 from __future__ import annotations
 
 import argparse
+from inspect import signature
 
 from pyspark.sql import SparkSession
 
@@ -42,9 +43,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding the input Parquet tables")
     parser.add_argument("--output", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--state", help="folder in which the job goes on from its last run, and leaves its results for the next")
     args = parser.parse_args(argv)
+    job = available[args.job]
+    if args.state and "state" not in signature(job).parameters:
+        parser.error(f"{args.job} carries nothing from run to run, so it takes no --state")
     spark = SparkSession.builder.appName(f"larder-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.folder)
+    result = job(spark, args.folder, **({"state": args.state} if args.state else {}))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -51,14 +51,15 @@ def hashed_counts(text: Column) -> Column:
     return F.aggregate(_token_pairs(text), F.array_repeat(F.lit(0), DIMENSIONS), _add_token)
 
 
-def _normalise(acc: Column) -> Column:
+def unit_vector(counts: Column) -> Column:
+    """Bucket sums divided by their Euclidean norm, as array<double>; all zeros stay zeros."""
     # The norm is computed once per row (array_repeat evaluates it once),
     # not once per element as a reference inside the lambda would be.
-    norm = F.sqrt(F.aggregate(acc, F.lit(0).cast("bigint"), lambda a, x: a + x * x).cast("double"))
-    return F.zip_with(acc, F.array_repeat(norm, DIMENSIONS),
+    norm = F.sqrt(F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, x: a + x * x).cast("double"))
+    return F.zip_with(counts, F.array_repeat(norm, DIMENSIONS),
                       lambda x, n: F.when(n > 0, x.cast("double") / n).otherwise(F.lit(0.0)))
 
 
 def hashed_embedding(text: Column) -> Column:
     """Unit-length array<double> of 64 values; the zero vector when no token."""
-    return F.aggregate(_token_pairs(text), F.array_repeat(F.lit(0), DIMENSIONS), _add_token, _normalise)
+    return F.aggregate(_token_pairs(text), F.array_repeat(F.lit(0), DIMENSIONS), _add_token, unit_vector)

@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 WINNER = "_winner"
 LINES = "_lines"
 
-# Largest batch (rows of winners) shipped whole to every task; beyond it the
-# merge shuffles both sides on the key instead.
-MAX_BROADCAST_ROWS = 200000
-
 
 def latest_per_key(batch: DataFrame, key: str, order: Sequence[str], keep: Iterable[str] | None = None,
                    count_lines: bool = False) -> DataFrame:
@@ -41,93 +37,56 @@ def valid_key(key: str, skip_empty: bool) -> Column:
     return c.isNotNull() & (c != F.lit("")) if skip_empty else c.isNotNull()
 
 
-def _fits(df: DataFrame, limit: int | None) -> bool:
-    bound = MAX_BROADCAST_ROWS if limit is None else limit
-    return bound > 0 and df.limit(bound + 1).count() <= bound
-
-
-def _large(target: DataFrame) -> bool:
-    """The target spans more scan partitions than one shuffle has (planning only)."""
-    spark = target.sparkSession
-    return target.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def _broadcast_batch(target: DataFrame, batch: DataFrame, limit: int | None, prefer: bool | None) -> bool:
-    """Broadcast the batch when it is bounded and the target is worth not shuffling."""
-    wanted = _large(target) if prefer is None else prefer
-    return wanted and _fits(batch, limit)
-
-
-def upsert_replace(target: DataFrame, winners: DataFrame, key: str, broadcast_rows: int | None = None,
-                   prefer_broadcast: bool | None = None) -> DataFrame:
+def upsert_replace(target: DataFrame, winners: DataFrame, key: str) -> DataFrame:
     """Insert or wholly replace rows by key; columns a winner lacks become NULL.
 
-    A bounded batch against a large target is broadcast, so the target is
-    filtered in place and never shuffled; otherwise the anti join shuffles.
-    ``prefer_broadcast`` overrides the size test of the target.
+    The batch's keys are the side that Spark may broadcast, so a small batch
+    filters the target in place without shuffling it.
     """
-    keys = winners.select(key)
-    if _broadcast_batch(target, keys, broadcast_rows, prefer_broadcast):
-        keys = F.broadcast(keys)
-    kept = target.join(keys, key, "left_anti")
+    kept = target.join(winners.select(key), key, "left_anti")
     return kept.unionByName(winners.select(*[c for c in winners.columns if c in target.columns]),
                             allowMissingColumns=True).select(*target.columns)
 
 
-def upsert_update(target: DataFrame, winners: DataFrame, key: str, replaced: Iterable[str],
-                  broadcast_rows: int | None = None, prefer_broadcast: bool | None = None) -> DataFrame:
+def upsert_update(target: DataFrame, winners: DataFrame, key: str, replaced: Iterable[str]) -> DataFrame:
     """Update the ``replaced`` columns of existing rows, insert new keys.
 
     Updated rows keep their other columns; inserted rows have them NULL.
-    With a bounded batch the winners are broadcast: a left outer join
-    updates the target in place, a semi join finds the matched keys, and an
-    anti join against those keys gives the inserts, so the target is read
-    twice but never shuffled. A larger batch, or a target small enough that
-    shuffling it once is cheaper than reading it twice, uses one full outer
-    join. ``prefer_broadcast`` overrides the size test of the target.
+    Updates are a left join from the target and inserts an anti join of the
+    batch with the matched keys, since Spark cannot broadcast a side of a
+    full outer join. A small batch thus leaves the target unshuffled.
     """
-    replaced = set(replaced)
-    w = winners.select(key, *[F.col(c).alias(f"_new_{c}") for c in replaced], F.lit(True).alias("_hit"))
-
-    def pick(joined_cols: DataFrame) -> list:
-        out = []
-        for c in target.columns:
-            if c == key:
-                out.append(F.col(key))
-            elif c in replaced:
-                out.append(F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
-            else:
-                out.append(F.col(c))
-        return out
-
-    if not _broadcast_batch(target, w, broadcast_rows, prefer_broadcast):
-        return target.join(w, key, "full_outer").select(*pick(target))
-    small = F.broadcast(w)
-    updated = target.join(small, key, "left").select(*pick(target))
-    matched = target.select(key).join(F.broadcast(w.select(key)), key, "left_semi")
-    inserted = w.join(F.broadcast(matched), key, "left_anti")
-    missing = [F.lit(None).cast(t).alias(c) for c, t in target.dtypes if c != key and c not in replaced]
-    inserted_rows = inserted.select(key, *[F.col(f"_new_{c}").alias(c) for c in replaced], *missing)
-    return updated.unionByName(inserted_rows).select(*target.columns)
-
-
-def sync_counts(per_key: DataFrame, target: DataFrame, key: str, skip_empty: bool = True,
-                broadcast_rows: int | None = None, prefer_broadcast: bool | None = None) -> DataFrame:
+    replaced = [c for c in target.columns if c in set(replaced)]
+    new = winners.select(key, *[F.col(c).alias(f"_new_{c}") for c in replaced], F.lit(True).alias("_hit"))
+    updated = target.join(new, key, "left").select(*[
+        F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in replaced else F.col(c)
+        for c in target.columns])
+    matched = target.select(key).join(winners.select(key), key, "left_semi")
+    inserted = winners.select(key, *replaced).join(matched, key, "left_anti")
+    return updated.unionByName(inserted, allowMissingColumns=True).select(*target.columns)
+
+
+def newer_than_stored(winners: DataFrame, target: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Winners that arrived no earlier than the row the target holds for their key.
+
+    Both sides have the ``order`` columns. Target rows without them (from
+    before the first load) are older than every winner.
+    """
+    stored = target.select(key, F.struct(*order).alias("_stored")).where(F.col(order[0]).isNotNull())
+    late = winners.select(key, F.struct(*order).alias("_new")).join(stored, key).where("_new < _stored")
+    return winners.join(late.select(key), key, "left_anti")
+
+
+def sync_counts(per_key: DataFrame, target: DataFrame, key: str, skip_empty: bool = True) -> DataFrame:
     """processed, inserted and updated of a merge, from per-key line counts.
 
     ``per_key`` has one row per key value of the selected lines (invalid
     keys included) with ``_lines``. processed counts every line; inserted
     counts valid keys absent from ``target``; updated is the valid lines
-    minus inserted, so repeats and unchanged rows count as updates. With a
-    bounded batch the target's keys are semi-joined against the broadcast
-    batch keys, so the target is not shuffled.
+    minus inserted, so repeats and unchanged rows count as updates. Only the
+    target's keys that the batch has are looked at further.
     """
-    batch_keys = per_key.select(key)
-    if _broadcast_batch(target, batch_keys, broadcast_rows, prefer_broadcast):
-        existing = target.select(key).join(F.broadcast(batch_keys), key, "left_semi")
-    else:
-        existing = target.select(key)
-    known = existing.distinct().withColumn("_known", F.lit(True))
+    known = target.select(key).join(per_key.select(key), key, "left_semi").distinct().withColumn("_known", F.lit(True))
     marked = per_key.select(key, LINES).join(known, key, "left")
     ok = valid_key(key, skip_empty)
     stats = marked.agg(

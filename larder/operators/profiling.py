@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.operators.dimensions import FINGERPRINT, with_fingerprint
 from larder.operators.ordering import with_running_total
+from larder.session import partitions_for
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -60,8 +62,8 @@ def verify_primary_key(df: DataFrame, key: str = "code") -> DataFrame:
 
 
 def duplicate_row_count(df: DataFrame) -> DataFrame:
-    """Rows identical in every column to another row; all copies count."""
-    groups = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows identical in every column to another row; all copies count. Only fingerprints of rows are shuffled."""
+    groups = with_fingerprint(df).groupBy(FINGERPRINT).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))
                       .cast("bigint").alias("duplicate_rows"))
 
@@ -124,7 +126,7 @@ QUARTILES = (("q25", 1, 4), ("q50", 1, 2), ("q75", 3, 4))
 def exact_quartiles(df: DataFrame, cols: list[str]) -> DataFrame:
     """Per column, for p in 1/4, 1/2, 3/4: the smallest v with at least p of values <= v."""
     counts = _long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w"))
-    ranked = with_running_total(counts, "column_name", "value", "w", "cum")
+    ranked = with_running_total(counts, "column_name", "value", "w", "cum", partitions_for(df))
     totals = counts.groupBy("column_name").agg(F.sum("w").alias("total"))
     joined = ranked.join(F.broadcast(totals), "column_name")
     return joined.groupBy("column_name").agg(*[

@@ -82,18 +82,38 @@ def _bad_nova(c: Column) -> Column:
 
 
 def quality_report(bronze: DataFrame, country: str = "canada") -> DataFrame:
-    """Failures and pass or fail status of each declared check (eleven rows)."""
+    """Failures and pass or fail status of each declared check (eleven rows), for silver tables as bronze would give them."""
+    keys = _key_stats(bronze, country).withColumn(
+        "n_nutriments", F.when(F.col("code").isNotNull(), F.col("n_raw")).otherwise(0))
+    return _report(keys, _silver_values(bronze, country))
+
+
+def stored_quality_report(raw: DataFrame, products: DataFrame, nutriments: DataFrame) -> DataFrame:
+    """The same eleven checks on stored tables: bronze, silver products and silver nutriments, each as it was written."""
+    counts = ("n_raw", "n_silver", "n_nutriments")
+    rows = None
+    for name, table in zip(counts, (raw, products, nutriments)):
+        part = table.select("code", *[F.lit(int(c == name)).alias(c) for c in counts])
+        rows = part if rows is None else rows.unionByName(part)
+    return _report(rows.groupBy("code").agg(*[F.sum(c).alias(c) for c in counts]), products)
+
+
+def _report(keys: DataFrame, silver: DataFrame) -> DataFrame:
+    """Run the checks on per-code row counts of the three tables and on the silver products."""
     code = F.col("code")
-    keys = _key_stats(bronze, country).agg(
-        F.coalesce(F.sum(F.when(code.isNull(), F.col("n_raw"))), F.lit(0)).alias("raw_code_not_null"),
+
+    def without_code(rows: str) -> Column:
+        return F.coalesce(F.sum(F.when(code.isNull(), F.col(rows))), F.lit(0))
+
+    key_checks = keys.agg(
+        without_code("n_raw").alias("raw_code_not_null"),
         F.count_if(code.isNotNull() & (F.col("n_raw") > 1)).alias("raw_code_unique"),
         F.count_if(code.isNotNull() & (F.col("n_silver") > 1)).alias("silver_code_unique"),
-        F.coalesce(F.sum(F.when(code.isNull(), F.col("n_silver"))), F.lit(0)).alias("silver_code_not_null"),
-        F.lit(0).alias("nutriments_code_not_null"),
-        F.coalesce(F.sum(F.when(code.isNotNull() & (F.col("n_silver") == 0), F.col("n_raw"))), F.lit(0))
+        without_code("n_silver").alias("silver_code_not_null"),
+        without_code("n_nutriments").alias("nutriments_code_not_null"),
+        F.coalesce(F.sum(F.when(code.isNotNull() & (F.col("n_silver") == 0), F.col("n_nutriments"))), F.lit(0))
         .alias("nutriments_code_relationship"),
     )
-    silver = _silver_values(bronze, country)
     values = silver.agg(
         F.count_if(F.col("product_name").isNull()).alias("silver_product_name_not_null"),
         F.count_if(F.col("is_canadian").isNull()).alias("silver_is_canadian_not_null"),
@@ -110,7 +130,7 @@ def quality_report(bronze: DataFrame, country: str = "canada") -> DataFrame:
         return one_row.select(F.inline(F.array(*[
             F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("failures")) for n in names])))
 
-    report = long(keys).unionByName(long(values))
+    report = long(key_checks).unionByName(long(values))
     order = F.array_position(F.array(*[F.lit(c) for c in CHECKS]), F.col("check_name"))
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
     return report.select("check_name", "failures", status.alias("status"), order.alias("_o")).orderBy("_o").drop("_o")

@@ -32,22 +32,15 @@ def search_reference_foods(foods: DataFrame, query: str = "milk", page_size: int
     return page.select(rank.cast("int").alias("rank"), "fdc_id", "description", "data_type", "brand_owner", "matched")
 
 
-# Largest number of requested ids shipped to every task.
-MAX_BROADCAST_IDS = 100000
-
-
 def lookup_food_details(ids: DataFrame, foods: DataFrame) -> DataFrame:
     """One detail row per requested id; unknown ids give NULL details.
 
-    Requested ids are normally a result page: when their number is within
-    ``MAX_BROADCAST_IDS`` they are the broadcast side of a right outer join
-    and the catalogue is streamed past them; more ids use a shuffled join.
+    The catalogue is first cut to the requested ids. Those are the side that
+    Spark may broadcast, so a result page leaves the catalogue unshuffled.
     """
     wanted = ids.select("fdc_id").distinct()
-    if wanted.limit(MAX_BROADCAST_IDS + 1).count() <= MAX_BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
     details = foods.select(*DETAIL_COLUMNS[:-1], F.size("food_nutrients").cast("int").alias("nutrient_count"))
-    joined = details.join(wanted, "fdc_id", "right")
+    joined = wanted.join(details.join(wanted, "fdc_id", "left_semi"), "fdc_id", "left")
     return joined.select(
         *DETAIL_COLUMNS[:-1],
         F.when(F.col("food_nutrients").isNotNull(), F.col("nutrient_count")).alias("nutrient_count"),

@@ -1,28 +1,35 @@
 """Product similarity search over a text-embedding index.
 
 Documents and queries share one encoder (lexical feature hashing by default,
-see ``larder.functions.text``). Exact search scans the index once per batch
-of requests: request vectors are broadcast (their number is checked, and
-larger request sets are split into batches), every index partition computes
-distances with numpy and emits only its own top candidates per request, and a
-per-request window keeps the overall top ``n_results``. The shuffle carries
-at most ``n_results`` rows per request per Arrow batch, never all pairs.
+see ``larder.functions.text``). The index stores each document's integer
+bucket sums, so a search reads vectors instead of embedding texts again.
+Request vectors go to every task in batches of bounded size; each task
+compares them with its part of the index block by block and hands on one
+short list per request, and a per-request window keeps the overall top
+``n_results``. What is shuffled grows with tasks times results, not with the
+index times the requests.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.text import hashed_embedding
+from larder.functions.text import hashed_counts, hashed_embedding, unit_vector
 
 RESULT_SCHEMA = ("request_id long, code string, document string, brand string, has_ingredients boolean, "
                  "distance double")
 RESULT_COLUMNS = ("request_id", "rank", "code", "document", "brand", "has_ingredients", "distance")
 
-# Largest number of request vectors shipped to every task at once.
-MAX_BROADCAST_REQUESTS = 20000
+# Request vectors sent to every task at once (10 MB); each further batch reads the index once more.
+REQUESTS_PER_SCAN = 20000
+# Request vectors compared with one Arrow batch of entries at a time.
+REQUEST_BLOCK = 256
 
 
 def search_documents(bronze: DataFrame) -> DataFrame:
@@ -47,13 +54,10 @@ def unindexed_documents(docs: DataFrame, index: DataFrame) -> DataFrame:
     return docs.join(index.select("code"), "code", "left_anti")
 
 
-def embed_documents(docs: DataFrame, text: str = "document", name: str = "embedding") -> DataFrame:
-    """Add the stored form of each text's vector (array<float>)."""
-    return docs.withColumn(name, hashed_embedding(F.col(text)).cast("array<float>"))
-
-
-def _vector(text: Column) -> Column:
-    return hashed_embedding(text)
+def embed_documents(docs: DataFrame) -> DataFrame:
+    """Add each document's vector, as bucket sums (``counts``, exact) and of unit length (``embedding``, array<float>)."""
+    counted = docs.withColumn("counts", hashed_counts(F.col("document")))
+    return counted.withColumn("embedding", unit_vector(F.col("counts")).cast("array<float>"))
 
 
 def embed_with(df: DataFrame, encoder, text: str = "document", name: str = "vector",
@@ -80,135 +84,94 @@ def embed_with(df: DataFrame, encoder, text: str = "document", name: str = "vect
     return df.mapInPandas(encode, schema)
 
 
-def _search_batch(entries: DataFrame, requests: list) -> DataFrame:
-    """Top candidates of every index partition for one broadcast batch of requests.
-
-    The task function is self-contained (it references only numpy and
-    pandas), so it ships to executors by value.
-    """
-    spark = entries.sparkSession
-    ids = np.array([r["request_id"] for r in requests], dtype=np.int64)
-    queries = np.array([r["vector"] for r in requests], dtype=np.float64)
-    depth = np.array([r["n_results"] for r in requests], dtype=np.int64)
-    shared = spark.sparkContext.broadcast((ids, queries, depth))
-    dims = queries.shape[1]
-
-    def top_candidates(batches):
-        import numpy
-        b_ids, b_queries, b_depth = shared.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            vectors = numpy.stack(pdf["vector"].to_numpy())
-            dist = numpy.zeros((len(pdf), len(b_ids)))
-            for i in range(dims):
-                diff = vectors[:, i, None] - b_queries[None, :, i]
-                dist += diff * diff
-            by_code = numpy.argsort(pdf["code"].to_numpy(dtype=object).astype(str), kind="stable")
-            for j, rid in enumerate(b_ids):
-                k = int(min(b_depth[j], len(pdf)))
-                if k <= 0:
-                    continue
-                order = by_code[numpy.argsort(dist[by_code, j], kind="stable")[:k]]
-                out = pdf.iloc[order][["code", "document", "brand", "has_ingredients"]].copy()
-                out.insert(0, "request_id", int(rid))
-                out["distance"] = dist[order, j]
-                yield out
-
-    return entries.mapInPandas(top_candidates, RESULT_SCHEMA)
-
-
-def search_similar(index: DataFrame, requests: DataFrame, encoder=None) -> DataFrame:
+def squared_distances(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distance of each vector (rows) and query (columns), added up in order of dimensions."""
+    total = np.zeros((len(vectors), len(queries)))
+    for i in range(vectors.shape[1]):
+        total += (vectors[:, i, None] - queries[None, :, i]) ** 2
+    return total
+
+
+def rough_distances(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The same in single precision by one matrix product: much faster, and right to about six digits."""
+    v, q = vectors.astype(np.float32), queries.astype(np.float32)
+    return (v * v).sum(axis=1)[:, None] + (q * q).sum(axis=1)[None, :] - 2 * (v @ q.T)
+
+
+def _nearest(entries: pd.DataFrame, ids, queries, depths, exact: bool) -> pd.DataFrame:
+    """The nearest rows of one Arrow batch for every request."""
+    vectors, codes = np.stack(entries["vector"].to_numpy()), entries["code"].to_numpy(dtype=object).astype(str)
+    rows, owners, distances = [], [], []
+    for at in range(0, len(queries), REQUEST_BLOCK):
+        block = (squared_distances if exact else rough_distances)(vectors, queries[at : at + REQUEST_BLOCK])
+        for j, depth in enumerate(np.minimum(depths[at : at + REQUEST_BLOCK], len(vectors))):
+            if depth > 0:
+                column = block[:, j]
+                if exact:  # with all entries that tie with the last one
+                    near = np.flatnonzero(column <= np.partition(column, depth - 1)[depth - 1])
+                    distance = column[near]
+                else:
+                    near = np.argpartition(column, depth - 1)[:depth]
+                    distance = squared_distances(vectors[near], queries[at + j][None])[:, 0]
+                first = np.lexsort((codes[near], distance))[:depth]
+                rows.append(near[first])
+                owners.append(np.full(len(first), ids[at + j]))
+                distances.append(distance[first])
+    if not rows:
+        return pd.DataFrame()
+    found = entries.iloc[np.concatenate(rows)][["code", "document", "brand", "has_ingredients"]].reset_index(drop=True)
+    found.insert(0, "request_id", np.concatenate(owners))
+    return found.assign(distance=np.concatenate(distances))
+
+
+def _search_batch(entries: DataFrame, requests: tuple, exact: bool) -> DataFrame:
+    """One short list per task and request, for one batch of requests."""
+    shared = entries.sparkSession.sparkContext.broadcast((
+        np.array([r["request_id"] for r in requests], np.int64), np.array([r["vector"] for r in requests], np.float64),
+        np.array([r["n_results"] for r in requests], np.int64)))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, queries, depths = shared.value
+        depth_of, best = pd.Series(depths, index=ids), pd.DataFrame()
+        for entries in batches:
+            if len(entries):
+                best = pd.concat([best, _nearest(entries, ids, queries, depths, exact)], ignore_index=True)
+                if len(best):
+                    best = best.sort_values(["request_id", "distance", "code"])
+                    best = best[best.groupby("request_id").cumcount() < best["request_id"].map(depth_of)]
+        if len(best):
+            yield best
+
+    return entries.mapInPandas(run, RESULT_SCHEMA)
+
+
+def search_similar(index: DataFrame, requests: DataFrame, encoder=None, exact: bool = True) -> DataFrame:
     """For each request, its ``n_results`` nearest entries by squared L2 distance.
 
-    ``index`` has code, document, brand, has_ingredients; ``requests`` has
+    ``index`` has code, document, brand, has_ingredients and, if its vectors
+    are stored, ``counts`` (see :func:`embed_documents`); ``requests`` has
     request_id, query_text, n_results. Ties are broken by code; ranks start
     at 1. Vectors come from the lexical hashing encoder, or from ``encoder``
     (see :func:`embed_with`), for instance a pretrained sentence model.
+
+    With ``exact`` off, candidates are picked in single precision by a matrix
+    product. Returned distances are still exact, but of entries whose
+    distances are equal to about six digits any may be returned.
     """
-    base = index.select("code", "document", "brand", "has_ingredients")
-    asked = requests.select("request_id", "n_results", "query_text")
+    base = ["code", "document", "brand", "has_ingredients"]
     if encoder is None:
-        entries = base.withColumn("vector", _vector(F.col("document")))
-        vectors = asked.select("request_id", "n_results", _vector(F.col("query_text")).alias("vector"))
+        counts = F.col("counts") if "counts" in index.columns else hashed_counts(F.col("document"))
+        entries = index.select(*base, unit_vector(counts).alias("vector"))
+        vectors = requests.select("request_id", "n_results", hashed_embedding(F.col("query_text")).alias("vector"))
     else:
-        entries = embed_with(base, encoder, "document", "vector")
+        entries = embed_with(index.select(*base), encoder, "document", "vector")
+        asked = requests.select("request_id", "n_results", "query_text")
         vectors = embed_with(asked, encoder, "query_text", "vector").select("request_id", "n_results", "vector")
-    count = vectors.count()
-    parts = []
-    for start in range(0, count, MAX_BROADCAST_REQUESTS):
-        chunk = (vectors.orderBy("request_id").offset(start).limit(MAX_BROADCAST_REQUESTS).collect())
-        if chunk:
-            parts.append(_search_batch(entries, chunk))
-    if not parts:
-        return index.sparkSession.createDataFrame([], RESULT_SCHEMA).withColumn("rank", F.lit(1)).select(
-            *RESULT_COLUMNS)
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    depth = vectors.select("request_id", "n_results")
-    joined = candidates.join(F.broadcast(depth) if count <= MAX_BROADCAST_REQUESTS else depth, "request_id")
-    deepest = depth.agg(F.max("n_results")).first()[0] or 0
-    return top_per_request(joined, int(deepest))
-
-
-# --------------------------------------------------------------- approximate
-
-
-def postings(index: DataFrame) -> DataFrame:
-    """The inverted form of an index: (bucket, value, code) per non-zero dimension.
-
-    Written partitioned by ``bucket``, a search reads only the dimensions
-    its requests use (Spark prunes the other partitions at run time from the
-    broadcast request side of the join). Entry text is not repeated here.
-    """
-    vectors = index.select("code", _vector(F.col("document")).alias("vector"))
-    return vectors.select("code", F.posexplode("vector").alias("bucket", "value")).where(
-        F.col("value") != 0).select(F.col("bucket").cast("int").alias("bucket"), "value", "code")
-
-
-def _query_terms(requests: DataFrame) -> DataFrame:
-    vectors = requests.select("request_id", "n_results", _vector(F.col("query_text")).alias("qvec"))
-    return vectors.select(
-        "request_id", "n_results", F.posexplode("qvec").alias("bucket", "qvalue"),
-    ).where(F.col("qvalue") != 0).select("request_id", "n_results", F.col("bucket").cast("int").alias("bucket"),
-                                         "qvalue")
-
-
-def approx_search_similar(index_postings: DataFrame, index: DataFrame, requests: DataFrame,
-                          min_shared: int = 1) -> DataFrame:
-    """Nearest entries per request from an inverted index of vector dimensions.
-
-    Candidates are the entries sharing at least ``min_shared`` non-zero
-    dimensions with the request, one of which adds positively to the inner
-    product; for unit vectors the squared distance is 2 - 2 * inner product,
-    so every entry closer than an unrelated one (distance 2) is a candidate.
-    Entries at distance 2 or more are not searched, and requests without a
-    token return nothing. Raising ``min_shared`` trades recall for speed.
-    Only the final top rows are joined back to ``index`` for their text.
-    """
-    terms = _query_terms(requests)
-    small = requests.count() <= MAX_BROADCAST_REQUESTS
-    if small:
-        terms = F.broadcast(terms)
-    hits = index_postings.join(terms, "bucket").groupBy("request_id", "code", "n_results").agg(
-        F.sum(F.col("value") * F.col("qvalue")).alias("dot"),
-        F.max(F.col("value") * F.col("qvalue")).alias("best"),
-        F.count(F.lit(1)).alias("shared"),
-    ).where((F.col("best") > 0) & (F.col("shared") >= min_shared))
-    # Both vectors have unit length, so the squared distance is 2 - 2 * dot.
-    scored = hits.withColumn("distance", F.greatest(F.lit(0.0), F.lit(2.0) - F.lit(2.0) * F.col("dot")))
-    stats = requests.agg(F.max("n_results").alias("deepest"),
-                         F.sum(F.greatest(F.col("n_results"), F.lit(0))).alias("rows")).first()
-    deepest = int(stats["deepest"] or 0)
-    top = scored.withColumn("rank", F.row_number().over(
-        Window.partitionBy("request_id").orderBy("distance", "code"))).where(
-        F.col("rank") <= F.lit(deepest)).where(F.col("rank") <= F.col("n_results"))
-    # At most n_results rows per request: the sum of the depths bounds it.
-    if small and (stats["rows"] or 0) <= MAX_BROADCAST_REQUESTS * 10:
-        top = F.broadcast(top)
-    text = index.select("code", "document", "brand", "has_ingredients")
-    return text.join(top, "code").select(*RESULT_COLUMNS)
+    candidates = index.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    for chunk in batched(vectors.toLocalIterator(), REQUESTS_PER_SCAN):
+        candidates = candidates.unionByName(_search_batch(entries, chunk, exact))
+    deepest = requests.agg(F.max("n_results")).first()[0] or 0
+    return top_per_request(candidates.join(requests.select("request_id", "n_results"), "request_id"), int(deepest))
 
 
 def top_per_request(scored: DataFrame, deepest: int) -> DataFrame:

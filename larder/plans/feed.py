@@ -21,6 +21,7 @@ from larder.operators import sync_log as log_ops
 from larder.session import new_location
 from larder.sources import change_feed as feed_ops
 from larder.sources.files import read_table, write_version
+from larder.sources.state import State
 
 INCREMENTAL_COLUMNS = ("code", "product_name", "brands", "countries_tags", "stores_tags", "ingredients_text",
                        "categories", "nutriscore_grade", "data", "imported_at")
@@ -275,7 +276,7 @@ class SyncResult:
 
 def run_incremental_sync(bronze: DataFrame, docs: DataFrame, log: DataFrame, now: datetime | Column,
                          cursor: Column | None = None, run_id: int | Column | None = None,
-                         log_path: str | None = None) -> SyncResult:
+                         log_path: str | None = None, bronze_path: str | None = None) -> SyncResult:
     """Merge feed documents modified since ``cursor`` into ``bronze``.
 
     Writes the merged bronze as a new version and appends the run's log row
@@ -297,7 +298,7 @@ def run_incremental_sync(bronze: DataFrame, docs: DataFrame, log: DataFrame, now
         # Used by the merge and by the counters; kept for both jobs.
         per_key = sync_per_key(selected).persist()
         merged = merge.upsert_update(bronze, _sync_winners(per_key, now), "code", SYNC_REPLACED)
-        path = write_version(merged, "bronze")
+        path = write_version(merged, "bronze", bronze_path)
         counts = merge.sync_counts(per_key, bronze, "code", skip_empty=True)
         log_ops.append_runs(log_ops.success_row(counts, rid_col, now, "incremental"), log_path)
     except Exception as exc:
@@ -311,13 +312,28 @@ def run_incremental_sync(bronze: DataFrame, docs: DataFrame, log: DataFrame, now
     return SyncResult(spark.read.parquet(path), path, log_path, spark.read.parquet(log_path))
 
 
-def incremental_sync(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the feed changes since the last successful sync into bronze; set aside lines that are not objects."""
+def incremental_sync(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Merge the feed changes since the last successful sync into bronze; set aside lines that are not objects.
+
+    With a ``state`` folder the run goes on from the bronze version and run
+    log that the last one left there, and leaves its own for the next.
+    """
     changes = _changes(spark, folder)
     unreadable = feed_ops.validate_change_lines(changes, with_line=True).where("reason = 'invalid_json'")
     write_version(unreadable, "quarantine")
-    result = run_incremental_sync(read_table(spark, folder, "catalog_products"), feed_ops.feed_documents(changes),
-                                  _log(spark, folder), feed_clock(changes))
+    bronze, log, docs = read_table(spark, folder, "catalog_products"), _log(spark, folder), feed_ops.feed_documents(changes)
+    if state is None:
+        return run_incremental_sync(bronze, docs, log, feed_clock(changes)).bronze.select(*INCREMENTAL_COLUMNS)
+    kept = State(spark, state)
+    bronze, log = kept.table("bronze", bronze), kept.table("sync_runs", log)
+    log_path = kept.location("sync_runs")
+    log_ops.append_runs(log, log_path)
+    try:
+        result = run_incremental_sync(bronze, docs, log, feed_clock(changes), log_path=log_path,
+                                      bronze_path=kept.location("bronze"))
+        kept.switch("bronze", result.bronze_path)
+    finally:
+        kept.switch("sync_runs", log_path)
     return result.bronze.select(*INCREMENTAL_COLUMNS)
 
 
@@ -377,11 +393,10 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str = "2026-
     )
 
     stamped = docs.where(valid).withColumn("_run_time", F.timestamp_seconds((F.col("day_no") + 1) * 86400))
-    # Read by the merge's size check and by the merge itself.
+    # Read by the updates and by the inserts.
     winners = merge.latest_per_key(stamped, "code", feed_ops.ARRIVAL_ORDER,
                                    keep=_SYNC_KEEP + ("_run_time",)).persist()
-    replaced = _sync_winners(winners, F.lit(None)).drop("imported_at").join(
-        winners.select("code", F.col("_run_time").alias("imported_at")), "code")
+    replaced = _sync_winners(winners, F.col("_run_time"))
     write_version(merge.upsert_update(bronze, replaced, "code", SYNC_REPLACED), "bronze")
     winners.unpersist()
 
@@ -406,18 +421,21 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str = "2026-
 
 # ---------------------------------------------------------------- delta load
 
-_DELTA_KEEP = ("landed_at", "change_id", "line", "product_name", "brands", "categories", "ingredients_text",
-               "nutriscore_grade", "countries_tags", "stores_tags", "nova_group", "last_modified_t", "packagings")
+DELTA_KEEP = ("landed_at", "change_id", "product_name", "brands", "categories", "ingredients_text",
+              "nutriscore_grade", "countries_tags", "stores_tags", "nova_group", "last_modified_t", "packagings")
 
 PACKAGING_COLUMNS = ("code", "position", "material", "shape", "number_of_units")
 
 
 def delta_target(bronze: DataFrame) -> DataFrame:
-    """The keyed products table the delta load maintains, from a bronze snapshot."""
+    """The keyed products table the delta load maintains, from a bronze snapshot.
+
+    ``landed_at`` and ``change_id`` say which change line a row comes from.
+    """
     return bronze.select(
         "code", "product_name", "brands", "categories", "ingredients_text", "nutriscore_grade",
         "countries_tags", "stores_tags", "nova_group", "last_modified_t",
-        F.lit(None).cast("bigint").alias("change_id"), "row_id", F.lit(None).cast("string").alias("load_id"),
+        F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("bigint").alias("change_id"), "row_id", F.lit(None).cast("string").alias("load_id"),
     )
 
 
@@ -426,10 +444,10 @@ def empty_packagings(spark: SparkSession) -> DataFrame:
                                      "number_of_units bigint")
 
 
-def delta_winners(docs: DataFrame) -> DataFrame:
+def delta_winners(docs: DataFrame, keep: tuple[str, ...] = DELTA_KEEP) -> DataFrame:
     """Last document per present, non-null code in arrival order ('' is a key)."""
     batch = docs.where(F.col("code").isNotNull())
-    return merge.latest_per_key(batch, "code", feed_ops.ARRIVAL_ORDER, keep=_DELTA_KEEP)
+    return merge.latest_per_key(batch, "code", feed_ops.ARRIVAL_ORDER, keep=keep)
 
 
 def merge_delta(products: DataFrame, packagings: DataFrame, winners: DataFrame,
@@ -437,7 +455,7 @@ def merge_delta(products: DataFrame, packagings: DataFrame, winners: DataFrame,
     """Merge winning documents into products and replace their packaging rows."""
     rows = nested.stamp_lineage(
         winners.select("code", "product_name", "brands", "categories", "ingredients_text", "nutriscore_grade",
-                       "countries_tags", "stores_tags", "nova_group", "last_modified_t", "change_id"),
+                       "countries_tags", "stores_tags", "nova_group", "last_modified_t", "landed_at", "change_id"),
         load_id, "code", "change_id",
     )
     old, new = merge.evolve_schema(products, rows)
@@ -492,5 +510,5 @@ def load_delta_packagings(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_nutriments_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Typed per-100 g columns from the nutrient object of each code's latest line."""
-    winners = delta_winners(feed_ops.feed_documents(_changes(spark, folder)))
+    winners = delta_winners(feed_ops.feed_documents(_changes(spark, folder)), ("line",))
     return winners.select("code", *nested.flatten_json_numbers(F.col("line"), "nutriments", FEED_NUTRIENT_KEYS))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import search
-from larder.session import new_location
 from larder.sources.files import read_table, write_version
+from larder.sources.state import State
+
+logger = logging.getLogger(__name__)
 
 INDEX_COLUMNS = ("code", "document", "brand", "has_ingredients")
 
@@ -63,52 +66,72 @@ FROM r WHERE rank <= n_results
 
 @dataclass
 class IndexUpdate:
+    index: DataFrame
+    path: str
     added: DataFrame
-    added_path: str
     existing: int
     added_count: int
     total: int
 
 
 def update_index(bronze: DataFrame, index: DataFrame, location: str | None = None) -> IndexUpdate:
-    """Embed and append the bronze products the index lacks; others stay as they are."""
-    new = search.embed_documents(search.unindexed_documents(search.search_documents(bronze), index))
-    path = write_version(new, "index_entries", location)
-    added = bronze.sparkSession.read.parquet(path)
+    """Append the bronze products that the index lacks; others stay as they are.
+
+    An index with stored vectors, at ``location``, gets only the new entries.
+    One without is written there with its vectors first, to a new folder.
+    """
+    spark = bronze.sparkSession
+    stored = "counts" in index.columns
+    columns = [*INDEX_COLUMNS, "counts", "embedding"]
     existing = index.count()
+    new = search.embed_documents(search.unindexed_documents(search.search_documents(bronze), index)).select(*columns)
+    added = spark.read.parquet(write_version(new, "index_entries"))
+    path = location if stored else write_version(search.embed_documents(index).select(*columns), "index", location)
+    added.write.mode("append").parquet(path)
     added_count = added.count()
-    return IndexUpdate(added, path, existing, added_count, existing + added_count)
-
-
-def index_new_products(spark: SparkSession, folder: str) -> DataFrame:
-    result = update_index(read_table(spark, folder, "catalog_products"), read_table(spark, folder, "indexed_products"))
-    return result.added.select(*INDEX_COLUMNS, "embedding")
-
-
-def current_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Indexed entries plus the documents an index update would add."""
-    bronze = read_table(spark, folder, "catalog_products")
+    return IndexUpdate(spark.read.parquet(path), path, added, existing, added_count, existing + added_count)
+
+
+def _updated_index(spark: SparkSession, folder: str, state: str | None) -> IndexUpdate:
+    """Bring the index up to date: the one in the state folder, or a new one from the given entries."""
+    bronze, given = read_table(spark, folder, "catalog_products"), read_table(spark, folder, "indexed_products")
+    if state is None:
+        return update_index(bronze, given)
+    kept = State(spark, state)
+    path = kept.current("index")
+    if path:
+        return update_index(kept.table("bronze", bronze), spark.read.parquet(path), path)
+    update = update_index(kept.table("bronze", bronze), given, kept.location("index"))
+    kept.switch("index", update.path)
+    return update
+
+
+def index_new_products(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Add new products to the index and return their entries; the log tells existing, added and total entries.
+
+    With a ``state`` folder the index there grows from run to run.
+    """
+    update = _updated_index(spark, folder, state)
+    logger.info("search index: %d existing, %d added, %d in total", update.existing, update.added_count, update.total)
+    return update.added.select(*INDEX_COLUMNS, "embedding")
+
+
+def current_index(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The index that the last update left in the state folder; without one, given entries plus those an update would add."""
+    path = State(spark, state).current("index") if state else None
+    if path:
+        return spark.read.parquet(path)
     indexed = read_table(spark, folder, "indexed_products")
-    new = search.unindexed_documents(search.search_documents(bronze), indexed)
+    new = search.unindexed_documents(search.search_documents(read_table(spark, folder, "catalog_products")), indexed)
     return indexed.select(*INDEX_COLUMNS).unionByName(new.select(*INDEX_COLUMNS))
 
 
-def search_similar_products(spark: SparkSession, folder: str) -> DataFrame:
-    requests = read_table(spark, folder, "search_requests")
-    return search.search_similar(current_index(spark, folder), requests)
-
-
-
-
-def build_postings(spark: SparkSession, folder: str) -> str:
-    """Write the index's inverted form, partitioned by dimension; return its path."""
-    path = new_location(spark, "index_postings")
-    search.postings(current_index(spark, folder)).repartition("bucket").write.partitionBy("bucket").parquet(path)
-    return path
+def search_similar_products(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The nearest entries of each search request."""
+    return search.search_similar(current_index(spark, folder, state), read_table(spark, folder, "search_requests"))
 
 
-def approx_search_similar(spark: SparkSession, folder: str) -> DataFrame:
-    """Search the written inverted index (only the requests' dimensions are read)."""
-    requests = read_table(spark, folder, "search_requests")
-    postings = spark.read.parquet(build_postings(spark, folder))
-    return search.approx_search_similar(postings, current_index(spark, folder), requests)
+def approx_search_similar(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The same with candidates picked in single precision, for large indexes."""
+    return search.search_similar(current_index(spark, folder, state), read_table(spark, folder, "search_requests"),
+                                 exact=False)

@@ -46,7 +46,8 @@ def new_location(spark: SparkSession, name: str) -> str:
 def partitions_for(df) -> int:
     """A partition count that grows with the input: its scan's partition count
     (files are split at ``spark.sql.files.maxPartitionBytes``), and never
-    fewer than the session's shuffle width. Planning only; nothing runs."""
+    fewer than the session's shuffle width. Nothing runs if ``df`` is a scan; a
+    frame with a shuffle in it is computed up to there."""
     return max(shuffle_partitions(df.sparkSession), df.rdd.getNumPartitions())
 
 

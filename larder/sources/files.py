@@ -28,6 +28,12 @@ def write_version(df: DataFrame, name: str, location: str | None = None) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def scan_parquet_head(spark: SparkSession, path: str, n: int = 50000) -> DataFrame:
     """Up to ``n`` rows of a Parquet table, read lazily.
 

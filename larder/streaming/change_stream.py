@@ -3,7 +3,9 @@
 The change files are read with the file stream source; each micro-batch is
 merged by ``foreachBatch`` into the products version the previous batch
 wrote, with the batch load's rules (last line per code in arrival order,
-packaging rows replaced per merged product). Every output of batch ``n`` is
+packaging rows replaced per merged product). A line that arrived before the
+one a product already holds changes nothing, so files may be read in any
+order and any batch size. Every output of batch ``n`` is
 written under a folder named by ``n`` and overwritten on replay, so the
 at-least-once delivery of ``foreachBatch`` cannot double-apply a batch, and
 the checkpoint lets a stopped stream resume where it left off.
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 
 from larder.operators import merge
 from larder.operators import sync_log as log_ops
-from larder.plans.feed import delta_target, empty_packagings, merge_delta
+from larder.plans.feed import DELTA_KEEP, delta_target, empty_packagings, merge_delta
 from larder.session import new_location
 from larder.sources import change_feed as feed_ops
+from larder.sources.files import path_exists
 
 
 @dataclass
@@ -58,9 +61,10 @@ def _merge_batch(spark: SparkSession, layout: StreamLayout, initial: DataFrame):
         try:
             docs = feed_ops.feed_documents(batch)
             # Read by the products, packagings and counter jobs of this batch.
-            per_key = merge.latest_per_key(docs, "code", feed_ops.ARRIVAL_ORDER, keep=_KEEP,
+            per_key = merge.latest_per_key(docs, "code", feed_ops.ARRIVAL_ORDER, keep=DELTA_KEEP,
                                            count_lines=True).persist()
-            winners = per_key.where(F.col("code").isNotNull())
+            winners = merge.newer_than_stored(per_key.where(F.col("code").isNotNull()), products, "code",
+                                              feed_ops.ARRIVAL_ORDER)
             new_products, new_packagings = merge_delta(products, packagings, winners, f"batch-{batch_id}")
             new_products.write.mode("overwrite").parquet(layout.products(batch_id))
             new_packagings.write.mode("overwrite").parquet(layout.packagings(batch_id))
@@ -76,10 +80,6 @@ def _merge_batch(spark: SparkSession, layout: StreamLayout, initial: DataFrame):
     return merge_one
 
 
-_KEEP = ("landed_at", "change_id", "line", "product_name", "brands", "categories", "ingredients_text",
-         "nutriscore_grade", "countries_tags", "stores_tags", "nova_group", "last_modified_t", "packagings")
-
-
 def stream_change_merge(spark: SparkSession, source: str, initial: DataFrame, schema,
                         layout: StreamLayout | None = None, max_files_per_trigger: int | None = None,
                         base_path: str | None = None) -> StreamLayout:
@@ -106,13 +106,8 @@ def stream_change_merge(spark: SparkSession, source: str, initial: DataFrame, sc
 def latest_products(spark: SparkSession, layout: StreamLayout, initial: DataFrame) -> DataFrame:
     """The products version of the last completed batch (the initial table if none)."""
     versions = spark.read.parquet(f"{layout.root}/log").agg(F.max("sync_id")).first()[0] \
-        if _exists(spark, f"{layout.root}/log") else None
+        if path_exists(spark, f"{layout.root}/log") else None
     if versions is None:
         return delta_target(initial)
     return spark.read.parquet(layout.products(int(versions)))
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -92,19 +92,27 @@ def test_changed_since_cursor(spark):
     assert [r.code for r in newest] == ["2"]
 
 
-@pytest.mark.parametrize("limit", [0, 10])
-def test_upserts_agree_with_and_without_broadcast(spark, limit, monkeypatch):
-    monkeypatch.setattr(merge, "_large", lambda target: True)
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_upserts_agree_with_and_without_broadcast(spark, limit):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        _check_upserts(spark)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def _check_upserts(spark):
     target = spark.createDataFrame([("A", "old", "keep"), ("B", "b", "b2"), (None, "n", "n2")],
                                    "code string, name string, other string")
     winners = spark.createDataFrame([("A", "new"), ("", "empty"), ("C", "c")], "code string, name string")
     rows = sorted(("~" if r.code is None else r.code, r.name, r.other) for r in
-                  merge.upsert_update(target, winners, "code", ["name"], broadcast_rows=limit).collect())
+                  merge.upsert_update(target, winners, "code", ["name"]).collect())
     assert rows == [("", "empty", None), ("A", "new", "keep"), ("B", "b", "b2"), ("C", "c", None), ("~", "n", "n2")]
     replaced = sorted(("~" if r.code is None else r.code, r.name, r.other) for r in
-                      merge.upsert_replace(target, winners, "code", broadcast_rows=limit).collect())
+                      merge.upsert_replace(target, winners, "code").collect())
     assert replaced == [("", "empty", None), ("A", "new", None), ("B", "b", "b2"), ("C", "c", None), ("~", "n", "n2")]
     batch = spark.createDataFrame([("A", 1), ("C", 2), ("C", 3), (None, 4), ("", 5)], "code string, seq int")
     per_key = merge.latest_per_key(batch, "code", ["seq"], count_lines=True)
-    row = merge.sync_counts(per_key, target, "code", broadcast_rows=limit).first()
+    row = merge.sync_counts(per_key, target, "code").first()
     assert (row.records_processed, row.records_inserted, row.records_updated) == (5, 1, 2)

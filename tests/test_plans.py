@@ -42,9 +42,10 @@ def test_bounded_merge_does_not_shuffle_the_target(spark, sf_tiny):
     docs = change_feed.feed_documents(read_table(spark, sf_tiny, "product_changes"))
     winners = merge.latest_per_key(docs.where(docs.code.isNotNull()), "code", change_feed.ARRIVAL_ORDER,
                                    keep=["landed_at", "change_id", "product_name"])
-    merged = merge.upsert_update(bronze, winners.select("code", "product_name"), "code", ["product_name"],
-                                 prefer_broadcast=True)
-    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    merged = merge.upsert_update(bronze, winners.select("code", "product_name"), "code", ["product_name"])
+    merged.write.format("noop").mode("overwrite").save()
+    merged.collect()
+    plan = plan_of(merged).split("Initial Plan")[0]
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     assert "SortMergeJoin" not in plan
 

@@ -1,11 +1,15 @@
 import hashlib
 import math
 import re
+import tempfile
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from larder.plans import feed, search
+from larder.sources.state import State
+from tests.oracle import assert_same
 
 
 def _vector(text):
@@ -37,14 +41,27 @@ def test_search_matches_brute_force(spark, sf_tiny):
     assert got == sorted(want)
 
 
-def test_index_rerun_adds_nothing(spark, sf_tiny):
-    from larder.sources.files import read_table
-    bronze = read_table(spark, sf_tiny, "catalog_products")
-    index = read_table(spark, sf_tiny, "indexed_products").select(*search.INDEX_COLUMNS)
-    first = search.update_index(bronze, index)
-    assert first.added_count > 0 and first.total == first.existing + first.added_count
-    grown = index.unionByName(first.added.select(*search.INDEX_COLUMNS))
-    assert search.update_index(bronze, grown).added_count == 0
+def test_index_grows_and_a_rerun_adds_nothing(spark, sf_tiny):
+    state = tempfile.mkdtemp(prefix="state-")
+    before = search.search_similar_products(spark, sf_tiny).toPandas()
+    added = search.index_new_products(spark, sf_tiny, state).count()
+    assert added > 0
+    assert search.index_new_products(spark, sf_tiny, state).count() == 0
+    index = search.current_index(spark, sf_tiny, state)
+    assert "counts" in index.columns
+    assert index.count() == added + pq.read_table(f"{sf_tiny}/indexed_products.parquet").num_rows
+    assert_same(search.search_similar_products(spark, sf_tiny, state), before)
+
+
+def test_next_sync_goes_on_from_the_last(spark, sf_tiny):
+    state = tempfile.mkdtemp(prefix="state-")
+    first = feed.incremental_sync(spark, sf_tiny, state)
+    assert_same(first, feed.incremental_sync(spark, sf_tiny).toPandas())
+    feed.incremental_sync(spark, sf_tiny, state)
+    runs = State(spark, state).table("sync_runs", None).orderBy(F.desc("sync_id")).limit(2).collect()
+    assert runs[0].sync_id == runs[1].sync_id + 1
+    assert runs[0].records_processed < runs[1].records_processed
+    assert first.count() > 0  # the first run's version stays readable
 
 
 def test_daily_replay_matches_sequential_syncs(spark, sf_small):
@@ -94,7 +111,7 @@ def test_approximate_search_recall_and_distances(spark, sf_small):
         d = _vector(requests[r.request_id])
         e = _vector(r.document)
         want = sum((a - b) * (a - b) for a, b in zip(d, e))
-        assert abs(r.distance - want) <= 1e-6 * max(1.0, want)
+        assert abs(r.distance - want) <= 1e-6 * want
     found = sum(1 for key in exact if key in seen)
     assert found >= 0.9 * len(exact)
 

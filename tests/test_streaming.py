@@ -46,3 +46,18 @@ def test_stream_equals_batch_and_restarts(spark, sf_tiny):
     assert spark.read.parquet(f"{layout.root}/log").count() == 3
     assert_same(latest_products(spark, layout, bronze).select(*DELTA_COLUMNS), batch.select(*DELTA_COLUMNS).toPandas())
     assert pq.read_table(layout.products(2)).num_rows == final.count()
+
+
+def test_files_may_be_read_in_any_order(spark, sf_tiny):
+    changes = read_table(spark, sf_tiny, "product_changes")
+    bronze = read_table(spark, sf_tiny, "catalog_products")
+    n = changes.count()
+    landing = tempfile.mkdtemp(prefix="landing-")
+    layout = StreamLayout(tempfile.mkdtemp(prefix="stream-"))
+    for lo, hi in ((n // 2, n), (0, n // 2)):  # the newer half first
+        _land(spark, changes, f"{landing}/{lo}", [(lo, hi)])
+        stream_change_merge(spark, f"{landing}/*/*", bronze, changes.schema, layout)
+    products, packagings = merge_delta(delta_target(bronze), empty_packagings(spark),
+                                       delta_winners(change_feed.feed_documents(changes)), "batch")
+    assert_same(latest_products(spark, layout, bronze).select(*DELTA_COLUMNS), products.select(*DELTA_COLUMNS).toPandas())
+    assert_same(spark.read.parquet(layout.packagings(1)), packagings.toPandas())

@@ -30,14 +30,17 @@ def parse_only(text: Column, kind: str) -> Column:
     or a second object is noticed.
     """
     closed = F.when(F.btrim(text, F.lit(" \t\r\n")).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
-    items = F.from_json(closed, f"array<{kind}>", STRICT)
-    return F.filter(F.slice(items, 1, F.when(F.size(items) == 1, 1).otherwise(0)), lambda item: item.isNotNull())
+    # Bound by a lambda, the parsed list is computed once however often it is used.
+    parsed = F.array(F.from_json(closed, f"array<{kind}>", STRICT))
+    only = F.transform(parsed, lambda items: F.when(F.size(items) == 1, F.get(items, F.lit(0))))
+    return F.filter(only, lambda item: item.isNotNull())
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse a JSON object into ``schema``; NULL when the text is not exactly one object.
+def parse_objects(text: Column, schema: T.StructType) -> Column:
+    """A list with the one JSON object that the text is, in ``schema``; else an empty or NULL list.
 
-    Every field is read as raw text first and lists are parsed on their own,
+    Put into a generator such as ``inline``, it is computed once per row: a
+    filter on a column would have it computed again. Every field is read as raw text first and lists are parsed on their own,
     so a field of another type nulls only itself.
     """
     names = ", ".join(f"`{field.name}`: string" for field in schema.fields)
@@ -48,7 +51,12 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
              else F.from_json(item[f.name], f.dataType, STRICT)).alias(f.name)
             for f in schema.fields])
 
-    return F.get(F.transform(parse_only(text, f"struct<{names}>"), typed), 0)
+    return F.transform(parse_only(text, f"struct<{names}>"), typed)
+
+
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The same as one value: NULL when the text is not exactly one object."""
+    return F.get(parse_objects(text, schema), 0)
 
 
 def is_object(parsed: Column) -> Column:

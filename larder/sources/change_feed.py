@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.json_values import integer_or_null, is_object, parse_object, parse_only
+from larder.functions.json_values import integer_or_null, parse_objects, parse_only
 from larder.functions.tags import has_exact_tag
 
 PACKAGING = T.StructType([
@@ -48,39 +48,15 @@ def file_day(file_name: Column) -> Column:
     return F.to_date(F.try_to_timestamp(digits, F.lit("yyyyMMdd")))
 
 
-def parse_changes(changes: DataFrame) -> DataFrame:
-    """Every change row with its parsed document ``doc`` and ``is_object``."""
-    doc = parse_object(F.col("line"), LINE_SCHEMA)
-    return changes.select("*", doc.alias("doc")).withColumn("is_object", is_object(F.col("doc")))
-
-
 def feed_documents(changes: DataFrame) -> DataFrame:
     """Change rows whose line is a JSON object, with the document's fields as columns.
 
     ``code`` is the document's own field (NULL when absent or null), not the
     key column the feed reported.
     """
-    parsed = parse_changes(changes).where(F.col("is_object"))
-    doc = F.col("doc")
-    return parsed.select(
-        "change_id", "file_name", "line_no", "landed_at", "line",
-        doc["code"].alias("code"), doc["product_name"].alias("product_name"), doc["brands"].alias("brands"),
-        doc["categories"].alias("categories"), doc["ingredients_text"].alias("ingredients_text"),
-        doc["nutriscore_grade"].alias("nutriscore_grade"), doc["countries_tags"].alias("countries_tags"),
-        doc["stores_tags"].alias("stores_tags"), doc["nova_group"].alias("nova_group"),
-        integer_or_null(doc["last_modified_t"]).alias("last_modified_t"),
-        doc["packagings"].alias("packagings"),
-    )
-
-
-def quarantine_reason() -> Column:
-    """The first reason a parsed change row cannot be merged, else NULL."""
-    code = F.col("doc")["code"]
-    return (
-        F.when(~F.col("is_object"), F.lit("invalid_json"))
-        .when(code.isNull(), F.lit("missing_code"))
-        .when(code == F.lit(""), F.lit("empty_code"))
-    )
+    landed = ["change_id", "file_name", "line_no", "landed_at", "line"]
+    rows = changes.select(*landed, F.inline(parse_objects(F.col("line"), LINE_SCHEMA)))
+    return rows.withColumn("last_modified_t", integer_or_null(F.col("last_modified_t")))
 
 
 def validate_change_lines(changes: DataFrame, with_line: bool = False) -> DataFrame:
@@ -89,9 +65,14 @@ def validate_change_lines(changes: DataFrame, with_line: bool = False) -> DataFr
     A line landing twice is listed once per landing.
     """
     cols = ["change_id", "file_name", "line_no", "reason"] + (["line"] if with_line else [])
-    return parse_changes(changes).withColumn("reason", quarantine_reason()).where(
-        F.col("reason").isNotNull()
-    ).select(*cols)
+    parsed = changes.select("*", F.explode_outer(parse_only(F.col("line"), "struct<code: string>")).alias("doc"))
+    code = F.col("doc")["code"]
+    reason = (
+        F.when(F.col("doc").isNull(), F.lit("invalid_json"))
+        .when(code.isNull(), F.lit("missing_code"))
+        .when(code == F.lit(""), F.lit("empty_code"))
+    )
+    return parsed.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*cols)
 
 
 def select_canadian_feed(changes: DataFrame, country: str = "canada") -> DataFrame:
@@ -143,9 +124,9 @@ def infer_feed_schema(changes: DataFrame) -> DataFrame:
     kinds apart); both maps list keys in document order, so they are zipped
     by position. Aggregation is by field name, partially map-side.
     """
-    raw = F.get(parse_only(F.col("line"), "map<string,string>"), 0)
-    typed = F.get(parse_only(F.col("line"), "map<string,variant>"), 0)
-    entries = changes.select(raw.alias("raw"), typed.alias("typed")).where(F.col("raw").isNotNull()).select(
+    objects = changes.select("line", F.explode(parse_only(F.col("line"), "map<string,string>")).alias("raw"))
+    typed = F.explode(parse_only(F.col("line"), "map<string,variant>"))
+    entries = objects.select("raw", typed.alias("typed")).select(
         F.inline(F.arrays_zip(F.map_keys("typed").alias("field"), F.map_values("typed").alias("value"),
                               F.map_values("raw").alias("text"))))
     kinds = entries.select("field", _kind(F.schema_of_variant("value"), F.col("text")).alias("kind"))

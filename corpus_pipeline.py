@@ -26,8 +26,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies: the one with the smallest doc_id."""
-    return docs.join(group_near_copies(docs, percent=80).filter("NOT kept"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-copies: the one with the smallest doc_id. Of repeated rows, one stays."""
+    copies = group_near_copies(docs, percent=80).filter("NOT kept")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +43,14 @@ def mask_persons(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the mix of sources takes, with their words (``size``) and the words taken, repeats counted."""
-    taken = mix_sources(docs).filter("taken > 0").select("doc_id", F.col("size").alias("mix_size"), F.col("taken").alias("mix_taken"))
-    return docs.join(taken, "doc_id").select(*docs.columns, "mix_size", "mix_taken")
+    """Documents that the mix of sources takes, with their words (``mix_size``) and the words taken, repeats counted.
+
+    Different texts under one doc_id all get the larger figures of theirs.
+    """
+    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("mix_id")).agg(
+        F.max("size").alias("mix_size"), F.max("taken").alias("mix_taken")).filter("mix_taken > 0")
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["mix_id"])).select(
+        *(docs[name] for name in docs.columns), taken["mix_size"], taken["mix_taken"])
 
 
 STAGES = [

@@ -10,7 +10,7 @@ classifier of spans.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.recurrent import fit, sigmoid
 from larder.llm.samples import score_documents, smallest_hashes
+from larder.llm.words import text_slices
 from larder.sources.files import read_table
 
 Span = tuple[str, int, int]
@@ -162,6 +163,19 @@ def _sample(documents: DataFrame, size: int) -> list[str]:
     return [row.text for row in smallest_hashes(rows, size).toLocalIterator()]
 
 
+def _searcher(documents: DataFrame, sample: int) -> Callable[[pa.Array], Iterator[tuple[str, list[Span], list[Span]]]]:
+    """Fit the classifier; the result gives every text with its strict and its further spans."""
+    model = documents.sparkSession.sparkContext.broadcast(SpanClassifier(_sample(documents, sample)))
+
+    def search(texts: pa.Array) -> Iterator[tuple[str, list[Span], list[Span]]]:
+        worth = pc.match_substring_regex(texts, "[0-9@]|(?i:[(\\[]at[)\\]])")
+        for text, some in zip(texts.to_pylist(), worth.to_pylist()):
+            fixed = fixed_spans(text) if some else []
+            yield text, fixed, model.value.spans(text, fixed) if some else []
+
+    return search
+
+
 def find_personal_data(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Each document's doc_id, and its spans as arrays of (kind, start, end): ``fixed`` and ``further``.
 
@@ -169,20 +183,16 @@ def find_personal_data(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) ->
     Null and empty texts have no spans. At most ``sample`` texts that hold a digit or @ are read to fit the classifier;
     every text is searched whole.
     """
-    model = documents.sparkSession.sparkContext.broadcast(SpanClassifier(_sample(documents, sample)))
+    search = _searcher(documents, sample)
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     rows = lambda spans: [dict(zip(("kind", "start", "end"), s)) for s in spans]
 
-    def search(texts: pa.Array) -> list[pa.Array]:
-        fixed, further = [], []
-        for text, some in zip(texts, pc.match_substring_regex(texts, "[0-9@]|(?i:[(\\[]at[)\\]])").to_pylist()):
-            text = text.as_py() if some else ""
-            fixed.append(fixed_spans(text))
-            further.append(model.value.spans(text, fixed[-1]))
-        return [pa.array(map(rows, fixed), span), pa.array(map(rows, further), span)]
+    def columns(texts: pa.Array) -> list[pa.Array]:
+        found = [(rows(fixed), rows(further)) for _, fixed, further in search(texts)]
+        return [pa.array([spans[k] for spans in found], span) for k in (0, 1)]
 
     kind = "array<struct<kind string, start bigint, end bigint>>"
-    return score_documents(documents, search, [("fixed", kind), ("further", kind)])
+    return score_documents(documents, columns, [("fixed", kind), ("further", kind)])
 
 
 def joined_spans(spans: Column | str) -> Column:
@@ -199,26 +209,34 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         joined_spans(F.concat("fixed", "further")).alias("spans"))
 
 
-def mask_personal_data(documents: DataFrame) -> DataFrame:
-    """The documents with every span of personal data replaced by its kind in brackets; overlapping spans become one.
+def masked(text: str, spans: list[Span]) -> str:
+    """The text with every span replaced by its kind in brackets; overlapping spans become one."""
+    parts, done = [], 0
+    for start, end, kind in sorted((start, end, kind) for kind, start, end in spans):
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+def mask_personal_data(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """The documents with their personal data masked, in one pass and without a shuffle.
 
-    All columns stay; ``n_chars`` follows the new text. A null text stays null.
+    All rows and columns stay, repeated ones too; ``n_chars``, if there, follows the new text. A null text stays null.
     """
-    found = find_personal_data(documents).select("doc_id", F.sort_array(F.transform(
-        F.concat("fixed", "further"), lambda s: F.struct(s["start"], s["end"], s["kind"]))).alias("spans"))
-    found = found.filter(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("done"))
-
-    def put(state, s):
-        between = F.substring(F.col("text"), (state["done"] + 1).cast("int"), (s["start"] - state["done"]).cast("int"))
-        return F.when(s["start"] < state["done"], F.struct(
-            state["text"].alias("text"), F.greatest(state["done"], s["end"]).alias("done"))).otherwise(F.struct(
-                F.concat(state["text"], between, F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("text"), s["end"].alias("done")))
-
-    masked = F.aggregate("spans", start, put, lambda state: F.concat(
-        state["text"], F.substring(F.col("text"), (state["done"] + 1).cast("int"), F.lit(2**31 - 1))))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked)
-    return (
-        documents.join(found, "doc_id", "left").withColumn("text", text)
-        .withColumn("n_chars", F.char_length("text").cast("bigint")).select(documents.columns)
-    )
+    search = _searcher(documents, sample)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in text_slices(batch.column("text")):
+                part = batch.slice(at, len(texts))
+                old, names = part.column("text"), part.schema.names
+                new = pa.array([masked(text, fixed + further) for text, fixed, further in search(texts)], old.type)
+                new = pc.if_else(old.is_null(), pa.scalar(None, old.type), new)
+                part = part.set_column(names.index("text"), "text", new)
+                if "n_chars" in names:
+                    lengths = pc.utf8_length(new).cast(part.column("n_chars").type)
+                    part = part.set_column(names.index("n_chars"), "n_chars", lengths)
+                yield part
+
+    return documents.mapInArrow(run, documents.schema)

@@ -20,3 +20,22 @@ def test_stages_take_effect(spark, prose, tmp_path):
     assert left["personal data"][203].text.endswith("to [EMAIL]")
     assert all(r.mix_taken > 0 for r in left["mixing"].values())
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(left["mixing"])
+
+
+def test_stages_keep_odd_rows_whole(spark, documents, prose, tmp_path):
+    # Made-up documents: a repeated row, two texts under one doc_id, no doc_id, no text, a mail address in one of two.
+    rows = [(1, prose(60, 1), "a"), (1, prose(60, 1), "a"), (2, prose(60, 2), "a"), (2, f"{prose(60, 3)} to ann@example.com", None),
+            (None, prose(60, 4), "b"), (3, None, "b"), (4, "", None)]
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    stages = dict(corpus_pipeline.STAGES)
+    docs = documents(rows)
+    kept = stages["near copies"](spark, docs, str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted({(i or 0, t or "") for i, t, _ in rows})
+    clean = {(r.doc_id, r.text) for r in stages["personal data"](spark, kept, str(tmp_path)).collect()}
+    assert {(2, prose(60, 2)), (2, f"{prose(60, 3)} to [EMAIL]"), (3, None), (4, "")} <= clean
+    mixed = stages["mixing"](spark, kept, str(tmp_path)).collect()
+    assert sorted(r.doc_id or 0 for r in mixed) == [0, 1, 2, 2] and all(r.mix_size >= 60 for r in mixed)
+    for stage in stages.values():
+        empty = stage(spark, docs.limit(0), str(tmp_path))
+        assert empty.count() == 0 and set(docs.columns) <= set(empty.columns)

@@ -1,7 +1,7 @@
 """Command line: run one job over a folder of input tables.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files larder.zip larder/__main__.py \
-        <job> <folder> [--output <path>] [--show N] [--state <folder>]
+        <job> <folder> [--output <path>] [--show N] [--state <folder>] [--landed <files>]
     python -m larder <job> <folder>          (local mode)
 
 Without ``--output`` the first rows are printed; with it the result is
@@ -44,12 +44,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--state", help="folder in which the job goes on from its last run, and leaves its results for the next")
+    parser.add_argument("--landed", help="folder or glob of JSON-line files to load instead of the change table")
     args = parser.parse_args(argv)
     job = available[args.job]
     if args.state and "state" not in signature(job).parameters:
         parser.error(f"{args.job} carries nothing from run to run, so it takes no --state")
+    if args.landed and "landed" not in signature(job).parameters:
+        parser.error(f"{args.job} loads no change files, so it takes no --landed")
     spark = SparkSession.builder.appName(f"larder-{args.job}").getOrCreate()
-    result = job(spark, args.folder, **({"state": args.state} if args.state else {}))
+    options = {name: value for name, value in (("state", args.state), ("landed", args.landed)) if value}
+    result = job(spark, args.folder, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -20,6 +20,7 @@ from larder.plans.reference_sql import json_number_sql
 from larder.operators import sync_log as log_ops
 from larder.session import new_location
 from larder.sources import change_feed as feed_ops
+from larder.sources.documents import scan_change_files
 from larder.sources.files import read_table, write_version
 from larder.sources.state import State
 
@@ -494,18 +495,22 @@ def run_delta_load(bronze: DataFrame, changes: DataFrame, packagings: DataFrame
         winners.unpersist()
 
 
-def _delta_load(spark: SparkSession, folder: str) -> DeltaLoad:
-    return run_delta_load(read_table(spark, folder, "catalog_products"), _changes(spark, folder))
+def _delta_load(spark: SparkSession, folder: str, landed: str | None) -> DeltaLoad:
+    changes = scan_change_files(spark, landed) if landed else _changes(spark, folder)
+    return run_delta_load(read_table(spark, folder, "catalog_products"), changes)
 
 
-def load_delta_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch delta load of all change files; returns the new products version."""
-    return spark.read.parquet(_delta_load(spark, folder).products_path).select(*DELTA_COLUMNS)
+def load_delta_products(spark: SparkSession, folder: str, landed: str | None = None) -> DataFrame:
+    """Batch delta load of all change lines; returns the new products version.
+
+    With ``landed``, a folder or glob of JSON-line files, their lines are loaded instead of the change table's.
+    """
+    return spark.read.parquet(_delta_load(spark, folder, landed).products_path).select(*DELTA_COLUMNS)
 
 
-def load_delta_packagings(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch delta load of all change files; returns the new packaging rows."""
-    return spark.read.parquet(_delta_load(spark, folder).packagings_path).select(*PACKAGING_COLUMNS)
+def load_delta_packagings(spark: SparkSession, folder: str, landed: str | None = None) -> DataFrame:
+    """Batch delta load of all change lines, or of ``landed`` files; returns the new packaging rows."""
+    return spark.read.parquet(_delta_load(spark, folder, landed).packagings_path).select(*PACKAGING_COLUMNS)
 
 
 def feed_nutriments_wide(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Product documents as landed files: JSON lines and typed bronze rows.
 
 ``scan_change_files`` reads landed JSON-line files (gzip or plain) as change
-rows, one per line, keeping the file name and each line's position in its
-file. Gzip files do not split, so a file is read by one task; parallelism
-comes from the number of files. ``to_bronze`` types documents into the
+rows, one per line, numbered in the order of arrival. Gzip files do not
+split, so a file is read by one task; parallelism comes from the number of
+files. ``to_bronze`` types documents into the
 unified bronze schema in one parse per document.
 """
 
@@ -65,20 +65,32 @@ def source_select(df: DataFrame, fields: Sequence[str], country: str = "canada",
 
 
 def scan_change_files(spark: SparkSession, path: str) -> DataFrame:
-    """Landed JSON-line files as change rows: file_name, line_no (from 1) and line.
+    """Landed JSON-line files as change rows: change_id, file_name, line_no, landed_at and line.
 
-    Line numbers come from each line's position in its file: the text
-    source reads a (non-splittable) gzip file in one task, in order, so
-    ``monotonically_increasing_id`` ranks lines of one file consecutively.
-    Numbering is a window per file, whose size is one landed file.
+    ``landed_at`` is the file's modification time, ``line_no`` counts from 1
+    in each file, and ``change_id`` from 1 over all files by landing time and
+    name. Only line counts per file split are put in order; the lines
+    themselves are not sorted, so a large plain file stays many tasks.
     """
+    split = ["landed_at", "file_name", "_start"]
     lines = spark.read.text(path).select(
+        F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    earlier = lambda window: F.coalesce(
+        F.sum("_lines").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    splits = lines.groupBy(*split).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines")).select(
+        *split, "_first",
+        earlier(Window.orderBy(*split)).alias("_before"),
+        earlier(Window.partitionBy("file_name").orderBy("_start")).alias("_before_in_file"),
     )
-    per_file = Window.partitionBy("file_name").orderBy("_pos")
-    return lines.select("file_name", F.row_number().over(per_file).cast("bigint").alias("line_no"), "line")
+    in_split = F.col("_pos") - F.col("_first") + 1
+    return lines.join(splits, split).select(
+        (F.col("_before") + in_split).alias("change_id"), "file_name",
+        (F.col("_before_in_file") + in_split).alias("line_no"), "landed_at", "line")
 
 
 def read_change_files_strict(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -43,6 +43,24 @@ def test_scan_change_files_numbers_lines(spark):
                     ("b.json.gz", 1, '{"code":"3"}')]
 
 
+def test_large_plain_files_are_numbered_across_splits(spark):
+    folder = tempfile.mkdtemp(prefix="landed-")
+    for k, name in enumerate(("z.json", "a.json")):
+        path = os.path.join(folder, name)
+        with open(path, "w") as handle:
+            handle.writelines(f'{{"code":"{name}-{i}"}}\n' for i in range(1, 3001))
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = scan_change_files(spark, folder).orderBy("change_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.change_id for r in rows] == list(range(1, 6001))
+    assert [r.line for r in rows] == [f'{{"code":"{name}-{i}"}}' for name in ("z.json", "a.json") for i in range(1, 3001)]
+    assert [r.line_no for r in rows] == 2 * list(range(1, 3001))
+
+
 def test_user_encoder_runs_in_batches(spark):
     df = spark.createDataFrame([("1", "apple pie"), ("2", ""), ("3", None)], "code string, document string")
 

@@ -5,10 +5,13 @@ similarity of their sets reaches the threshold, and linked documents form a grou
 
 1. Every document gets a SetSketch: registers that keep exponentially spaced, truncated minima of the set.
    Documents with equal sets are one class and go on as one row.
-2. Bands of registers are hashed. Documents that share a band meet the smallest document of that band, and the pair
-   stays if the joint likelihood of both sketches allows a similarity near the threshold. This gives loose groups.
-3. Within a loose group all full sets are compared, in blocks of bounded size, so no task holds a whole large group.
-   A block returns links that span its components, never all pairs.
+2. Bands of registers are hashed. Documents that share a band, directly or through others, form a loose group.
+3. Within a loose group all sketches are compared. A pair stays linked if the joint likelihood of both sketches allows a
+   similarity near the threshold. This splits loose groups into close ones.
+4. Within a close group all full sets are compared.
+
+Groups are compared in blocks of bounded size, so no task holds a whole large group. A block returns links that span its
+components, never all pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ RATE = 20.0
 MARGIN = 0.15
 BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 500_000
+BLOCK_SKETCHES = 1024
 
 _ODD = seeds(REGISTERS, salt=2) | np.uint64(1)
 _FLIP = seeds(REGISTERS, salt=3)
@@ -88,10 +92,9 @@ def _bands(similarity: float):
     return run
 
 
-def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Most likely Jaccard similarity of sets with known sizes, from how often either sketch's register is greater."""
-    above, below = (a > b).sum(axis=1), (a < b).sum(axis=1)
-    same = a.shape[1] - above - below
+def _likelihood(above: np.ndarray, below: np.ndarray, size_a: np.ndarray, size_b: np.ndarray):
+    """The log-likelihood of a Jaccard similarity, given how many registers of a are greater and less than b's."""
+    same = REGISTERS - above - below
     u = size_a / (size_a + size_b)
     v = 1 - u
     chance = lambda x: -np.log1p(-np.clip(x, 1e-12, 1) * (BASE - 1) / BASE) / np.log(BASE)
@@ -100,7 +103,13 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b
         p, q = chance(u - v * j), chance(v - u * j)
         return above * np.log(p) + below * np.log(q) + same * np.log(np.maximum(1 - p - q, 1e-12))
 
-    low, high = np.zeros(len(u)), np.minimum(u / v, v / u)
+    return likelihood, np.minimum(u / v, v / u)
+
+
+def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Most likely Jaccard similarity of sets with known sizes, from how often either sketch's register is greater."""
+    likelihood, high = _likelihood((a > b).sum(axis=1), (a < b).sum(axis=1), size_a, size_b)
+    low = np.zeros(len(high))
     for _ in range(30):
         third = (high - low) / 3
         left = likelihood(low + third) < likelihood(high - third)
@@ -108,16 +117,24 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b
     return (low + high) / 2
 
 
-def _near(least: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                sketch = [np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, REGISTERS)
-                          for k in (2, 3)]
-                sizes = [batch.column(k).to_numpy(zero_copy_only=False).astype(float) for k in (4, 5)]
-                yield batch.select([0, 1]).filter(pa.array(estimate_similarity(*sketch, *sizes) >= least))
+def likely_links(sketches: np.ndarray, sizes: np.ndarray, least: float) -> np.ndarray:
+    """For all pairs of sketches, whether their most likely similarity is at least so high.
 
-    return run
+    The likelihood has one peak, so the peak is not below ``least`` if the likelihood still rises there.
+    """
+    columns = np.ascontiguousarray(sketches.T)
+    near = np.zeros((len(sizes), len(sizes)), bool)
+    for at in range(0, len(sizes), 256):
+        above, below = np.zeros((2, min(256, len(sizes) - at), len(sizes)), np.uint8)
+        for column in columns:
+            above += column[at : at + 256, None] > column
+            below += column[at : at + 256, None] < column
+        few = np.minimum(sizes[at : at + 256, None], sizes)
+        row, other = np.nonzero((above + below < REGISTERS) & (few >= least * np.maximum(sizes[at : at + 256, None], sizes)))
+        likelihood, _ = _likelihood(
+            above[row, other].astype(float), below[row, other].astype(float), sizes[at + row], sizes[other])
+        near[at + row, other] = likelihood(least + 1e-4) >= likelihood(least)
+    return near
 
 
 def linked_members(sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -139,11 +156,15 @@ def linked_members(sets: list[np.ndarray], block: np.ndarray, percent: int) -> l
         present = np.zeros((len(sets), width), np.float32)
         present[owner[a:b], column[a:b] - at] = 1
         common += present @ present.T
-    near = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    return spanning_links(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common), block)
+
+
+def spanning_links(near: np.ndarray, block: np.ndarray) -> list[tuple[int, int]]:
+    """Positions of links that span the components of a symmetric matrix of links; of two blocks, only links across them."""
     if block.min() != block.max():
         near &= block[:, None] != block[None, :]
-    links, left = [], np.ones(len(sets), bool)
-    for root in range(len(sets)):
+    links, left = [], np.ones(len(near), bool)
+    for root in range(len(near)):
         if left[root]:
             left[root], edge = False, np.array([root])
             while len(edge):
@@ -167,18 +188,38 @@ def _compare(percent: int):
     return run
 
 
-def _loose_pairs(classes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of a class and the smallest class of a band, whose sketches allow the wanted similarity."""
+def _compare_sketches(least: float):
+    def run(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        sketches = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        near = likely_links(sketches, table["n_shingles"].to_numpy().astype(float), least)
+        links = np.array(spanning_links(near, table["block"].to_numpy()), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
+    return run
+
+
+def _band_links(classes: DataFrame, similarity: float) -> DataFrame:
+    """Links of each class with the smallest class of every band it is in."""
     bands = classes.select("doc_id", "registers").mapInArrow(_bands(similarity), "doc_id bigint, band bigint")
     first = bands.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    pairs = bands.join(first.drop("n"), "band").filter("doc_id != first").select("doc_id", "first").distinct()
-    a = classes.select("doc_id", F.col("registers").alias("sketch_a"), F.col("n_shingles").alias("size_a"))
-    b = classes.select(F.col("doc_id").alias("first"), F.col("registers").alias("sketch_b"),
-                       F.col("n_shingles").alias("size_b"))
+    return bands.join(first.drop("n"), "band").filter("doc_id != first").select("doc_id", "first").distinct()
+
+
+def _in_blocks(links: DataFrame, classes: DataFrame, documents: int, shingles: int | None = None) -> DataFrame:
+    """Linked classes, dealt to blocks of about so many documents and shingles, once for each pair of blocks in a group."""
+    linked = connected_components(links)
+    members = linked.union(linked.select("component", "component").distinct()).toDF("doc_id", "group")
+    sized = members.join(classes.select("doc_id", "n_shingles"), "doc_id") if shingles else members
+    parts = F.count("*") / documents
+    blocks = sized.groupBy("group").agg(
+        F.ceil(F.greatest(parts, F.sum("n_shingles") / shingles) if shingles else parts).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
     return (
-        pairs.join(a, "doc_id").join(b, "first")
-        .select("doc_id", "first", "sketch_a", "sketch_b", "size_a", "size_b")
-        .mapInArrow(_near(similarity - MARGIN), "doc_id bigint, first bigint")
+        members.join(blocks, "group")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        .withColumn("other", other)
+        .select("doc_id", "group", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
     )
 
 
@@ -197,20 +238,14 @@ def group_near_copies(documents: DataFrame, percent: int = 85) -> DataFrame:
     filled = sketches.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = filled.groupBy(same).agg(F.min("doc_id").alias("class_id"))
     classes = filled.join(firsts.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    loose = connected_components(_loose_pairs(classes, percent / 100))
-    members = loose.union(loose.select("component", "component").distinct()).toDF("doc_id", "loose")
-    sized = members.join(classes.select("doc_id", "n_shingles"), "doc_id")
-    blocks = sized.groupBy("loose").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    dealt = (
-        members.join(blocks, "loose")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", other)
-        .select("doc_id", "loose", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    loose = _in_blocks(_band_links(classes, percent / 100), classes, BLOCK_SKETCHES)
+    likely = (
+        loose.join(classes.select("doc_id", "n_shingles", "registers"), "doc_id").groupBy("group", "one", "two")
+        .applyInArrow(_compare_sketches(percent / 100 - MARGIN), "a bigint, b bigint")
     )
+    close = _in_blocks(likely, classes, BLOCK_DOCUMENTS, BLOCK_SHINGLES)
     links = (
-        dealt.join(texts, "doc_id").groupBy("loose", "one", "two")
+        close.join(texts, "doc_id").groupBy("group", "one", "two")
         .applyInArrow(_compare(percent), "a bigint, b bigint")
     )
     groups = connected_components(links).toDF("class_id", "component_id")

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 
 from larder.llm.components import connected_components
@@ -13,12 +15,11 @@ def shingles(text):
 def brute_force(rows, percent):
     sets = {i: shingles(t) for i, t, _ in rows}
     component = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in sets
+             if sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if both and 100 * both >= percent * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
     return {i: (len(sets[i]), component[i]) for i in sets}
 
 
@@ -34,6 +35,18 @@ def test_groups_equal_brute_force(documents, prose):
     assert got == brute_force(rows, 85)
 
 
+def test_light_copies_among_many_heavy_ones_are_linked(documents, prose):
+    rows = []
+    for copy in range(402):  # a made-up article: 400 copies with 14 to 18 of its words changed, then two with 2 words changed
+        words, changes = prose(300, 50).split(), random.Random(copy)
+        for at in changes.sample(range(300), 2 if copy >= 400 else changes.randint(14, 18)):
+            words[at] = f"new{copy}x{at}"
+        rows.append((copy, " ".join(words), "a"))
+    want = brute_force(rows, 85)
+    assert want[401][1] == 400
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_copies(documents(rows), 85).collect()} == want
+
+
 def test_empty_table_and_missing_ids(documents):
     assert group_near_copies(documents([])).collect() == []
     rows = group_near_copies(documents([(None, "a b c d e f", "s"), (1, "a b c d e f", "s"), (2, "a b c d e f", "s")])).collect()

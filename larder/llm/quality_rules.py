@@ -16,9 +16,8 @@ from larder.sources.files import read_table
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED = 50
-#: A line is common if it occurs in at least so many distinct texts of a source, and in this share of them.
+#: A line is common if it occurs in at least so many distinct texts of a source, however large the source is.
 COMMON_TEXTS = 20
-COMMON_SHARE = 0.02
 #: A document is depleted if less than this share of its words is left.
 LEAST_LEFT = 0.1
 
@@ -77,12 +76,10 @@ def common_line_words(documents: DataFrame) -> DataFrame:
         .select("doc_id", "source", "text_print", "at", F.xxhash64(normal(F.col("line"))).alias("line"),
                 word_count(F.col("line")).alias("line_words"))
     )
-    texts = documents.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(
-        F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
     common = (
         lines.groupBy("source", "line", "text_print").agg(F.lit(1).alias("one"))
         .groupBy("source", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= COMMON_TEXTS)
-        .join(texts, "source").filter(F.col("n") >= COMMON_SHARE * F.col("texts")).select("source", "line")
+        .select("source", "line")
     )
     return (
         lines.join(common, ["source", "line"]).select("doc_id", "text_print", "at", "line_words").distinct()

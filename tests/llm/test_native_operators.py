@@ -58,3 +58,11 @@ def test_documents_of_common_lines_are_rejected(documents, prose):
     rows = [(i, f"{notice}\n{prose(80, 100 + i)}", "a") for i in range(30)] + [(99, f"{notice}\nonly this", "a"), (100, notice, "b")]
     kept = {r.doc_id: r.kept for r in judge_documents(documents(rows)).collect()}
     assert not kept[99] and all(kept[i] for i in (*range(30), 100))
+
+
+def test_common_lines_do_not_depend_on_the_size_of_the_source(documents, prose):
+    notice = prose(60, 1)
+    rows = [(i, f"{notice}\n{prose(80, 100 + i)}", "a") for i in range(25)] + [(99, notice, "a")]
+    rows += [(1000 + i, prose(5, 1000 + i), "a") for i in range(1500)]
+    got = {r.doc_id: r for r in judge_documents(documents(rows)).collect()}
+    assert got[99].common_words == 60 and not got[99].kept and got[0].kept

@@ -1,8 +1,8 @@
 """Rules on counts inside a text, and on lines that many texts of a source share.
 
 Lines such as menus, notices and slogans occur in many different texts of one source. They are found by hashing
-normalised lines and counting the distinct texts that hold them. A document with hardly a word left without them is
-rejected, as is one that fails the rules on its own counts.
+normalised lines and counting the distinct texts that hold them, and are removed. A document is rejected if it fails the
+rules on its counts, before or after that, or if hardly any of its words is left.
 """
 
 from __future__ import annotations
@@ -53,18 +53,18 @@ def text_counts(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: trimmed(line) != "")
     counted = documents.select(
-        "doc_id", F.xxhash64("text").alias("text_print"), words(F.col("text")).alias("words"),
+        "doc_id", "text", F.xxhash64("text").alias("text_print"), words(F.col("text")).alias("words"),
         _without(text, SPACES).cast("bigint").alias("word_chars"),
         (F.char_length(text) - _without(text, SYMBOLS)).cast("bigint").alias("n_symbols"), lines.alias("lines"))
     counted = counted.select(
-        "doc_id", "text_print", "words", F.size("words").cast("bigint").alias("n_words"), "word_chars", "n_symbols",
+        "doc_id", "text", "text_print", "words", F.size("words").cast("bigint").alias("n_words"), "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"))
     return _repeated_words(counted).withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words")))
 
 
-def common_line_words(documents: DataFrame) -> DataFrame:
-    """How many words of a document stand in lines common to its source, for documents that have such lines.
+def common_lines(documents: DataFrame) -> DataFrame:
+    """Places of lines common to the source and how many words they hold, for documents that have such lines.
 
     Copies of one text count once: they are no sign that a line is a notice.
     """
@@ -83,22 +83,30 @@ def common_line_words(documents: DataFrame) -> DataFrame:
     )
     return (
         lines.join(common, ["source", "line"]).select("doc_id", "text_print", "at", "line_words").distinct()
-        .groupBy("doc_id", "text_print").agg(F.sum("line_words").alias("common_words"))
+        .groupBy("doc_id", "text_print").agg(F.sum("line_words").alias("common_words"), F.collect_list("at").alias("places"))
     )
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
-    """Each document's doc_id, counts, base_failed, common_words and kept.
+    """Each document's doc_id, counts, base_failed, common_words, kept, and text without its common lines.
 
-    ``documents`` has ``doc_id``, ``text`` and ``source``; further columns are ignored and repeated rows stay. A null
-    text has no words and fails. A null source is a source of its own, the same as an empty one.
+    ``documents`` has ``doc_id``, ``text`` and ``source``; further columns are ignored and repeated rows stay. The counts
+    are those of the whole text. A null text has no words and fails. A null source is a source of its own, the same as an
+    empty one.
     """
-    judged = text_counts(documents).join(common_line_words(documents), ["doc_id", "text_print"], "left")
+    judged = text_counts(documents).join(common_lines(documents), ["doc_id", "text_print"], "left")
     common = F.coalesce("common_words", F.lit(0)).cast("bigint")
-    depleted = F.col("n_words") - common < LEAST_LEFT * F.col("n_words")
+    own_lines = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("places", at))
+    shortened = F.col("places").isNotNull()
+    judged = judged.withColumn("text", F.when(shortened, F.array_join(own_lines, "\n")).otherwise(F.col("text")))
+    judged = _repeated_words(
+        judged.withColumnRenamed("n_repeat_words", "n_repeat_whole")
+        .withColumn("words", F.when(shortened, words(F.col("text"))).otherwise(F.array().cast("array<string>"))))
+    left = F.col("n_words") - common
+    depleted = (left < LEAST_WORDS) | (left < LEAST_LEFT * F.col("n_words")) | (100 * F.col("n_repeat_words") > MOST_REPEATED * left)
     return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        common.alias("common_words"), (~F.col("base_failed") & ~depleted).alias("kept"))
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", F.col("n_repeat_whole").alias("n_repeat_words"),
+        "base_failed", common.alias("common_words"), (~F.col("base_failed") & ~depleted).alias("kept"), "text")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

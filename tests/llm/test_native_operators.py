@@ -66,3 +66,13 @@ def test_common_lines_do_not_depend_on_the_size_of_the_source(documents, prose):
     rows += [(1000 + i, prose(5, 1000 + i), "a") for i in range(1500)]
     got = {r.doc_id: r for r in judge_documents(documents(rows)).collect()}
     assert got[99].common_words == 60 and not got[99].kept and got[0].kept
+
+
+def test_common_lines_are_removed_and_the_rest_is_judged(documents, prose):
+    notice = prose(50, 1)
+    rows = [(i, f"{prose(40, 100 + i)}\n{notice}\n\n{prose(40, 200 + i)}", "a") for i in range(25)]
+    rows += [(98, f"{notice}\n{'same old words ' * 16}{prose(3, 5)}\n{prose(30, 6)}", "a"), (99, f"{notice}\n{prose(10, 7)}", "a"), (100, None, "a")]
+    got = {r.doc_id: r for r in judge_documents(documents(rows)).collect()}
+    assert all(got[i].kept and got[i].text == f"{prose(40, 100 + i)}\n\n{prose(40, 200 + i)}" for i in range(25))
+    assert (got[99].text, got[99].base_failed, got[99].kept) == (prose(10, 7), False, False)
+    assert (got[98].base_failed, got[98].kept, got[100].text) == (False, False, None)

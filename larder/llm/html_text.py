@@ -3,7 +3,8 @@
 All pages of a host are merged into one tree of nodes: an element's path of tags and classes. A node whose content and
 presentation hardly vary from page to page is template, not text. Its importance is the entropy of both, from 0 (always
 the same) to 1 (always different). Branches of low importance are removed, as are elements that their tag, class or role
-declares to be navigation, adverts, forms and the like: those may differ on every page.
+declares to be navigation, adverts, forms and the like, as those may differ on every page, unless they hold the page's
+article or most of its text.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s
              "time tt u var wbr".split())
 CLUTTER_TAGS = set("aside audio button canvas dialog footer form head iframe menu nav noscript object script select style "
                    "svg template textarea title video".split())
+#: Text in these is never the page's, whatever its length.
+NO_TEXT_TAGS = CLUTTER_TAGS - {"aside", "dialog", "footer", "form"}
 CLUTTER_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related "
                     "reply replies share sharing sidebar social sponsor sponsored subscribe widget".split())
@@ -56,34 +59,71 @@ def _print(text: str) -> int:
 
 
 class Page(HTMLParser):
-    """Blocks of text with their element's path; path and hashed content and presentation of elements outside articles."""
+    """A page's blocks of text and its elements, without clutter.
+
+    A block has its element's path, whether it is in an article, and its text. A node has the path and the hashed content and
+    presentation of an element outside articles.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.stack: list[list] = [["", "", False, False, 0, []]]  # tag, path, clutter, in the article, first block, children
-        self.blocks: list[tuple[str, bool, str]] = []
-        self.nodes: set[tuple[str, int, int]] = set()
-        self.pieces: list[str] = []
+        self.stack: list[list] = [["", "", 0, 0, 0, []]]  # tag, path, clutter, article, first block, children
+        self.above = [0]  # for each clutter element, the one around it; the first stands for none, -1 for text never kept
+        self.articles = [0]  # for each outermost article, the clutter element around it; the first stands for none
+        self.found: list[tuple[str, int, list[tuple[int, str]]]] = []
+        self.elements: list[tuple[str, int, int, int, str]] = []
+        self.pieces: list[tuple[int, str]] = []
         self.feed(html)
         self.close()
         while len(self.stack) > 1:
             self._leave()
         self._end_block()
+        self._judge()
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self.pieces).split())
-        self.pieces = []
-        if text:
+        if any(text and not text.isspace() for _, text in self.pieces):
             holder = next(x for x in reversed(self.stack) if x[0] not in INLINE)
-            self.blocks.append((holder[1], holder[3], text))
+            self.found.append((holder[1], holder[3], self.pieces))
+        self.pieces = []
 
     def _leave(self) -> None:
         if self.stack[-1][0] not in INLINE:
             self._end_block()
         tag, path, clutter, article, first, children = self.stack.pop()
-        if not (clutter or article or tag in INLINE) and first < len(self.blocks) and len(self.stack) <= DEEPEST:
-            content = " ".join(text for _, _, text in self.blocks[first:])
-            self.nodes.add((path, _print(content), _print(" ".join(children))))
+        if clutter >= 0 and not article and tag not in INLINE and first < len(self.found) and len(self.stack) <= DEEPEST:
+            self.elements.append((path, clutter, first, len(self.found), " ".join(children)))
+
+    def _holders(self) -> set[int]:
+        """Clutter elements that hold the page's article or most of its text, and so are none."""
+        within, inside = [0] * len(self.above), [0] * len(self.articles)
+        for _, article, pieces in self.found:
+            for clutter, text in pieces:
+                size = len("".join(text.split()))
+                within[clutter] += size
+                if clutter == self.articles[article]:
+                    inside[article] += size
+        if any(size and not clutter for size, clutter in zip(inside[1:], self.articles[1:])):
+            return {0}
+        open_text, total = within[0], sum(within)
+        for at in range(len(within) - 1, 0, -1):
+            within[self.above[at]] += within[at]
+        holders = {at for at in range(1, len(within)) if 2 * within[at] > total} | {0}
+        largest = max(range(len(inside)), key=lambda at: inside[at] if at else 0)
+        at = self.articles[largest] if inside[largest] > open_text else 0
+        while at:
+            holders.add(at)
+            at = self.above[at]
+        return holders
+
+    def _judge(self) -> None:
+        holders = self._holders() if len(self.above) > 1 else {0}
+        kept = [True]
+        for at in range(1, len(self.above)):
+            kept.append(at in holders and kept[self.above[at]])
+        texts = [" ".join("".join(text for clutter, text in pieces if kept[clutter]).split()) for _, _, pieces in self.found]
+        self.blocks = [(path, article > 0, text) for text, (path, article, _) in zip(texts, self.found) if text]
+        self.nodes = {(path, _print(content), _print(style)) for path, clutter, first, end, style in self.elements
+                      if kept[clutter] and (content := " ".join(filter(None, texts[first:end])))}
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         for at in range(len(self.stack) - 1, 0, -1):
@@ -101,7 +141,7 @@ class Page(HTMLParser):
             self._close(CLOSES_SAME[tag], HOLDS[tag])
         if tag in EMPTY:
             if tag in ("br", "hr"):
-                self.pieces.append(" ")
+                self.pieces.append((0, " "))
             return
         if tag not in INLINE:
             self._end_block()
@@ -109,18 +149,25 @@ class Page(HTMLParser):
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")}
         hidden = "hidden" in named or named.get("aria-hidden") == "true"
         label, clutter = _describe(tag, named.get("class", ""), f"{named.get('id', '')} {named.get('role', '')}", hidden)
-        article = above[3] or tag in ("article", "main")
-        clutter = clutter or above[2] or tag == "header" and not article
+        inside, article = above[2], above[3]
+        if tag in NO_TEXT_TAGS:
+            inside = -1
+        elif inside >= 0 and (clutter or tag == "header" and not article):
+            self.above.append(inside)
+            inside = len(self.above) - 1
+        if tag in ("article", "main") and not article and inside >= 0:
+            self.articles.append(inside)
+            article = len(self.articles) - 1
         above[5].append(label)
-        self.stack.append([tag, above[1] if tag in INLINE or len(self.stack) > DEEPEST else f"{above[1]}/{label}", clutter, article, len(self.blocks), []])
+        self.stack.append([tag, above[1] if tag in INLINE or len(self.stack) > DEEPEST else f"{above[1]}/{label}", inside, article, len(self.found), []])
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in EMPTY:
             self._close({tag}, set() if tag in INLINE else {"article"} - {tag} if tag == "p" else set())
 
     def handle_data(self, data: str) -> None:
-        if not self.stack[-1][2]:
-            self.pieces.append(data)
+        if self.stack[-1][2] >= 0:
+            self.pieces.append((self.stack[-1][2], data))
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,3 +20,10 @@ def test_articles_and_site_templates(spark):
     assert [got[i].text for i in range(100, 105)] == ["A B c", "", "", "plain <text> only", "deep"]
     assert got[100].n_chars == 5
     assert extract_text(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_elements_around_the_text_are_no_clutter():
+    texts = lambda html: [text for _, _, text in Page(html).blocks]
+    assert texts("<div class='has-sidebar'><article><p>Story</article><div class=ad>Buy</div></div>") == ["Story"]
+    assert texts("<body><form><nav>Menu</nav><div>A long story</div><div class=share>Share</div></form>") == ["A long story"]
+    assert texts("<article>Story</article><div class=comments><article>A much longer comment</article></div>") == ["Story"]

@@ -2,9 +2,10 @@
 
 All pages of a host are merged into one tree of nodes: an element's path of tags and classes. A node whose content and
 presentation hardly vary from page to page is template, not text. Its importance is the entropy of both, from 0 (always
-the same) to 1 (always different). Branches of low importance are removed, as are elements that their tag, class or role
-declares to be navigation, adverts, forms and the like, as those may differ on every page, unless they hold the page's
-article or most of its text.
+the same) to 1 (always different). A block of text stays if its branch is important enough; standing in a marked article
+speaks for it, and standing beside the article that holds most of the page's text speaks against it. Elements that their
+tag, class or role declares to be navigation, adverts, forms and the like are removed, as those may differ on every page,
+unless they hold the page's article or most of its text.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ HOLDS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}
 LEAST_COUNT = 20
 LEAST_IMPORTANCE = 0.3
 CONTENT_WEIGHT = 0.9
+#: What an article's mark adds to the importance of a block or takes from it, and the importance of nodes seen too rarely.
+MARK_WEIGHT = 0.25
+UNKNOWN_IMPORTANCE = 0.5
 #: Elements nested deeper than this belong to the node above them.
 DEEPEST = 50
 BROADCAST_BYTES = 4 << 20
@@ -61,8 +65,8 @@ def _print(text: str) -> int:
 class Page(HTMLParser):
     """A page's blocks of text and its elements, without clutter.
 
-    A block has its element's path, whether it is in an article, and its text. A node has the path and the hashed content and
-    presentation of an element outside articles.
+    A block has its element's path, its mark (1 in an article, -1 beside articles that hold most of the words, otherwise 0)
+    and its text. A node has an element's path and its hashed content and presentation.
     """
 
     def __init__(self, html: str):
@@ -89,8 +93,8 @@ class Page(HTMLParser):
     def _leave(self) -> None:
         if self.stack[-1][0] not in INLINE:
             self._end_block()
-        tag, path, clutter, article, first, children = self.stack.pop()
-        if clutter >= 0 and not article and tag not in INLINE and first < len(self.found) and len(self.stack) <= DEEPEST:
+        tag, path, clutter, _, first, children = self.stack.pop()
+        if clutter >= 0 and tag not in INLINE and first < len(self.found) and len(self.stack) <= DEEPEST:
             self.elements.append((path, clutter, first, len(self.found), " ".join(children)))
 
     def _holders(self) -> set[int]:
@@ -121,7 +125,9 @@ class Page(HTMLParser):
         for at in range(1, len(self.above)):
             kept.append(at in holders and kept[self.above[at]])
         texts = [" ".join("".join(text for clutter, text in pieces if kept[clutter]).split()) for _, _, pieces in self.found]
-        self.blocks = [(path, article > 0, text) for text, (path, article, _) in zip(texts, self.found) if text]
+        words = [len(text.split()) for text in texts]
+        beside = -1 if 2 * sum(n for n, (_, article, _) in zip(words, self.found) if article) > sum(words) else 0
+        self.blocks = [(path, 1 if article else beside, text) for text, (path, article, _) in zip(texts, self.found) if text]
         self.nodes = {(path, _print(content), _print(style)) for path, clutter, first, end, style in self.elements
                       if kept[clutter] and (content := " ".join(filter(None, texts[first:end])))}
 
@@ -171,7 +177,7 @@ class Page(HTMLParser):
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block = pa.struct([("path", pa.string()), ("article", pa.bool_()), ("text", pa.string())])
+    block = pa.struct([("path", pa.string()), ("mark", pa.int32()), ("text", pa.string())])
     node = pa.struct([("path", pa.string()), ("content", pa.int64()), ("style", pa.int64())])
     rows = lambda kind, values: [dict(zip(kind.names, v)) for v in values]
     for batch in batches:
@@ -189,7 +195,7 @@ def host_of(url: Column) -> Column:
 
 
 def site_templates(parsed: DataFrame) -> DataFrame:
-    """Paths of low importance for each host: host and template."""
+    """The importance of each host's paths: host and tree."""
     nodes = parsed.select("host", F.explode("nodes").alias("node")).select("host", "node.*")
     kinds = F.array(F.struct(F.lit(CONTENT_WEIGHT).alias("weight"), F.col("content").alias("value")),
                     F.struct(F.lit(1 - CONTENT_WEIGHT).alias("weight"), F.col("style").alias("value")))
@@ -201,8 +207,7 @@ def site_templates(parsed: DataFrame) -> DataFrame:
         .agg(total.alias("total"), F.when(total > 1, entropy).otherwise(1).alias("entropy"))
         .filter(F.col("total") >= LEAST_COUNT)
         .groupBy("host", "path").agg(F.sum(F.col("weight") * F.col("entropy")).alias("importance"))
-        .filter(F.col("importance") < LEAST_IMPORTANCE)
-        .groupBy("host").agg(F.sort_array(F.collect_list("path")).alias("template"))
+        .groupBy("host").agg(F.sort_array(F.collect_list(F.struct("path", "importance"))).alias("tree"))
     )
 
 
@@ -211,20 +216,25 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; further columns are ignored and repeated rows stay. A null or
     empty page has an empty text. Blocks are joined by one space in page order, and white space in a block becomes one
-    space. If a page marks an article, its text is the article's.
+    space.
     """
     parsed = pages.select("page_id", "url", "html").mapInArrow(
-        _parse, "page_id bigint, url string, blocks array<struct<path string, article boolean, text string>>, "
+        _parse, "page_id bigint, url string, blocks array<struct<path string, mark int, text string>>, "
                 "nodes array<struct<path string, content bigint, style bigint>>")
     parsed = stored(parsed.withColumn("host", host_of(F.col("url"))), "parsed-pages")
     templates = stored(site_templates(parsed), "site-templates")
-    size = templates.agg(F.sum(F.length(F.concat_ws("", "template")) + F.length("host"))).first()[0] or 0
+    size = templates.agg(F.sum(F.length(F.concat_ws("", "tree.path")) + 8 * F.size("tree") + F.length("host"))).first()[0] or 0
     sites = F.broadcast(templates) if size <= BROADCAST_BYTES else templates
-    in_template = lambda block: F.exists(
-        F.coalesce("template", F.array().cast("array<string>")),
-        lambda branch: (block["path"] == branch) | F.startswith(block["path"], F.concat(branch, F.lit("/"))))
-    marked = F.exists("blocks", lambda block: block["article"])
-    text = F.filter("blocks", lambda block: F.when(marked, block["article"]).otherwise(~in_template(block)))
+    tree = F.coalesce("tree", F.array().cast("array<struct<path:string,importance:double>>"))
+
+    def importance(block: Column) -> Column:
+        """The least importance on the way to a block; of a node that is not in the tree, little is known."""
+        branch = F.filter(tree, lambda node: F.startswith(F.concat(block["path"], F.lit("/")), F.concat(node["path"], F.lit("/"))))
+        known = F.exists(branch, lambda node: node["path"] == block["path"])
+        least = F.coalesce(F.array_min(F.transform(branch, lambda node: node["importance"])), F.lit(1.0))
+        return F.when(known, least).otherwise(F.least(least, F.lit(UNKNOWN_IMPORTANCE)))
+
+    text = F.filter("blocks", lambda block: importance(block) + MARK_WEIGHT * block["mark"] >= LEAST_IMPORTANCE)
     return (
         parsed.drop("nodes").join(sites, "host", "left")
         .select("page_id", "url", F.array_join(F.transform(text, lambda block: block["text"]), " ").alias("text"))

@@ -27,3 +27,13 @@ def test_elements_around_the_text_are_no_clutter():
     assert texts("<div class='has-sidebar'><article><p>Story</article><div class=ad>Buy</div></div>") == ["Story"]
     assert texts("<body><form><nav>Menu</nav><div>A long story</div><div class=share>Share</div></form>") == ["A long story"]
     assert texts("<article>Story</article><div class=comments><article>A much longer comment</article></div>") == ["Story"]
+
+
+def test_importance_decides_inside_and_outside_articles(spark):
+    # Made-up pages: a notice repeats inside each article; on the other site, the article is only a teaser.
+    rows = [(i, f"http://a.com/{i}", f"<article><p>Story {i} goes on</p><div class=n>Subscribers read more</div></article>", "h", "t") for i in range(30)]
+    rows += [(100 + i, f"http://b.com/{i}", f"<div class=s>The whole long story {i}</div><article>Next {i}</article>", "h", "t") for i in range(30)]
+    rows += [(200, "http://c.com/", "<div>The whole long story</div><article>Next</article>", "h", "t")]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(got[i] == f"Story {i} goes on" and got[100 + i] == f"The whole long story {i} Next {i}" for i in range(30))
+    assert got[200] == "The whole long story Next"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from larder.llm.text_columns import words
-from larder.session import new_location
+from larder.session import new_location, shuffle_partitions
 from larder.sources.files import path_exists, read_table
 
 #: A: too short, B: too few different words, C: too many capitals, D: holds symbols, E: copy of an earlier document.
@@ -33,8 +33,8 @@ LEAST_DISTINCT = 50
 MOST_CAPITALS = 2
 #: Bytes of files that one micro-batch reads: large enough to keep a cluster busy, small enough to repeat after a stop.
 BATCH_BYTES = 64 << 30
-#: Groups of texts that tasks share out among them; the same for all runs over one state folder.
-GROUPS = 4096
+#: Groups of texts for each task that keeps state: enough to share the work out evenly.
+GROUPS_PER_TASK = 8
 
 _COUNTED = ["part", "mask", "good", "toxic"]
 _DELTA = "part string, mask int, good boolean, toxic boolean, n bigint"
@@ -104,14 +104,26 @@ class _Texts(StatefulProcessor):
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB, which need not fit in memory."""
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    """Streams started inside keep their state in RocksDB, which need not fit in memory; files grow only as needed."""
+    store = "spark.sql.streaming.stateStore"
+    settings = {f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+                f"{store}.rocksdb.allowFAllocate": "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def _groups(spark: SparkSession, folder: str) -> int:
+    """How many groups the texts are in: set by the first run over a state folder and kept by all later ones."""
+    path = f"{folder}/groups"
+    if not path_exists(spark, path):
+        spark.range(1).select(F.lit(GROUPS_PER_TASK * shuffle_partitions(spark)).alias("groups")).write.parquet(path)
+    return spark.read.parquet(path).first()[0]
 
 
 def count_failures(documents: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
@@ -126,7 +138,7 @@ def count_failures(documents: DataFrame, labels: DataFrame, folder: str) -> Data
     merged = failed_filters(documents, labels).mapInArrow(
         _combine, "print binary, part string, mask int, good boolean, toxic boolean, doc_id bigint, n_first bigint, n bigint")
     # Texts share a group only to save calls: their state is kept, read and written for each text.
-    changes = merged.withColumn("group", F.pmod(F.xxhash64("print"), F.lit(GROUPS))).groupBy("group").transformWithStateInPandas(
+    changes = merged.withColumn("group", F.pmod(F.xxhash64("print"), F.lit(_groups(spark, folder)))).groupBy("group").transformWithStateInPandas(
         _Texts(), _DELTA, "append", "none")
 
     def write(batch: DataFrame, number: int) -> None:

@@ -27,9 +27,12 @@ def parse_only(text: Column, kind: str) -> Column:
     """A list with the one JSON object that the text is, in the given type; else an empty or NULL list.
 
     The text is read as the only element of a list, so text after the object
-    or a second object is noticed.
+    or a second object is noticed. Text that closes this list itself is read
+    again as the value of an object, which that bracket then breaks.
     """
-    closed = F.when(F.btrim(text, F.lit(" \t\r\n")).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
+    inner = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string", STRICT)["value"]
+    alone = ~text.rlike(r"\}\s*\]") | inner.isNotNull()
+    closed = F.when(F.btrim(text, F.lit(" \t\r\n")).endswith("}") & alone, F.concat(F.lit("["), text, F.lit("]")))
     # Bound by a lambda, the parsed list is computed once however often it is used.
     parsed = F.array(F.from_json(closed, f"array<{kind}>", STRICT))
     only = F.transform(parsed, lambda items: F.when(F.size(items) == 1, F.get(items, F.lit(0))))

@@ -14,6 +14,7 @@ from larder.session import new_location
 from larder.sources import api_pages
 from larder.sources.files import read_table, write_version
 from larder.sources.sinks import publish_path
+from larder.sources.state import State
 
 EXTRACT_COLUMNS = ("code", "product_name", "brands", "countries_tags", "stores_tags", "ingredients_text",
                    "categories", "data", "imported_at")
@@ -134,11 +135,14 @@ class EmptyRefreshError(RuntimeError):
 
 
 def run_full_refresh(pages: DataFrame, log: DataFrame, now: datetime | Column, limit: int = 10000,
-                     log_path: str | None = None, allow_empty: bool = False) -> tuple[str, str]:
+                     log_path: str | None = None, allow_empty: bool = False,
+                     bronze_path: str | None = None) -> tuple[str, str]:
     """Replace bronze with the kept products; write first, then switch.
 
-    Refuses an empty replacement unless ``allow_empty``. Appends a run-log
-    row with processed = inserted = kept products and updated NULL.
+    Refuses an empty replacement unless ``allow_empty``. The run's row, with
+    processed = inserted = kept products and updated NULL, is added to
+    ``log``: in the folder that already holds it if ``log_path`` names one,
+    else in a new version of the log.
     """
     spark = pages.sparkSession
     docs = _page_docs(pages, limit).persist()
@@ -146,9 +150,11 @@ def run_full_refresh(pages: DataFrame, log: DataFrame, now: datetime | Column, l
     if saved == 0 and not allow_empty:
         docs.unpersist()
         raise EmptyRefreshError("full refresh found no product; the current bronze stays in place")
-    path = write_version(page_winners(pages, limit, now, docs), "bronze")
+    path = write_version(page_winners(pages, limit, now, docs), "bronze", bronze_path)
     docs.unpersist()
-    log_path = log_path or new_location(spark, "sync_log")
+    if log_path is None:
+        log_path = new_location(spark, "sync_log")
+        log_ops.append_runs(log, log_path)
     rid = int(log.agg(F.coalesce(F.max("sync_id"), F.lit(0))).first()[0]) + 1
     counts = spark.range(1).select(F.lit(saved).alias("records_processed"), F.lit(saved).alias("records_inserted"),
                                    F.lit(None).cast("bigint").alias("records_updated"))
@@ -158,7 +164,19 @@ def run_full_refresh(pages: DataFrame, log: DataFrame, now: datetime | Column, l
     return path, log_path
 
 
-def full_refresh(spark: SparkSession, folder: str, limit: int = 10000) -> DataFrame:
-    pages = read_table(spark, folder, "api_pages")
-    path, _ = run_full_refresh(pages, read_table(spark, folder, "sync_runs"), pages_clock(pages), limit)
+def full_refresh(spark: SparkSession, folder: str, limit: int = 10000, state: str | None = None) -> DataFrame:
+    """Replace bronze with the landed pages' products and add the run to the run log.
+
+    With a ``state`` folder the log is the one that the last run left there, and the next run finds both tables.
+    """
+    pages, log = read_table(spark, folder, "api_pages"), read_table(spark, folder, "sync_runs")
+    if state is None:
+        path, _ = run_full_refresh(pages, log, pages_clock(pages), limit)
+        return spark.read.parquet(path).select(*REFRESH_COLUMNS)
+    kept = State(spark, state)
+    log, log_path = kept.table("sync_runs", log), kept.location("sync_runs")
+    log_ops.append_runs(log, log_path)
+    path, _ = run_full_refresh(pages, log, pages_clock(pages), limit, log_path, bronze_path=kept.location("bronze"))
+    kept.switch("bronze", path)
+    kept.switch("sync_runs", log_path)
     return spark.read.parquet(path).select(*REFRESH_COLUMNS)

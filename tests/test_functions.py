@@ -42,13 +42,13 @@ def test_invalid_lines_are_marked(spark):
 
 def test_only_plain_single_objects_are_accepted(spark):
     # Made-up lines, each broken in its own way but the last three.
-    lines = ["{'code':'1'}", '{"code":NaN}', '{"code":"1"} x', '{"code":"1"}{"code":"2"}', '{"code":"1"},{"code":"2"}',
+    lines = ['{"code":"1"}],[{"a":1}', '{"code":"1"} ] x}', "{'code':'1'}", '{"code":NaN}', '{"code":"1"} x', '{"code":"1"}{"code":"2"}', '{"code":"1"},{"code":"2"}',
              '{"code":"1"}]', "null", "", None, '{"code":"1"} ', '{"code":"1","countries_tags":"en:canada"}',
              '{"code":"1","packagings":["box"]}']
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     parsed = parse_object(F.col("line"), LINE_SCHEMA)
     got = df.select(is_object(parsed), parsed["code"], parsed["countries_tags"]).collect()
-    assert [r[0] for r in got] == [False] * 9 + [True] * 3
+    assert [r[0] for r in got] == [False] * 11 + [True] * 3
     assert [tuple(r)[1:] for r in got[-3:]] == [("1", None)] * 3
 
 

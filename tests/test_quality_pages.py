@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from larder.operators import quality
 from larder.plans import extract
 from larder.sources import api_pages
+from larder.sources.state import State
 from larder.plans.quality import SILVER_QUALITY_TESTS_SQL, quality_failures, silver_quality_tests
 from tests.oracle import assert_same, duck
 
@@ -64,6 +65,18 @@ def test_full_refresh_refuses_empty(spark):
         extract.run_full_refresh(pages, log, T0)
 
 
+def test_full_refresh_adds_to_the_run_log(spark, sf_tiny, tmp_path):
+    before = spark.read.parquet(f"{sf_tiny}/sync_runs.parquet")
+    for runs in (1, 2):
+        extract.full_refresh(spark, sf_tiny, state=str(tmp_path))
+        log = spark.read.parquet(State(spark, str(tmp_path)).current("sync_runs"))
+        assert log.count() == before.count() + runs and log.select("sync_id").distinct().count() == log.count()
+        assert before.select(log.columns).exceptAll(log).count() == 0
+    pages = spark.read.parquet(f"{sf_tiny}/api_pages.parquet")
+    _, path = extract.run_full_refresh(pages, before, T0)
+    assert spark.read.parquet(path).count() == before.count() + 1
+
+
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_quality_report_matches_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)

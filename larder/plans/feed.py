@@ -453,10 +453,14 @@ def delta_winners(docs: DataFrame, keep: tuple[str, ...] = DELTA_KEEP) -> DataFr
 
 def merge_delta(products: DataFrame, packagings: DataFrame, winners: DataFrame,
                 load_id: str) -> tuple[DataFrame, DataFrame]:
-    """Merge winning documents into products and replace their packaging rows."""
+    """Merge winning documents into products and replace their packaging rows.
+
+    Products note each winner's ``file_name`` if ``winners`` has it.
+    """
     rows = nested.stamp_lineage(
         winners.select("code", "product_name", "brands", "categories", "ingredients_text", "nutriscore_grade",
-                       "countries_tags", "stores_tags", "nova_group", "last_modified_t", "landed_at", "change_id"),
+                       "countries_tags", "stores_tags", "nova_group", "last_modified_t", "landed_at", "change_id",
+                       *[c for c in winners.columns if c == "file_name"]),
         load_id, "code", "change_id",
     )
     old, new = merge.evolve_schema(products, rows)

@@ -64,7 +64,7 @@ def source_select(df: DataFrame, fields: Sequence[str], country: str = "canada",
     return df.where(has_exact_tag(tags, f"en:{country}")).select(*fields)
 
 
-def scan_change_files(spark: SparkSession, path: str) -> DataFrame:
+def scan_change_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Landed JSON-line files as change rows: change_id, file_name, line_no, landed_at and line.
 
     ``landed_at`` is the file's modification time, ``line_no`` counts from 1

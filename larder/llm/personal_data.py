@@ -45,15 +45,27 @@ _FURTHER = {
     "written_email": re.compile(r"\b[A-Za-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{1,63})+", re.I),
 }
 _STRICT = {
-    "account": re.compile(r"[0-9]{13,19}"), "secret": re.compile(r"[0-9a-fA-F]{32,}|[A-Za-z0-9_-]{36,}"),
+    "account": re.compile(r"[0-9]{4}(?: [0-9]{4}){2,7}(?: [0-9]{1,4})?"), "secret": re.compile(r"[0-9a-fA-F]{32,}"),
     "local_phone": re.compile(r"\([0-9]{3}\) [0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}"),
-    "national_id": re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"), "written_email": re.compile(r".+"),
+    "national_id": re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"),
+    "written_email": re.compile(r".*[\[(](?:at)[\])].*(?:[\[(]dot[\])] ?|\.)(?:com|edu|gov|info|net|org|[a-z]{2})", re.I),
+}
+#: Formats that only look like personal data: book numbers, lists of years, and paths or names made of words.
+_HARMLESS = {
+    "account": re.compile(r"97[89](?:[ -]?[0-9]){10}|(?:1[5-9]|20)[0-9]{2}(?:[ -](?:1[5-9]|20)[0-9]{2})+"),
+    "secret": re.compile(r"(?=.*[/_-])(?:[A-Za-z]+[0-9]{0,4}|[0-9]{1,8})(?:[/_+-]+(?:[A-Za-z]+[0-9]{0,4}|[0-9]{1,8}))*[/_+-]*"),
 }
 #: Words that introduce personal data.
 GAZETTEER = frozenset("account api card cell contact credit email fax iban id key login mail mobile passport password "
                       "passwd phone pin pwd secret social ssn tel telephone token user".split())
+#: Words that introduce other numbers and names.
+OTHER_WORDS = frozenset("article chapter doi ean edition figure http https isbn issn page pages part section serial version "
+                        "volume www year years".split())
 _UNITS = re.compile(r"\s*(?:%|€|\$|kg|km|mm|cm|ml|mb|gb)\b", re.I)
+YES, ABSTAIN, NO = 1.0, 0.0, -1.0
 LABELERS = 4
+#: Least and most that one vote may count: the log of how much likelier it is if it is right.
+TRUST = (np.log(3), np.log(50))
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -105,49 +117,66 @@ def candidates(text: str, fixed: list[Span]) -> list[Span]:
     return found
 
 
+def _vote(personal: object, other: object) -> float:
+    return NO if other else YES if personal else ABSTAIN
+
+
 def votes(text: str, span: Span) -> list[float]:
-    """One vote for each labeler, 1 for personal data."""
+    """One vote for each labeler: its format, words before it, what it is joined to, and its variety of characters."""
     kind, start, end = span
-    before = text[max(0, start - 40) : start]
-    words = re.findall(r"[a-z]+", before.lower())[-4:]
-    found = text[start:end]
-    return [float(bool(_STRICT[kind].fullmatch(found))), float(bool(GAZETTEER.intersection(words))),
-            float(before.rstrip(" \"'")[-1:] in "=:" or not _UNITS.match(text, end)),
-            float(len(set(found) - set(" -()")) >= 5)]
+    found, before = text[start:end], text[max(0, start - 80) : start]
+    words = set(re.findall(r"[a-z]+", before.lower())[-4:])
+    joined = re.split(r"\s", before)[-1]
+    assigned = before.rstrip(" \"'")[-1:] in ("=", ":")
+    turns = len(re.findall(r"[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])", found))
+    variety = len(set(found) - set(" -()"))
+    return [_vote(_STRICT[kind].fullmatch(found), kind in _HARMLESS and _HARMLESS[kind].fullmatch(found)),
+            _vote(words & GAZETTEER, words & OTHER_WORDS and not words & GAZETTEER),
+            _vote(assigned, not assigned and ("/" in joined or "www." in joined or _UNITS.match(text, end))),
+            _vote(kind == "secret" and turns >= 6, turns < 3 if kind == "secret" else variety < 4 and kind != "written_email")]
 
 
 def _features(text: str, span: Span) -> list[float]:
-    found = text[span[1] : span[2]]
-    return [*votes(text, span), len(found) / 40, sum(c.isdigit() for c in found) / len(found), len(set(found)) / 16,
-            *(float(span[0] == kind) for kind in FURTHER_KINDS), 1.0]
+    ballot, found = votes(text, span), text[span[1] : span[2]]
+    return [*(float(v == YES) for v in ballot), *(float(v == NO) for v in ballot), len(set(found)) / 16 - 0.5, 1.0]
 
 
-def agreed_chances(ballots: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """The chance that each row is positive, by expectation-maximisation over independent labelers.
+def agreed_chances(ballots: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
+    """The chance that each row is positive, by expectation-maximisation over independent labelers, which may abstain.
 
-    It begins with the share of votes. Labelers are held to be right more often than not, so the two classes cannot
-    change places.
+    It begins with the majority of votes, where a row without votes counts as unlikely. A vote counts by how much
+    more often its labeler casts it in one class than in the other, and always for the side it names, so the two classes
+    cannot change places. Also returns the weight of each labeler's yes, of its
+    no, and that of no vote at all.
     """
-    chance = ballots.mean(axis=1)
+    yes, no = ballots == YES, ballots == NO
+    chance = sigmoid(3 * ballots.sum(axis=1) - 1)
     for _ in range(rounds):
-        prior = np.clip(chance.mean(), 0.05, 0.95)
-        right = np.clip((chance @ ballots + 3) / (chance.sum() + 4), 0.5, 0.99)
-        wrong = np.clip(((1 - chance) @ ballots + 1) / ((1 - chance).sum() + 4), 0.01, 0.5)
-        logit = np.log(prior / (1 - prior)) + ballots @ np.log(right / wrong) + (1 - ballots) @ np.log((1 - right) / (1 - wrong))
-        chance = sigmoid(logit)
-    return chance
+        prior = np.clip(chance.mean(), 0.05, 0.3)
+        rate = lambda share, vote: (share @ vote + 1) / (share.sum() + 4)
+        weights = np.concatenate([np.clip(np.log(rate(chance, yes) / rate(1 - chance, yes)), *TRUST),
+                                  -np.clip(np.log(rate(1 - chance, no) / rate(chance, no)), *TRUST), [np.log(prior / (1 - prior))]])
+        chance = sigmoid(yes @ weights[:LABELERS] + no @ weights[LABELERS:-1] + weights[-1])
+    return chance, weights
 
 
 class SpanClassifier:
-    """A logistic classifier of candidate spans, trained on the chances that the labelers' votes give."""
+    """A logistic classifier of candidate spans, trained on the chances that the labelers' votes give.
+
+    It begins with the labelers' weights and is drawn back to them, so votes that the texts hardly show keep their
+    estimated meaning.
+    """
 
     def __init__(self, texts: list[str]):
         rows = [(votes(t, s), _features(t, s)) for t in texts for s in candidates(t, fixed_spans(t))]
-        self.weights = {"w": np.zeros(4 + LABELERS + len(FURTHER_KINDS), np.float32)}
-        ballots = np.array([v for v, _ in rows] or [[1.0] * LABELERS, [0.0] * LABELERS])
-        x = np.array([f for _, f in rows] or [[1.0] * len(self.weights["w"]), [0.0] * len(self.weights["w"])], np.float32)
-        chance = agreed_chances(ballots)
-        fit(self.weights, lambda w: {"w": x.T @ (sigmoid(x @ w["w"]) - chance) / len(x)}, steps=400, rate=0.05)
+        ballots = np.array([v for v, _ in rows] or np.zeros((0, LABELERS)))
+        chance, weights = agreed_chances(ballots if len(ballots) else np.zeros((1, LABELERS)))
+        start = np.array([*weights[:-1], 0.0, weights[-1]], np.float32)
+        self.weights = {"w": start.copy()}
+        if rows:
+            x = np.array([f for _, f in rows], np.float32)
+            pull = lambda w: 0.1 * (w - start)
+            fit(self.weights, lambda w: {"w": x.T @ (sigmoid(x @ w["w"]) - chance) / len(x) + pull(w["w"])}, steps=100, rate=0.01, decay=0.0)
 
     def spans(self, text: str, fixed: list[Span]) -> list[Span]:
         """Candidates that are likely personal data, by kind, then start."""
@@ -155,7 +184,7 @@ class SpanClassifier:
         if not found:
             return []
         chance = sigmoid(np.array([_features(text, s) for s in found]) @ self.weights["w"])
-        return [s for s, c in zip(found, chance) if c >= LEAST_CHANCE]
+        return [s for s, c in zip(found, chance) if c > LEAST_CHANCE]
 
 
 def _sample(documents: DataFrame, size: int) -> list[str]:

@@ -6,15 +6,18 @@ recurrent network reads every window, attention pools its states, and a text sco
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.evidence import INPUTS, learn, word_features
 from larder.llm.recurrent import fit, gradient, logits, new_network, sigmoid
 from larder.llm.samples import fold, labelled_sample, score_documents
-from larder.llm.words import split_words
+from larder.llm.words import split_words, text_slices
 from larder.sources.files import read_table
 
 WINDOW = 64
@@ -85,6 +88,22 @@ def score_toxicity(documents: DataFrame, learn_from: DataFrame, sample: int = SA
     return score_documents(documents, lambda texts: model.value.score(texts), [("score", "double")])
 
 
+def without_toxic(documents: DataFrame, learn_from: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
+    """The rows of ``documents`` that score below ``TOXIC``, with all columns, in one pass and without a shuffle.
+
+    Every row is judged by its own text, so a missing or repeated doc_id does not matter.
+    """
+    model = documents.sparkSession.sparkContext.broadcast(ToxicityModel(*labelled_sample(learn_from, "toxic", sample)))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in text_slices(batch.column("text")):
+                clean = pc.less(model.value.score(texts)[0], TOXIC)
+                yield batch.slice(at, len(texts)).filter(clean)
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, learned from two of three folds; the third is marked ``held_out``."""
     documents = read_table(spark, folder, "documents")

@@ -1,6 +1,6 @@
 import re
 
-from larder.llm.personal_data import find_personal_data, fixed_spans, mask_personal_data
+from larder.llm.personal_data import SpanClassifier, find_personal_data, fixed_spans, mask_personal_data
 
 # Made-up personal data.
 TEXTS = [
@@ -37,3 +37,17 @@ def test_further_spans_and_masking(documents):
     assert masked[0].text == "mail [EMAIL], call [PHONE] or see [IP]."
     assert masked[11].text == 'üü token = "[SECRET]" end' and masked[11].n_chars == len(masked[11].text)
     assert (masked[5].text, masked[10].text) == ("no data", None)
+
+
+def test_ordinary_text_is_no_personal_data(prose):
+    # Made-up identifiers in made-up prose, as a fitted classifier meets them.
+    learned = [f'{prose(9, i)} token = "{i:040x}" {prose(5, i)} {9807915762804490 + i * i} end' for i in range(10**6, 10**6 + 300)]
+    for texts in ([], learned):
+        model = SpanClassifier(texts)
+        kinds = lambda text: [kind for kind, *_ in model.spans(text, fixed_spans(text))]
+        for text in ("see https://example.com/2024/01/15/some-long-article-slug-here now", "ISBN 978-3-16-148410-0", "2019 2020 2021 2022",
+                     "archive/2024/01/some-very-long-article-title", "class my-component-name-with-words2", "the number 9807915762804490 is"):
+            assert kinds(text) == [], text
+        for text, kind in (('token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"', "secret"), ("account number 1234 5678 9012 3457", "account"),
+                           ("my account: 123456789012", "account"), ("ann [at] example [dot] com", "written_email"), ("ssn 123-45-6789", "national_id")):
+            assert kinds(text) == [kind], text

@@ -39,3 +39,16 @@ def test_stages_keep_odd_rows_whole(spark, documents, prose, tmp_path):
     for stage in stages.values():
         empty = stage(spark, docs.limit(0), str(tmp_path))
         assert empty.count() == 0 and set(docs.columns) <= set(empty.columns)
+
+
+def test_rows_without_a_doc_id_are_judged_too(spark, documents, prose, tmp_path):
+    # Made-up documents without a doc_id: one toxic, one with a benchmark passage, one clean.
+    passage, clean = prose(30, 77), prose(60, 78)
+    rows = [(i, prose(60, i) + (" grumble" if i % 2 else ""), "a") for i in range(200)]
+    rows += [(None, prose(50, 79) + " grumble", "a"), (None, f"{prose(9, 80)} {passage}", "a"), (None, clean, "a")]
+    spark.createDataFrame([(i, 1, i % 2) for i in range(200)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    stages, docs = dict(corpus_pipeline.STAGES), documents(rows)
+    for name in ("toxicity", "decontamination"):
+        docs = stages[name](spark, docs, str(tmp_path))
+    assert [r.text for r in docs.where("doc_id IS NULL").collect()] == [clean]

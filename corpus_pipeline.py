@@ -10,19 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.decontamination import leaked_passages
+from larder.llm.decontamination import without_leaks
 from larder.llm.mixing import mix_sources
 from larder.llm.near_copies import group_near_copies
 from larder.llm.personal_data import mask_personal_data
-from larder.llm.toxicity import TOXIC, score_toxicity
+from larder.llm.toxicity import without_toxic
 from larder.sources.files import read_table, write_version
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold; the classifier learns from the labelled ones."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    scores = score_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
-    return docs.join(scores.filter(F.col("score") >= TOXIC).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_toxic(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +32,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = leaked_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_persons(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

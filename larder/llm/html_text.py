@@ -5,7 +5,7 @@ presentation hardly vary from page to page is template, not text. Its importance
 the same) to 1 (always different). A block of text stays if its branch is important enough; standing in a marked article
 speaks for it, and standing beside the article that holds most of the page's text speaks against it. Elements that their
 tag, class or role declares to be navigation, adverts, forms and the like are removed, as those may differ on every page,
-unless they hold the page's article or most of its text.
+unless they hold the page's article or most of its text. Comments, footers and consent notices are never text.
 """
 
 from __future__ import annotations
@@ -29,10 +29,16 @@ INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s
 CLUTTER_TAGS = set("aside audio button canvas dialog footer form head iframe menu nav noscript object script select style "
                    "svg template textarea title video".split())
 #: Text in these is never the page's, whatever its length.
-NO_TEXT_TAGS = CLUTTER_TAGS - {"aside", "dialog", "footer", "form"}
+NO_TEXT_TAGS = CLUTTER_TAGS - {"aside", "form"}
 CLUTTER_WORDS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related "
                     "reply replies share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: What these name is never the page's text either.
+NO_TEXT_WORDS = set("comment comments consent cookie cookies disqus footer replies reply".split())
+#: With one of these, a name tells how a page is laid out or set up, not what the element is: has-sidebar, comments-open.
+STATE_WORDS = set("closed disabled enabled has no open with without".split())
+#: Inside an article, importance alone decides on these, whatever they are called.
+PROSE_TAGS = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 CLOSES_P = set("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                "main menu nav ol p pre section table ul".split())
 CLOSES_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -51,11 +57,13 @@ BROADCAST_BYTES = 4 << 20
 
 
 @lru_cache(maxsize=10_000)
-def _describe(tag: str, classes: str, others: str, hidden: bool) -> tuple[str, bool]:
-    """An element's label in the tree, and whether it declares itself to be clutter."""
-    words = set(re.split(r"[^a-z0-9]+", f"{classes} {others}".lower()))
-    clutter = tag in CLUTTER_TAGS or hidden or tag not in ("html", "body", "article", "main") and bool(words & CLUTTER_WORDS)
-    return ".".join([tag, *sorted(classes.split())]), clutter
+def _describe(tag: str, classes: str, others: str, hidden: bool) -> tuple[str, bool, bool]:
+    """An element's label in the tree, whether it declares itself to be clutter, and whether it never holds the page's text."""
+    names = [set(re.split(r"[^a-z0-9]+", name)) for name in f"{classes} {others}".lower().split()]
+    words = set().union(*(name for name in names if not name & STATE_WORDS))
+    named = tag not in ("html", "body", "article", "main")
+    clutter = tag in CLUTTER_TAGS or hidden or named and bool(words & CLUTTER_WORDS)
+    return ".".join([tag, *sorted(classes.split())]), clutter, tag in NO_TEXT_TAGS or named and bool(words & NO_TEXT_WORDS)
 
 
 def _print(text: str) -> int:
@@ -154,9 +162,11 @@ class Page(HTMLParser):
         above = self.stack[-1]
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")}
         hidden = "hidden" in named or named.get("aria-hidden") == "true"
-        label, clutter = _describe(tag, named.get("class", ""), f"{named.get('id', '')} {named.get('role', '')}", hidden)
+        label, clutter, never = _describe(tag, named.get("class", ""), f"{named.get('id', '')} {named.get('role', '')}", hidden)
         inside, article = above[2], above[3]
-        if tag in NO_TEXT_TAGS:
+        if article and tag in PROSE_TAGS and not hidden:
+            clutter = never = False
+        if never:
             inside = -1
         elif inside >= 0 and (clutter or tag == "header" and not article):
             self.above.append(inside)

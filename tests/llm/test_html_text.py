@@ -37,3 +37,13 @@ def test_importance_decides_inside_and_outside_articles(spark):
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert all(got[i] == f"Story {i} goes on" and got[100 + i] == f"The whole long story {i} Next {i}" for i in range(30))
     assert got[200] == "The whole long story Next"
+
+
+def test_long_comments_footers_and_notices_are_no_text():
+    texts = lambda html: [text for _, _, text in Page(html).blocks]
+    long = "many more words than the story has " * 20
+    for clutter in (f"<div class=comments><p>{long}</div>", f"<section id='comment-list'><article>{long}</article></section>",
+                    f"<footer>{long}</footer>", f"<div class='cookie-consent'>{long}</div>"):
+        assert texts(f"<div class=story>The short story</div>{clutter}") == ["The short story"], clutter
+    assert texts("<div class='page has-comments'><div>The story</div></div>") == ["The story"]
+    assert texts("<article><p class='related-work'>Related work</p><p>Story</p><div class=related>More</div></article>") == ["Related work", "Story"]

@@ -25,6 +25,11 @@ def last_success_time(log: DataFrame) -> DataFrame:
     return log.where(F.col("status") == F.lit("success")).agg(F.max("last_sync").alias("last_success"))
 
 
+def latest_run_time(log: DataFrame) -> datetime | None:
+    """When the successful run with the greatest id ran; runs over past days may be dated before older ones."""
+    return log.where(F.col("status") == F.lit("success")).agg(F.max_by("last_sync", "sync_id")).first()[0]
+
+
 def sync_history(log: DataFrame, limit: int = 10) -> DataFrame:
     """The most recent runs, failures included, newest first."""
     return log.orderBy(F.col("last_sync").desc(), F.col("sync_id").desc()).limit(limit).select(*LOG_COLUMNS)

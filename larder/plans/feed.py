@@ -350,10 +350,26 @@ def sync_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- daily replay
 
 
+def replayed_documents(changes: DataFrame, first_day: str, last_day: str, since: datetime | None = None) -> DataFrame:
+    """Feed documents with ``day_no``, the day (since 1970) of the daily sync that merges them.
+
+    That is the landing day in UTC. Earlier lines belong to the first sync, unless an earlier run up to ``since`` had them.
+    """
+    first_no, last_no = (F.unix_date(F.lit(day).cast("date")) for day in (first_day, last_day))
+    docs = feed_ops.feed_documents(changes).where(F.col("landed_at") < F.timestamp_seconds((last_no + 1) * 86400))
+    if since is not None:
+        docs = docs.where(F.col("landed_at") >= F.lit(since))
+    landed = F.floor(F.unix_seconds(F.col("landed_at")) / 86400).cast("int")
+    return docs.withColumn("day_no", F.greatest(landed, first_no))
+
+
 def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str = "2026-01-01",
-                       last_day: str = "2026-06-30") -> DataFrame:
+                       last_day: str = "2026-06-30", state: str | None = None) -> DataFrame:
     """One incremental sync per feed day, each on the previous day's bronze.
 
+    With a ``state`` folder the first sync goes on from the bronze and the run log there, with the lines that landed
+    since its last run, and the last one leaves both for the next.
+
     Computed set-wise instead of looping over days: a line belongs to the run of its
     landing day (UTC; earlier lines to the first run, lines landing after
     the last day to none); a code is inserted by the run of the first day it
@@ -364,11 +380,13 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str = "2026-
     changes = _changes(spark, folder)
     first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
     first_no, last_no = F.unix_date(first), F.unix_date(last)
-    bronze = read_table(spark, folder, "catalog_products")
-    docs = feed_ops.feed_documents(changes).where(F.col("landed_at") < F.timestamp_seconds((last_no + 1) * 86400))
-    landed = F.floor(F.unix_seconds(F.col("landed_at")) / 86400).cast("int")
+    bronze, log = read_table(spark, folder, "catalog_products"), _log(spark, folder)
+    kept, since = State(spark, state) if state else None, None
+    if kept and kept.current("bronze"):
+        bronze, log = kept.table("bronze", bronze), kept.table("sync_runs", log)
+        since = log_ops.latest_run_time(log)
     # Parsed once, read by the three aggregations below.
-    docs = docs.withColumn("day_no", F.greatest(landed, first_no)).persist()
+    docs = replayed_documents(changes, first_day, last_day, since).persist()
 
     valid = merge.valid_key("code", skip_empty=True)
     known = bronze.select("code").withColumn("_known", F.lit(True))
@@ -398,10 +416,10 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str = "2026-
     winners = merge.latest_per_key(stamped, "code", feed_ops.ARRIVAL_ORDER,
                                    keep=_SYNC_KEEP + ("_run_time",)).persist()
     replaced = _sync_winners(winners, F.col("_run_time"))
-    write_version(merge.upsert_update(bronze, replaced, "code", SYNC_REPLACED), "bronze")
+    bronze_path = write_version(merge.upsert_update(bronze, replaced, "code", SYNC_REPLACED), "bronze",
+                                kept.location("bronze") if kept else None)
     winners.unpersist()
 
-    log = _log(spark, folder)
     base_id = log.agg(F.coalesce(F.max("sync_id"), F.lit(0))).scalar()
     runs = report.select(
         (base_id + F.col("day_no") - first_no + 1).cast("bigint").alias("sync_id"),
@@ -409,9 +427,12 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str = "2026-
         F.lit("success").alias("status"), F.lit(None).cast("string").alias("error_message"),
         F.lit("incremental").alias("sync_type"),
     )
-    log_path = new_location(spark, "sync_log")
+    log_path = kept.location("sync_runs") if kept else new_location(spark, "sync_log")
     log_ops.append_runs(log.select(*log_ops.LOG_COLUMNS).unionByName(runs), log_path)
     docs.unpersist()
+    if kept:
+        kept.switch("bronze", bronze_path)
+        kept.switch("sync_runs", log_path)
     written = spark.read.parquet(log_path).where(F.col("sync_id") > base_id)
     return written.select(
         F.date_format(F.date_from_unix_date((F.unix_seconds("last_sync") / 86400).cast("int") - 1), "yyyy-MM-dd")

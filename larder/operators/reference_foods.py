@@ -69,3 +69,44 @@ def backfill_brands(silver: DataFrame, foods: DataFrame) -> DataFrame:
         F.when(F.col("lookup_brand").isNotNull(), F.lit("reference")).alias("brand_source"),
     )
     return have.unionByName(filled)
+
+
+# Nutrients as the second catalogue names them, their unit, and what divides an amount to give grams (or kcal).
+FOOD_NUTRIENTS = {
+    "energy_kcal": ("Energy", "KCAL", 1),
+    "sugars_g": ("Sugars, total", "G", 1),
+    "fat_g": ("Total lipid (fat)", "G", 1),
+    "proteins_g": ("Protein", "G", 1),
+    "carbohydrates_g": ("Carbohydrate, by difference", "G", 1),
+    "sodium_g": ("Sodium, Na", "MG", 1000),
+    "fiber_g": ("Fiber, total dietary", "G", 1),
+}
+
+
+def nutrient_lookup(foods: DataFrame) -> DataFrame:
+    """Per barcode, each nutrient as the branded food with the smallest id that states it has it; its first entry counts.
+
+    One aggregation finds all nutrients, each from a food of its own.
+    """
+    branded = foods.where((F.col("data_type") == "Branded") & F.col("gtin_upc").isNotNull())
+    stated = branded.select("gtin_upc", "fdc_id", F.posexplode("food_nutrients").alias("place", "entry")).where("entry.amount IS NOT NULL")
+
+    def first(name: str, unit: str, divisor: int) -> Column:
+        fits = (F.col("entry.nutrient_name") == name) & (F.col("entry.unit_name") == unit)
+        amount = F.min(F.when(fits, F.struct("fdc_id", "place", "entry.amount")))["amount"]
+        return amount / divisor if divisor != 1 else amount
+
+    return stated.groupBy("gtin_upc").agg(*[first(*spec).alias(f"found_{c}") for c, spec in FOOD_NUTRIENTS.items()])
+
+
+def enrich_nutrition(products: DataFrame, foods: DataFrame) -> DataFrame:
+    """Fill missing nutrient values of ``products`` (code and the seven nutrients) by exact barcode; stated ones stay.
+
+    ``filled_count`` says how many values were filled. Only products that lack a value take part in the join.
+    """
+    lacks = F.greatest(*[F.col(c).isNull() for c in FOOD_NUTRIENTS])
+    whole = products.where(~lacks).select("code", *FOOD_NUTRIENTS, F.lit(0).alias("filled_count"))
+    filled = sum((F.col(c).isNull() & F.col(f"found_{c}").isNotNull()).cast("int") for c in FOOD_NUTRIENTS)
+    lacking = products.where(lacks).join(nutrient_lookup(foods), F.col("code") == F.col("gtin_upc"), "left").select(
+        "code", *[F.coalesce(c, f"found_{c}").alias(c) for c in FOOD_NUTRIENTS], filled.alias("filled_count"))
+    return whole.unionByName(lacking)

@@ -167,8 +167,13 @@ def search_similar(index: DataFrame, requests: DataFrame, encoder=None, exact: b
         entries = embed_with(index.select(*base), encoder, "document", "vector")
         asked = requests.select("request_id", "n_results", "query_text")
         vectors = embed_with(asked, encoder, "query_text", "vector").select("request_id", "n_results", "vector")
-    candidates = index.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    for chunk in batched(vectors.toLocalIterator(), REQUESTS_PER_SCAN):
+    return nearest_entries(entries, vectors, exact)
+
+
+def nearest_entries(entries: DataFrame, requests: DataFrame, exact: bool = True) -> DataFrame:
+    """The same for vectors of any encoder: both sides have a ``vector`` (array<double>) beside their other columns."""
+    candidates = entries.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    for chunk in batched(requests.select("request_id", "vector", "n_results").toLocalIterator(), REQUESTS_PER_SCAN):
         candidates = candidates.unionByName(_search_batch(entries, chunk, exact))
     deepest = requests.agg(F.max("n_results")).first()[0] or 0
     return top_per_request(candidates.join(requests.select("request_id", "n_results"), "request_id"), int(deepest))

@@ -6,14 +6,19 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from larder.operators import search
+from larder.operators import keyword_search, search, semantic
+from larder.operators.silver import silver_products
+from larder.plans.reference_sql import SILVER_PRODUCTS_SQL
 from larder.sources.files import read_table, write_version
 from larder.sources.state import State
 
 logger = logging.getLogger(__name__)
 
 INDEX_COLUMNS = ("code", "document", "brand", "has_ingredients")
+#: How much a word of the ingredients counts beside one of the product's name, in a search by meaning.
+INGREDIENT_SHARE = 0.1
 
 # Reference SQL (DuckDB) for the index update, including the hashed embedding.
 _TOKENS = r"list_filter(regexp_split_to_array(lower(coalesce(document, '')), '[^\pL\pN]+'), lambda t: t <> '')"
@@ -64,6 +69,24 @@ FROM r WHERE rank <= n_results
 """
 
 
+_WORDS = r"list_distinct(list_filter(regexp_split_to_array(lower({0}), '[^\pL\pN]+'), lambda w: w <> ''))"
+
+KEYWORD_SEARCH_PRODUCTS_SQL = f"""
+WITH p AS (SELECT code, product_name, brands, unnest({_WORDS.format("concat_ws(' ', product_name, brands, ingredients_text)")}) AS word
+           FROM ({SILVER_PRODUCTS_SQL})),
+v AS (SELECT word, count(*) AS n FROM p GROUP BY word),
+q AS (SELECT request_id, n_results, unnest({_WORDS.format("query_text")}) AS word FROM search_log),
+u AS (SELECT DISTINCT word FROM q WHERE word NOT IN (SELECT word FROM v) AND length(word) >= 3),
+near AS (SELECT u.word, v.word AS found FROM u JOIN v ON levenshtein(u.word, v.word) = 1
+         QUALIFY row_number() OVER (PARTITION BY u.word ORDER BY v.n DESC, v.word) = 1),
+meant AS (SELECT DISTINCT q.request_id, q.n_results, coalesce(near.found, q.word) AS word FROM q LEFT JOIN near USING (word)),
+m AS (SELECT request_id, n_results, code, product_name, brands, CAST(count(*) AS INTEGER) AS matched
+      FROM meant JOIN p USING (word) GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY matched DESC, code) AS INTEGER) AS rank FROM m)
+SELECT request_id, rank, code, product_name, brands, matched FROM r WHERE rank <= n_results
+"""
+
+
 @dataclass
 class IndexUpdate:
     index: DataFrame
@@ -135,3 +158,25 @@ def approx_search_similar(spark: SparkSession, folder: str, state: str | None =
     """The same with candidates picked in single precision, for large indexes."""
     return search.search_similar(current_index(spark, folder, state), read_table(spark, folder, "search_requests"),
                                  exact=False)
+
+
+def semantic_search_products(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The entries nearest in meaning to each search request, by the vectors of a pretrained encoder.
+
+    The encoder is the table ``encoder_tokens``. Words of a product's name count more than those of its ingredients. A
+    request without any word that the encoder can place finds nothing.
+    """
+    encoder, requests = read_table(spark, folder, "encoder_tokens"), read_table(spark, folder, "search_requests")
+    index = current_index(spark, folder, state)
+    name, ingredients = (F.split_part("document", F.lit(". Ingredients: "), F.lit(n)) for n in (1, 2))
+    texts = index.select("code", name.alias("name"), ingredients.alias("ingredients"))
+    vectors = semantic.encode_texts(texts, "code", {"name": 1.0, "ingredients": INGREDIENT_SHARE}, encoder)
+    entries = index.select(*INDEX_COLUMNS).join(vectors, "code")
+    asked = semantic.encode_texts(requests, "request_id", {"query_text": 1.0}, encoder)
+    return search.nearest_entries(entries, asked.join(requests.select("request_id", "n_results"), "request_id"))
+
+
+def keyword_search_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Canadian products that have most words of each typed search, misspelt words included."""
+    products = silver_products(read_table(spark, folder, "catalog_products"))
+    return keyword_search.keyword_search(products, read_table(spark, folder, "search_log"))

@@ -16,10 +16,12 @@ from inspect import signature
 from pyspark.sql import SparkSession
 
 from larder.plans import (
-    elt, exploration, extract, feed, layers, monitoring, quality, reference_foods, reports, search, streaming,
+    change_files, elt, exploration, extract, feed, history, index_growth, layers, monitoring, quality, reference_foods,
+    reports, search, star_schema, streaming,
 )
 
-_MODULES = (layers, reports, extract, feed, exploration, quality, reference_foods, search, streaming, monitoring, elt)
+_MODULES = (layers, reports, extract, feed, exploration, quality, reference_foods, search, streaming, monitoring, elt,
+            change_files, history, index_growth, star_schema)
 
 
 def jobs() -> dict:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -27,14 +28,35 @@ def smallest_hashes(rows: DataFrame, size: int) -> DataFrame:
     return near.orderBy(hashed, "doc_id").limit(size)
 
 
-def labelled_sample(documents: DataFrame, label: str, size: int) -> tuple[pa.Array, list]:
-    """Texts and labels of at most ``size`` rows whose label is not null: those with the smallest hashes of doc_id."""
+def _labelled_rows(documents: DataFrame, label: str, size: int) -> DataFrame:
     rows = documents.filter(F.col(label).isNotNull()).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), label)
-    table = smallest_hashes(rows, size).toArrow().combine_chunks()
+    return smallest_hashes(rows, size)
+
+
+def _texts_and_labels(table: pa.Table, label: str) -> tuple[pa.Array, list]:
     texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     return texts.cast(pa.large_string()), table[label].to_pylist()
 
 
+def labelled_sample(documents: DataFrame, label: str, size: int) -> tuple[pa.Array, list]:
+    """Texts and labels of at most ``size`` rows whose label is not null: those with the smallest hashes of doc_id."""
+    return _texts_and_labels(_labelled_rows(documents, label, size).toArrow().combine_chunks(), label)
+
+
+def fit_in_task(documents: DataFrame, label: str, size: int, fit: Callable[[pa.Array, list], object]) -> object:
+    """What ``fit`` makes of the same sample, made in one Spark task, so that the sample never takes the driver's memory."""
+    rows = _labelled_rows(documents, label, size)
+    empty = pa.table({"text": pa.array([], pa.string()), label: pa.array([], pa.int32())})
+
+    def run(batches):
+        tables = [pa.table(batch) for batch in batches]
+        model = fit(*_texts_and_labels(pa.concat_tables(tables).combine_chunks() if tables else empty, label))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    fitted = rows.coalesce(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else fit(*_texts_and_labels(empty, label))
+
+
 def score_documents(documents: DataFrame, score: Callable[[pa.Array], list[pa.Array]], columns: list[tuple[str, str]]) -> DataFrame:
     """Add what ``score`` returns for slices of whole texts, as columns of these names and types, to each doc_id."""
     names = ["doc_id", *(name for name, _ in columns)]

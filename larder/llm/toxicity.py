@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.evidence import INPUTS, learn, word_features
 from larder.llm.recurrent import fit, gradient, logits, new_network, sigmoid
-from larder.llm.samples import fold, labelled_sample, score_documents
+from larder.llm.samples import fit_in_task, fold, labelled_sample, score_documents
 from larder.llm.words import split_words, text_slices
 from larder.sources.files import read_table
 
@@ -93,7 +93,7 @@ def without_toxic(documents: DataFrame, learn_from: DataFrame, sample: int = SAM
 
     Every row is judged by its own text, so a missing or repeated doc_id does not matter.
     """
-    model = documents.sparkSession.sparkContext.broadcast(ToxicityModel(*labelled_sample(learn_from, "toxic", sample)))
+    model = documents.sparkSession.sparkContext.broadcast(fit_in_task(learn_from, "toxic", sample, ToxicityModel))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,4 +1,6 @@
-from larder.llm.samples import labelled_sample, smallest_hashes
+from pyspark.sql import functions as F
+
+from larder.llm.samples import fit_in_task, labelled_sample, smallest_hashes
 
 
 def test_samples_are_bounded_and_repeatable(documents):
@@ -8,3 +10,11 @@ def test_samples_are_bounded_and_repeatable(documents):
     assert smallest_hashes(docs, 5000).count() == 3000
     texts, labels = labelled_sample(docs, "source", 5000)
     assert len(texts) == 1500 and set(labels) == {"s"}
+
+
+def test_a_model_fitted_in_a_task_sees_the_same_sample(documents):
+    rows = documents([(i, f"text {i}", "a") for i in range(60)] + [(60, None, "a")]).withColumn("label", F.expr("IF(doc_id % 5 = 0, NULL, CAST(doc_id % 2 AS INT))"))
+    fit = lambda texts, labels: (texts.to_pylist(), labels)
+    for size in (20, 100):
+        assert fit_in_task(rows, "label", size, fit) == fit(*labelled_sample(rows, "label", size))
+    assert fit_in_task(rows.limit(0), "label", 20, fit) == ([], [])

@@ -5,8 +5,8 @@ runs are added up as weighted edges. A run ends early where its piece of text en
 of some edges, and its count is their summed weight, so one pass over the texts gives the counts of all lengths. A phrase
 that is always continued by the same word carries the same weight as the longer one and is merged into it.
 
-Before that, words and pairs of words are counted roughly, in a fixed number of hashed slots. A slot below the threshold
-holds no frequent pair, so runs are cut there: what is left can still make up every frequent phrase.
+Before that, words and runs of two and three words are counted roughly, in a fixed number of hashed slots. A slot below the
+threshold holds nothing frequent, so runs are cut there: what is left can still make up every frequent phrase.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from larder.llm.words import mix, seeds, split_words, text_slices
 from larder.sources.files import read_table
 
 LONGEST = 5
+#: Runs of up to so many words are counted roughly before the exact count.
+COUNTED = 3
 LEAST = 100
 MOST = 2000
 #: Slots of the rough count. More slots cut more runs of a large corpus; the result does not depend on them.
@@ -55,24 +57,30 @@ class _Slice:
         self.joined = np.zeros(len(w.start), bool)
         self.joined[:-1] = (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1])
 
-    def slots(self, slots: int) -> tuple[np.ndarray, np.ndarray]:
-        """The slot of each word, and that of each word with the next."""
-        pairs = self.hashes * _PLACE[0]
-        pairs[:-1] += self.hashes[1:] * _PLACE[1]
-        return (self.hashes % np.uint64(slots)).astype(np.int64), (mix(pairs) % np.uint64(slots)).astype(np.int64)
+    def slots(self, slots: int) -> list[np.ndarray]:
+        """The slots of each word, of each word with the next, and of each with the next two; runs past a piece's end have none."""
+        found, runs, whole = [], np.zeros(len(self.hashes), np.uint64), np.ones(len(self.hashes), bool)
+        for k in range(COUNTED):
+            if k:
+                runs, whole = runs[:-1], whole[:-1] & self.joined[k - 1 : -1]
+            runs = runs + self.hashes[k:] * _PLACE[k]
+            found.append(np.where(whole, mix(runs + np.uint64(k)) % np.uint64(slots), slots).astype(np.int64))
+        return found
 
     def edges(self, frequent: np.ndarray) -> pa.RecordBatch:
         """The longest run from each word, counted. Words that are in no frequent phrase are counted under an empty run."""
         n = len(self.hashes)
-        word_slots, pair_slots = self.slots(len(frequent))
-        joined = self.joined & frequent[pair_slots]
+        # The slot after the last one is that of runs past a piece's end.
+        found = [np.append(frequent, False)[slots] for slots in self.slots(len(frequent))]
         length, going = np.ones(n, np.int64), np.ones(n, bool)
         runs = self.hashes * _PLACE[0]
         for k in range(1, LONGEST):
-            going = going[: n - k] & joined[k - 1 : n - 1]
+            going = going[: n - k]
+            for size in range(2, min(k + 1, COUNTED) + 1):
+                going = going & found[size - 1][k + 1 - size : n + 1 - size]
             length[: n - k] += going
             runs[: n - k] += np.where(going, self.hashes[k:] * _PLACE[k], 0).astype(np.uint64)
-        length[(length == 1) & ~frequent[word_slots]] = 0
+        length[(length == 1) & ~found[0]] = 0
         runs = np.where(length > 0, mix(runs + length.astype(np.uint64)), self.text.astype(np.uint64))
         _, at, counts = np.unique(runs, return_index=True, return_counts=True)
         data, start, end = self.words.data.tobytes(), self.words.start[at].tolist(), self.words.end[np.minimum(at + length[at] - 1, n - 1)].tolist()
@@ -90,7 +98,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
 
 
 def frequent_slots(texts: DataFrame, least: int, slots: int) -> np.ndarray:
-    """Which slots hold at least so many words or pairs: a fixed number of bits, however large the input.
+    """Which slots hold at least so many words or runs: a fixed number of bits, however large the input.
 
     Each task counts all its texts in one byte a slot, up to ``least``, and hands its counts on in blocks. A task that adds
     up a block reads it from all of them, one after the other.
@@ -98,10 +106,8 @@ def frequent_slots(texts: DataFrame, least: int, slots: int) -> np.ndarray:
     def count(batches):
         counts = np.zeros(slots, np.int64)
         for piece in _slices(batches):
-            words, pairs = piece.slots(slots)
-            for found in (words, pairs[piece.joined]):
-                slot, n = np.unique(found, return_counts=True)
-                counts[slot] += n
+            for found in piece.slots(slots):
+                np.add.at(counts, found[found < slots], 1)
         blocks = np.minimum(counts, least).astype(np.uint8).reshape(-1, _BLOCK)
         used = np.flatnonzero(blocks.any(axis=1))
         for some in np.array_split(used, len(used) // 256 + 1):

@@ -16,12 +16,12 @@ from inspect import signature
 from pyspark.sql import SparkSession
 
 from larder.plans import (
-    change_files, elt, exploration, extract, feed, history, index_growth, layers, monitoring, quality, reference_foods,
-    reports, search, silver_changes, star_schema, streaming,
+    change_files, elt, exploration, extract, feed, history, index_growth, layers, monitoring, nested_documents, quality,
+    reference_foods, reports, search, silver_changes, star_schema, streaming,
 )
 
 _MODULES = (layers, reports, extract, feed, exploration, quality, reference_foods, search, streaming, monitoring, elt,
-            change_files, history, index_growth, silver_changes, star_schema)
+            change_files, history, index_growth, nested_documents, silver_changes, star_schema)
 
 
 def jobs() -> dict:

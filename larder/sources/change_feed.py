@@ -114,6 +114,17 @@ def _kind(variant_type: Column, raw: Column) -> Column:
     )
 
 
+def widened_type(kinds: Column) -> Column:
+    """The type that holds values of all these kinds; 'null' without any."""
+    return (
+        F.when(F.size(kinds) == 0, F.lit("null"))
+        .when(F.forall(kinds, lambda kind: kind == "integer"), F.lit("bigint"))
+        .when(F.forall(kinds, lambda kind: kind.isin("integer", "fraction")), F.lit("double"))
+        .when(F.size(kinds) == 1, F.get(kinds, F.lit(0)))
+        .otherwise(F.lit("string"))
+    )
+
+
 def infer_feed_schema(changes: DataFrame) -> DataFrame:
     """Each top-level field of the feed's JSON objects, its widened type and fill.
 
@@ -135,13 +146,4 @@ def infer_feed_schema(changes: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") != "null").alias("non_null_lines"),
         F.collect_set(F.when(F.col("kind") != "null", F.col("kind"))).alias("kinds"),
     )
-    k = F.col("kinds")
-    numeric_only = F.forall(k, lambda x: x.isin("integer", "fraction"))
-    json_type = (
-        F.when(F.size(k) == 0, F.lit("null"))
-        .when(F.forall(k, lambda x: x == "integer"), F.lit("bigint"))
-        .when(numeric_only, F.lit("double"))
-        .when(F.size(k) == 1, F.element_at(k, 1))
-        .otherwise(F.lit("string"))
-    )
-    return stats.select("field", json_type.alias("json_type"), "present_lines", "non_null_lines")
+    return stats.select("field", widened_type(F.col("kinds")).alias("json_type"), "present_lines", "non_null_lines")

@@ -385,8 +385,10 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str = "2026-
     if kept and kept.current("bronze"):
         bronze, log = kept.table("bronze", bronze), kept.table("sync_runs", log)
         since = log_ops.latest_run_time(log)
-    # Parsed once, read by the three aggregations below.
-    docs = replayed_documents(changes, first_day, last_day, since).persist()
+    # Parsed once for the three aggregations below, and written: each reads only its columns, in pieces of bounded size, while
+    # a kept partition would be read whole by one task.
+    docs = replayed_documents(changes, first_day, last_day, since).select("code", "day_no", *_SYNC_KEEP)
+    docs = spark.read.parquet(write_version(docs, "feed_documents"))
 
     valid = merge.valid_key("code", skip_empty=True)
     known = bronze.select("code").withColumn("_known", F.lit(True))
@@ -429,7 +431,6 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str = "2026-
     )
     log_path = kept.location("sync_runs") if kept else new_location(spark, "sync_log")
     log_ops.append_runs(log.select(*log_ops.LOG_COLUMNS).unionByName(runs), log_path)
-    docs.unpersist()
     if kept:
         kept.switch("bronze", bronze_path)
         kept.switch("sync_runs", log_path)

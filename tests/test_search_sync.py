@@ -99,6 +99,20 @@ def test_daily_replay_matches_sequential_syncs(spark, sf_small):
         assert stats == per_day.get(day, [0, 0, 0]), day
 
 
+def test_daily_replay_keeps_no_feed_lines_in_memory(spark, tmp_path, sf_tiny, monkeypatch):
+    """A kept partition is read whole by one task, so only one row for each product may be kept."""
+    for table in ("catalog_products", "sync_runs"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sf_tiny}/{table}.parquet")
+    lines = [(i, "f", i, f'{{"code": "{i % 3}", "product_name": "n{i}"}}') for i in range(60)]
+    changes = spark.createDataFrame(lines, "change_id bigint, file_name string, line_no bigint, line string")
+    changes.selectExpr("*", "timestamp'2026-02-01 10:00:00' AS landed_at").write.parquet(str(tmp_path / "product_changes.parquet"))
+    kept, persist = [], type(changes).persist
+    monkeypatch.setattr(type(changes), "persist", lambda df, *level: kept.append(df.count()) or persist(df, *level))
+    rows = {r.sync_day: r for r in feed.replay_daily_syncs(spark, str(tmp_path)).collect()}
+    assert rows["2026-02-01"].records_processed == 60
+    assert all(n <= 3 for n in kept)
+
+
 def test_approximate_search_recall_and_distances(spark, sf_small):
     requests = {r.request_id: r.query_text for r in spark.read.parquet(f"{sf_small}/search_requests.parquet").collect()}
     exact = {(r.request_id, r.code): r.distance for r in search.search_similar_products(spark, sf_small).collect()

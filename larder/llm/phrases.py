@@ -5,8 +5,8 @@ runs are added up as weighted edges. A run ends early where its piece of text en
 of some edges, and its count is their summed weight, so one pass over the texts gives the counts of all lengths. A phrase
 that is always continued by the same word carries the same weight as the longer one and is merged into it.
 
-Before that, words and runs of two and three words are counted roughly, in a fixed number of hashed slots. A slot below the
-threshold holds nothing frequent, so runs are cut there: what is left can still make up every frequent phrase.
+Before that, words and runs of two and three words are counted roughly, in hashed slots whose number grows with the texts. A
+slot below the threshold holds nothing frequent, so runs are cut there: what is left can still make up every frequent phrase.
 """
 
 from __future__ import annotations
@@ -27,9 +27,11 @@ LONGEST = 5
 COUNTED = 3
 LEAST = 100
 MOST = 2000
-#: Slots of the rough count. More slots cut more runs of a large corpus; the result does not depend on them.
-SLOTS = 1 << 23
-_BLOCK = 1 << 12
+#: Slots of the rough count, at least and at most. With too few, all fill up and no run is cut; the result does not depend on
+#: them. A task needs one byte for each.
+FEWEST_SLOTS, MOST_SLOTS = 1 << 23, 1 << 28
+_BYTES_A_SLOT = 16
+_BLOCK = 1 << 15
 _SLICE_BYTES = 8 << 20
 
 # Upper-case letters become lower case, and every mark that ends a piece becomes a line feed.
@@ -68,10 +70,12 @@ class _Slice:
         return found
 
     def edges(self, frequent: np.ndarray) -> pa.RecordBatch:
-        """The longest run from each word, counted. Words that are in no frequent phrase are counted under an empty run."""
+        """The longest run from each word, counted. Words that are in no frequent phrase are counted under an empty run.
+
+        ``frequent`` has the bits that ``frequent_slots`` found.
+        """
         n = len(self.hashes)
-        # The slot after the last one is that of runs past a piece's end.
-        found = [np.append(frequent, False)[slots] for slots in self.slots(len(frequent))]
+        found = [(frequent[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool) for slots in self.slots(8 * (len(frequent) - 1))]
         length, going = np.ones(n, np.int64), np.ones(n, bool)
         runs = self.hashes * _PLACE[0]
         for k in range(1, LONGEST):
@@ -97,36 +101,46 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[_Slice]:
             yield _Slice(texts, batch.column(0)[at : at + len(texts)], hashes[at : at + len(texts)])
 
 
+def slots_for(texts: DataFrame) -> int:
+    """How many slots keep the rough count of these texts telling: a power of two in proportion to their size."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(MOST_SLOTS, max(FEWEST_SLOTS, 1 << (size // _BYTES_A_SLOT).bit_length()))
+
+
 def frequent_slots(texts: DataFrame, least: int, slots: int) -> np.ndarray:
-    """Which slots hold at least so many words or runs: a fixed number of bits, however large the input.
+    """Which slots hold at least so many words or runs, as packed bits. One more byte, for runs past a piece's end, is zero.
 
-    Each task counts all its texts in one byte a slot, up to ``least``, and hands its counts on in blocks. A task that adds
-    up a block reads it from all of them, one after the other.
+    Each task counts all its texts in one byte a slot, up to ``least``, and hands its counts on in compressed blocks, which
+    take no more room than its words. A task that adds up a block reads it from all of them, one after the other.
     """
+    size = min(slots, _BLOCK)
+
     def count(batches):
-        counts = np.zeros(slots, np.int64)
+        counts = np.zeros(slots, np.uint8)
         for piece in _slices(batches):
             for found in piece.slots(slots):
-                np.add.at(counts, found[found < slots], 1)
-        blocks = np.minimum(counts, least).astype(np.uint8).reshape(-1, _BLOCK)
+                at, more = np.unique(found[found < slots], return_counts=True)
+                counts[at] = np.minimum(counts[at] + more, least)
+        blocks = counts.reshape(-1, size)
         used = np.flatnonzero(blocks.any(axis=1))
         for some in np.array_split(used, len(used) // 256 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([blocks[b].tobytes() for b in some], pa.binary())], ["block", "counts"])
+            packed = [pa.compress(blocks[b].tobytes(), codec="zstd", asbytes=True) for b in some]
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(packed, pa.binary())], ["block", "counts"])
 
     def add(batches):
         totals = {}
         for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                known = totals.setdefault(block, np.zeros(_BLOCK, np.int64))
-                known += np.frombuffer(counts, np.uint8)
+            for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                known = totals.setdefault(block, np.zeros(size, np.int64))
+                known += np.frombuffer(pa.decompress(packed, size, codec="zstd", asbytes=True), np.uint8)
         bits = [np.packbits(total >= least).tobytes() for total in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(bits, pa.binary())], ["block", "bits"])
 
     added = texts.mapInArrow(count, "block int, counts binary").repartition("block").mapInArrow(add, "block int, bits binary")
-    frequent = np.zeros((slots // _BLOCK, _BLOCK), bool)
+    frequent = np.zeros(slots // 8 + 1, np.uint8)
     for block, bits in added.toLocalIterator():
-        frequent[block] = np.unpackbits(np.frombuffer(bits, np.uint8))
-    return frequent.reshape(-1)
+        frequent[block * size // 8 : (block + 1) * size // 8] = np.frombuffer(bits, np.uint8)
+    return frequent
 
 
 def _some_words(n: Column) -> Column:
@@ -134,20 +148,20 @@ def _some_words(n: Column) -> Column:
     return F.call_function("substring_index", F.col("phrase"), F.lit(" "), n)
 
 
-def phrase_counts(documents: DataFrame, least: int = LEAST, slots: int = SLOTS) -> DataFrame:
+def phrase_counts(documents: DataFrame, least: int = LEAST, slots: int | None = None) -> DataFrame:
     """How often each phrase of one to five words occurs in each language, if at least ``least`` times.
 
-    The row with an empty ``phrase`` and ``size`` 0 has the number of all words. ``least`` is at most 255.
+    The row with an empty ``phrase`` and ``size`` 0 has the number of all words. ``least`` is at most 255. ``slots``, a power of
+    two, follows from the size of the texts if not given.
     """
     lang = F.coalesce("lang", F.lit("und"))
     texts = documents.select(lang.alias("lang"), "text", F.xxhash64(lang).alias("lang_hash"))
-    frequent = np.packbits(frequent_slots(texts, least, slots))
+    frequent = frequent_slots(texts, least, slots or slots_for(texts))
 
     def count(batches):
-        bits = np.unpackbits(frequent).astype(bool)
         for piece in _slices(batches):
             if len(piece.hashes):
-                yield piece.edges(bits)
+                yield piece.edges(frequent)
 
     edges = texts.mapInArrow(count, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     longest = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
@@ -158,7 +172,7 @@ def phrase_counts(documents: DataFrame, least: int = LEAST, slots: int = SLOTS)
     )
 
 
-def collocations(documents: DataFrame, least: int = LEAST, most: int = MOST, slots: int = SLOTS) -> DataFrame:
+def collocations(documents: DataFrame, least: int = LEAST, most: int = MOST, slots: int | None = None) -> DataFrame:
     """The ``most`` phrases of two to five words with the highest scores in each language.
 
     A phrase scores by how much more often it occurs (``a``) than its two parts (``l``, ``r``) would meet by chance among

@@ -2,6 +2,9 @@ import collections
 import random
 import re
 
+import numpy as np
+
+from larder.llm import phrases
 from larder.llm.phrases import collocations
 
 
@@ -43,9 +46,15 @@ def test_equal_to_plain_counting(spark):
         assert sorted(map(tuple, collocations(docs, least, most, slots).collect())) == plain_collocations(rows, least, most)
 
 
-def test_large_counts_stay_exact(spark, monkeypatch):
-    import larder.llm.phrases as phrases
+def test_rare_words_do_not_fill_the_rough_count_of_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "FEWEST_SLOTS", 1 << 12)
+    words = "concat_ws(' ', transform(sequence(1, 500), i -> substr(md5(concat(id, '-', i)), 1, 7)))"
+    for texts in (100, 1000):
+        rare = spark.range(texts).selectExpr("'en' AS lang", f"{words} AS text", "7L AS lang_hash")
+        assert np.unpackbits(phrases.frequent_slots(rare, 20, phrases.slots_for(rare))).mean() < 0.01
 
+
+def test_large_counts_stay_exact(spark, monkeypatch):
     big = 10**15 + 7
     counts = [("en", "", 0, 9 * 10**15 + 1), ("en", "a", 1, big + 3), ("en", "b", 1, big + 5), ("en", "a b", 2, big)]
     monkeypatch.setattr(phrases, "phrase_counts", lambda *_: spark.createDataFrame(counts, "lang string, phrase string, size int, n bigint"))

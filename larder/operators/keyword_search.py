@@ -9,6 +9,8 @@ from larder.functions.text import distinct_tokens
 
 #: Shorter words are looked up only as they are.
 LEAST_LETTERS = 3
+#: Searches of up to so many words are answered from lists that they share; each has a list for every choice of its words.
+SHARED_WORDS = 8
 
 
 def one_letter_less(word: Column) -> Column:
@@ -33,6 +35,34 @@ def spelt_right(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return known.unionByName(meant)
 
 
+def choices(words: Column) -> Column:
+    """Every choice of one or more of the words, each in the order given."""
+    none = F.array(F.array().cast("array<string>"))
+    every = F.aggregate(words, none, lambda found, word: F.concat(found, F.transform(found, lambda some: F.concat(some, F.array(word)))))
+    return F.filter(every, lambda some: F.size(some) > 0)
+
+
+def best_by_choices(searches: DataFrame, postings: DataFrame, most: int) -> DataFrame:
+    """(words, code, matched): for each search, products among which are the ``most`` best, those with their right ``matched``.
+
+    A product that has just some words of a search comes after all products that have these words too and a smaller code.
+    So if it is among the best, it is among the first that have these words. Searches share these lists, and a product is
+    looked at only for choices of words that it has, however many searches there are. ``words`` begin with the rarest.
+    """
+    chosen = searches.select("words", F.explode(choices(F.col("words"))).alias("some"))
+    # A choice is looked up by its two rarest words; the others are compared after that.
+    wanted = chosen.select("some").distinct().withColumn("rarest", F.sort_array(F.slice("some", 1, 2)))
+    asked = searches.select(F.explode("words").alias("found")).distinct()
+    having = postings.join(asked, "found").groupBy("code").agg(F.sort_array(F.collect_set("found")).alias("has"))
+    pairs = F.flatten(F.transform("has", lambda word, at: F.transform(F.slice("has", at + 2, F.size("has")), lambda other: F.array(word, other))))
+    rarest = F.explode(F.concat(F.transform("has", lambda word: F.array(word)), pairs))
+    lists = having.select("code", "has", rarest.alias("rarest")).join(wanted, "rarest").where(
+        F.forall(F.slice("some", F.lit(3), F.size("some")), lambda word: F.array_contains("has", word))).select("some", "code")
+    # The fixed bound lets each task cut its lists before they are shuffled.
+    first = lists.withColumn("place", F.row_number().over(Window.partitionBy("some").orderBy("code"))).where(F.col("place") <= F.lit(most))
+    return chosen.join(first, "some").groupBy("words", "code").agg(F.max(F.size("some")).alias("matched"))
+
+
 def keyword_search(products: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the ``n_results`` products that have most of its words; ties by code in binary order.
 
@@ -44,16 +74,17 @@ def keyword_search(products: DataFrame, requests: DataFrame) -> DataFrame:
     vocabulary = postings.groupBy("found").agg(F.count(F.lit(1)).alias("products"))
 
     asked = requests.select("request_id", "n_results", F.explode(distinct_tokens(F.col("query_text"))).alias("word"))
-    spelling = spelt_right(asked.select("word").distinct(), vocabulary)
-    meant = asked.join(spelling, "word").groupBy("request_id", "n_results").agg(F.sort_array(F.collect_set("found")).alias("words"))
+    spelling = spelt_right(asked.select("word").distinct(), vocabulary).join(vocabulary, "found")
+    rarest_first = F.sort_array(F.collect_set(F.struct("products", "found")))["found"]
+    meant = asked.join(spelling, "word").groupBy("request_id", "n_results").agg(rarest_first.alias("words"))
 
-    searches = meant.groupBy("words").agg(F.max("n_results").alias("deepest"))
-    matches = searches.select("words", "deepest", F.explode("words").alias("found")).join(postings, "found").groupBy(
-        "words", "deepest", "code").agg(F.count(F.lit(1)).cast("int").alias("matched"))
-    rank = F.row_number().over(Window.partitionBy("words").orderBy(F.desc("matched"), "code"))
     most = requests.agg(F.coalesce(F.max("n_results"), F.lit(0))).first()[0]
-    # The fixed bound lets each task cut its lists before they are shuffled.
-    best = matches.withColumn("rank", rank).where(F.col("rank") <= F.lit(most)).where(F.col("rank") <= F.col("deepest"))
-    answers = meant.join(best.drop("deepest"), "words").where(F.col("rank") <= F.col("n_results"))
+    searches, shared = meant.select("words").distinct(), F.size("words") <= SHARED_WORDS
+    counted = searches.where(~shared).select("words", F.explode("words").alias("found")).join(postings, "found").groupBy(
+        "words", "code").agg(F.count(F.lit(1)).cast("int").alias("matched"))
+    matches = best_by_choices(searches.where(shared), postings, most).unionByName(counted)
+    rank = F.row_number().over(Window.partitionBy("words").orderBy(F.desc("matched"), "code"))
+    best = matches.withColumn("rank", rank).where(F.col("rank") <= F.lit(most))
+    answers = meant.join(best, "words").where(F.col("rank") <= F.col("n_results"))
     return answers.join(products.select("code", "product_name", "brands"), "code").select(
         "request_id", "rank", "code", "product_name", "brands", "matched")

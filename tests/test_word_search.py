@@ -1,8 +1,9 @@
 import math
+import random
 
 import pytest
 
-from larder.operators.keyword_search import keyword_search
+from larder.operators.keyword_search import best_by_choices, keyword_search
 from larder.operators.semantic import encode_texts
 from larder.plans import search
 from tests.oracle import assert_same, duck
@@ -26,6 +27,26 @@ def test_a_misspelt_word_finds_what_the_right_one_finds(spark):
     assert [found[i] for i in range(4, 9)] == [[], [("3", 1)], [], [], []]
 
 
+def test_searches_of_any_length_equal_plain_counting(spark):
+    rng = random.Random(5)
+    words = [f"w{chr(97 + i)}" for i in range(14)]
+    some = lambda most: " ".join(rng.choices(words, range(1, 15), k=rng.randint(1, most)))
+    products = [(f"{i:03}", some(9), some(3), None) for i in range(150)]
+    requests = [(i, some(14), rng.randint(1, 12)) for i in range(60)]
+    expected = set()
+    for i, text, n in requests:
+        counts = sorted((-len(set(text.split()) & set(f"{name} {brand}".split())), code) for code, name, brand, _ in products)
+        expected |= {(i, rank, code, -matched) for rank, (matched, code) in enumerate(counts[:n], 1) if matched}
+    got = keyword_search(spark.createDataFrame(products, PRODUCTS), spark.createDataFrame(requests, REQUESTS)).collect()
+    assert {(r.request_id, r.rank, r.code, r.matched) for r in got} == expected and len(got) == len(expected)
+
+
+def test_a_search_looks_at_no_more_than_its_best_products(spark):
+    postings = spark.createDataFrame([(f"{i:03}", word) for i in range(200) for word in ("maple", "syrup")[: 1 + i % 2]], "code string, found string")
+    searches = spark.createDataFrame([(["syrup", "maple"],)], "words array<string>")
+    assert best_by_choices(searches, postings, 3).count() <= 3 * 3
+
+
 def test_text_vectors_equal_plain_sums(spark):
     tokens = {"maple": (2.0, [1.0, 0.0, 0.5]), "sugar": (1.0, [0.0, 1.0, 0.0]), "érable": (1.5, [1.0, 0.1, 0.4])}
     encoder = spark.createDataFrame([(t, w, v) for t, (w, v) in tokens.items()], "token string, weight double, vector array<float>")

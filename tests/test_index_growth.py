@@ -62,3 +62,12 @@ def test_later_runs_go_on_from_the_stored_state(spark, sf_tiny, tmp_path):
     assert entries(grow_search_index(spark, sf_tiny, first_day="2026-02-11", state=state)) == run_by_run(sf_tiny)[0]
     runs = spark.read.parquet(f"{sf_tiny}/sync_runs.parquet").count()
     assert spark.read.parquet(State(spark, state).current("sync_runs")).count() == runs + 181
+
+
+def test_what_stays_in_memory_has_one_row_for_each_product(spark, sf_tiny, monkeypatch):
+    """A kept partition is read whole by one task, so the feed's lines may not be kept."""
+    frame, kept = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append((df.count(), df.select("code").distinct().count())) or persist(df, *level))
+    grow_search_index(spark, sf_tiny)
+    assert all(rows == products for rows, products in kept)

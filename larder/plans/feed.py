@@ -18,7 +18,7 @@ from larder.functions.json_values import has_key
 from larder.operators import merge, nested
 from larder.plans.reference_sql import json_number_sql
 from larder.operators import sync_log as log_ops
-from larder.session import new_location
+from larder.session import new_location, partitions_for
 from larder.sources import change_feed as feed_ops
 from larder.sources.documents import scan_change_files
 from larder.sources.files import read_table, write_version
@@ -267,6 +267,15 @@ def sync_per_key(selected: DataFrame) -> DataFrame:
     return merge.latest_per_key(selected, "code", feed_ops.ARRIVAL_ORDER, keep=_SYNC_KEEP, count_lines=True)
 
 
+def written_winners(per_key: DataFrame) -> DataFrame:
+    """The same rows for a merge that reads them several times: written once, and dealt by code to more tasks the larger they are.
+
+    Kept in memory, a partition would be read whole by one task, once for each use.
+    """
+    written = per_key.sparkSession.read.parquet(write_version(per_key, "sync_winners"))
+    return written.repartition(partitions_for(written), "code")
+
+
 @dataclass
 class SyncResult:
     bronze: DataFrame
@@ -293,11 +302,10 @@ def run_incremental_sync(bronze: DataFrame, docs: DataFrame, log: DataFrame, now
         cursor = log_ops.last_success(log)
     rid = run_id if run_id is not None else log_ops.next_run_id(log)
     rid_col = rid if isinstance(rid, Column) else F.lit(rid)
-    per_key = None
     try:
         selected = feed_ops.changed_since(docs, cursor)
-        # Used by the merge and by the counters; kept for both jobs.
-        per_key = sync_per_key(selected).persist()
+        # Used by the merge and by the counters.
+        per_key = written_winners(sync_per_key(selected))
         merged = merge.upsert_update(bronze, _sync_winners(per_key, now), "code", SYNC_REPLACED)
         path = write_version(merged, "bronze", bronze_path)
         counts = merge.sync_counts(per_key, bronze, "code", skip_empty=True)
@@ -307,9 +315,6 @@ def run_incremental_sync(bronze: DataFrame, docs: DataFrame, log: DataFrame, now
         failed_at = now if isinstance(now, datetime) else spark.range(1).select(_clock(now)).first()[0]
         log_ops.append_runs(log_ops.failure_row(spark, failed_id, failed_at, str(exc), "incremental"), log_path)
         raise
-    finally:
-        if per_key is not None:
-            per_key.unpersist()
     return SyncResult(spark.read.parquet(path), path, log_path, spark.read.parquet(log_path))
 
 
@@ -415,12 +420,11 @@ def replay_daily_syncs(spark: SparkSession, folder: str, first_day: str = "2026-
 
     stamped = docs.where(valid).withColumn("_run_time", F.timestamp_seconds((F.col("day_no") + 1) * 86400))
     # Read by the updates and by the inserts.
-    winners = merge.latest_per_key(stamped, "code", feed_ops.ARRIVAL_ORDER,
-                                   keep=_SYNC_KEEP + ("_run_time",)).persist()
+    winners = written_winners(merge.latest_per_key(stamped, "code", feed_ops.ARRIVAL_ORDER,
+                                                   keep=_SYNC_KEEP + ("_run_time",)))
     replaced = _sync_winners(winners, F.col("_run_time"))
     bronze_path = write_version(merge.upsert_update(bronze, replaced, "code", SYNC_REPLACED), "bronze",
                                 kept.location("bronze") if kept else None)
-    winners.unpersist()
 
     base_id = log.agg(F.coalesce(F.max("sync_id"), F.lit(0))).scalar()
     runs = report.select(

@@ -4,6 +4,8 @@ import json
 
 import pytest
 
+from larder.operators.sync_log import LOG_SCHEMA
+from larder.plans.feed import incremental_sync, replay_daily_syncs, written_winners
 from larder.plans.index_growth import grow_search_index
 from larder.sources.state import State
 from tests.oracle import duck
@@ -71,3 +73,42 @@ def test_what_stays_in_memory_has_one_row_for_each_product(spark, sf_tiny, monke
     monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append((df.count(), df.select("code").distinct().count())) or persist(df, *level))
     grow_search_index(spark, sf_tiny)
     assert all(rows == products for rows, products in kept)
+
+
+@pytest.mark.parametrize("sync", [replay_daily_syncs, incremental_sync])
+def test_syncs_keep_no_products_in_memory(spark, tmp_path, monkeypatch, sync):
+    """The merge reads each product's last line several times; one task would read a kept partition whole each time."""
+    # Made-up products and feed lines.
+    landed = datetime.datetime(2026, 1, 5, tzinfo=datetime.timezone.utc)
+    lines = [(i, "f", i, landed, code, json.dumps({"code": code, "product_name": name})) for i, (code, name) in enumerate([("1", "new"), ("2", "x"), ("2", "y")])]
+    tables = {
+        "product_changes": (lines, "change_id bigint, file_name string, line_no bigint, landed_at timestamp, code string, line string"),
+        "catalog_products": ([("1", "old"), ("3", "z")], "code string, product_name string"),
+        "sync_runs": ([], LOG_SCHEMA)}
+    for name, (rows, schema) in tables.items():
+        table = spark.createDataFrame(rows, schema)
+        if name == "catalog_products":
+            table = table.selectExpr("*", "'' AS brands", "array('') AS countries_tags", "array('') AS stores_tags", "'' AS ingredients_text",
+                                     "'' AS categories", "'' AS nutriscore_grade", "'{}' AS data", "timestamp '2025-01-01' AS imported_at")
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    frame, kept = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    assert sync(spark, str(tmp_path)).count() == (181 if sync is replay_daily_syncs else 3)
+    assert kept == []
+
+
+def test_more_products_are_merged_by_more_tasks(spark):
+    sizes = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in sizes}
+    # Made-up products whose lines hardly compress.
+    products = lambda n: spark.range(n).selectExpr("cast(id as string) as code", "sha2(cast(id as string), 512) as line")
+    try:
+        for name, value in sizes.items():
+            spark.conf.set(name, value)
+        few, many = (written_winners(products(n)) for n in (100, 10000))
+        assert few.rdd.getNumPartitions() == 8 and many.rdd.getNumPartitions() > 30
+        assert many.count() == many.select("code").distinct().count() == 10000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
